@@ -61,10 +61,10 @@ def distinct_terms(terms: Iterable[str]) -> list[str]:
 def count_terms_present(text: Column | str, terms: Iterable[str]) -> Column:
     """How many distinct terms occur in ``text`` as substrings (0 for NULL)."""
     text = F.coalesce(_col(text), F.lit(""))
-    hits = [F.when(text.contains(t), F.lit(True)) for t in distinct_terms(terms)]
-    if not hits:
+    flags = [F.when(text.contains(t), F.lit(1)).otherwise(F.lit(0)) for t in distinct_terms(terms)]
+    if not flags:
         return F.lit(0).cast("long")
-    return F.size(F.array_compact(F.array(*hits))).cast("long")
+    return sum(flags[1:], flags[0]).cast("long")
 
 
 def terms_present(text: Column | str, terms: Iterable[str]) -> Column:
@@ -73,8 +73,21 @@ def terms_present(text: Column | str, terms: Iterable[str]) -> Column:
     hits = [F.when(text.contains(t), F.lit(t)) for t in distinct_terms(terms)]
     if not hits:
         return F.array().cast("array<string>")
-    return F.array_compact(F.array(*hits))
+    return drop_nulls(F.array(*hits))
+
+
+def drop_nulls(arr: Column) -> Column:
+    """The array without NULL elements. Unlike a lambda filter, this stays
+    inside generated code."""
+    return F.array_except(arr, F.array(F.lit(None).cast("string")))
 
 
 def any_term_present(text: Column | str, terms: Iterable[str]) -> Column:
-    return count_terms_present(text, terms) > 0
+    text = F.coalesce(_col(text), F.lit(""))
+    checks = [text.contains(t) for t in distinct_terms(terms)]
+    if not checks:
+        return F.lit(False)
+    out = checks[0]
+    for check in checks[1:]:
+        out = out | check
+    return out

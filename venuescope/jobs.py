@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from .config import DEFAULT_AS_OF, Vocabulary, entity_match_keys, load_vocabulary
 from .functions.text import normalize
 from .operators import analytics as A
-from .operators import content, eventlog, matching, runs, scoring
+from .operators import content, eventlog, matching, models, runs, scoring
 from .operators import threads as T
 from .operators import validation as V
 from .plans import mention_jobs as M
@@ -481,3 +481,39 @@ def append_quality_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     store = S.TableStore(spark, new_run_dir(spark, "store"))
     return S.load_full_refresh(store, _basic_mentions(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# Human labels and the blended score
+
+
+def probs_to_polarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.probs_to_polarity(open_tables(spark, base_dir).annotations)
+
+
+def _ensembled(spark: SparkSession, base_dir: str) -> DataFrame:
+    scored = scoring.model_scores(_normed_texts(spark, base_dir), vocabulary(spark, base_dir))
+    probs = models.probs_to_polarity(open_tables(spark, base_dir).annotations)
+    return models.with_ensemble(scored, probs)
+
+
+def ensemble_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ensembled(spark, base_dir).select("text_id", "models", "score")
+
+
+def ensemble_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ensembled(spark, base_dir).select("text_id", "models", "confidence")
+
+
+def sentiment_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.sentiment_labels(_ensembled(spark, base_dir))
+
+
+def sentiment_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion of human majority labels against the job's thread labels."""
+    threads = texts(spark, base_dir).where(~F.col("is_comment")).select("text_id", "text")
+    normed = threads.withColumn("norm", normalize(F.col("text")))
+    predicted = scoring.score_texts(normed, vocabulary(spark, base_dir)).select(
+        "text_id", F.col("sentiment_label").alias("label"))
+    human = models.majority_labels(open_tables(spark, base_dir).annotations)
+    return models.confusion(human, predicted)

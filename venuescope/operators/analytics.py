@@ -320,13 +320,14 @@ def filter_mentions(mentions: DataFrame, entity: str | None = None, label: str |
     return mention_view(rows)
 
 
-NEWEST_FIRST = [F.col("created_at").desc_nulls_last(), F.col("post_id"), F.col("entity")]
+def newest_first() -> list[Column]:
+    return [F.col("created_at").desc_nulls_last(), F.col("post_id"), F.col("entity")]
 
 
 def page_mentions(mentions: DataFrame, offset: int = 0, limit: int = 50) -> DataFrame:
     """One page of mentions, newest first. Spark keeps only the top
     offset + limit rows of each partition before merging."""
-    return mention_view(mentions).orderBy(*NEWEST_FIRST).offset(offset).limit(limit)
+    return mention_view(mentions).orderBy(*newest_first()).offset(offset).limit(limit)
 
 
 def like_pattern(q: str) -> str:
@@ -361,7 +362,7 @@ def search_mentions(mentions: DataFrame, q: str, entities: Sequence[str] = (),
         raise ValueError("limit must be within 1..500")
     matches = search_matches(mentions, q, entities, label, start, end)
     total = matches.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    page = mention_view(matches).orderBy(*NEWEST_FIRST).limit(limit)
+    page = mention_view(matches).orderBy(*newest_first()).limit(limit)
     return page.withColumn("total", F.lit(total).cast("long"))
 
 

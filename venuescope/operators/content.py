@@ -59,6 +59,26 @@ def gate_columns(text: Column, vocab: Vocabulary, cfg: GateConfig = GateConfig()
     return {"passes": reason == "", "reason": reason, "relevance": relevance}
 
 
+def with_gate(texts: DataFrame, vocab: Vocabulary, cfg: GateConfig = GateConfig()) -> DataFrame:
+    """Adds gate_passes, gate_reason and relevance.
+
+    The three checks are computed side by side in one projection and the
+    reason in the next, so each check runs once per text."""
+    staged = texts.select(
+        "*",
+        length_columns(F.col("text"), cfg)["passes"].alias("_length_ok"),
+        spam_columns(F.col("text"), vocab.terms("spam"), cfg)["is_spam"].alias("_spam"),
+        relevance_columns(F.col("text"), vocab)["relevance"].alias("relevance"),
+    )
+    reason = (F.when(~F.col("_length_ok"), F.lit("length"))
+              .when(F.col("_spam"), F.lit("spam"))
+              .when(F.col("relevance") < cfg.relevance_threshold, F.lit("relevance"))
+              .otherwise(F.lit("")))
+    return (staged.withColumn("gate_reason", reason)
+            .withColumn("gate_passes", F.col("gate_reason") == "")
+            .drop("_length_ok", "_spam"))
+
+
 def with_columns(df: DataFrame, cols: dict[str, Column], keep: list[str]) -> DataFrame:
     return df.select(*keep, *[c.alias(n) for n, c in cols.items()])
 
@@ -76,4 +96,5 @@ def relevance_score(texts: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 
 def content_gate(texts: DataFrame, vocab: Vocabulary, cfg: GateConfig = GateConfig()) -> DataFrame:
-    return with_columns(texts, gate_columns(F.col("text"), vocab, cfg), ["text_id"])
+    return with_gate(texts.select("text_id", "text"), vocab, cfg).select(
+        "text_id", F.col("gate_passes").alias("passes"), F.col("gate_reason").alias("reason"), "relevance")

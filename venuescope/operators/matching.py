@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import MAX_INLINE_TERMS, Vocabulary, entity_match_keys
-from ..functions.text import normalize, terms_present
+from ..functions.text import drop_nulls, normalize, terms_present
 
 
 def matched_entities(norm: Column, vocab: Vocabulary) -> Column:
@@ -25,7 +25,7 @@ def matched_entities(norm: Column, vocab: Vocabulary) -> Column:
             for e in sorted(vocab.entities, key=lambda e: e.entity) if e.key]
     if not hits:
         return F.array().cast("array<string>")
-    return F.array_compact(F.array(*hits))
+    return drop_nulls(F.array(*hits))
 
 
 def item_tags(norm: Column, vocab: Vocabulary) -> Column:
@@ -33,8 +33,10 @@ def item_tags(norm: Column, vocab: Vocabulary) -> Column:
     return terms_present(norm, vocab.item_terms)
 
 
-def normalize_texts(texts: DataFrame) -> DataFrame:
-    return texts.select("text_id", normalize(F.col("text")).alias("norm"))
+def with_norm(texts: DataFrame) -> DataFrame:
+    """Adds ``norm``, computed once per row in its own projection so that
+    the many term tests reading it do not repeat the normalisation."""
+    return texts.withColumn("norm", normalize(F.col("text")))
 
 
 def match_entities(texts: DataFrame, vocab: Vocabulary | None = None,
@@ -44,16 +46,15 @@ def match_entities(texts: DataFrame, vocab: Vocabulary | None = None,
     Uses the inline expression when the vocabulary is given, and a broadcast
     join on the key table otherwise (for gazetteers beyond the inline bound).
     """
-    norm = normalize(F.col("text"))
+    normed = with_norm(texts).select("text_id", "norm")
     if vocab is not None and len(vocab.entities) <= MAX_INLINE_TERMS:
-        return (texts.select("text_id", F.explode(matched_entities(norm, vocab)).alias("entity")))
+        return normed.select("text_id", F.explode(matched_entities(F.col("norm"), vocab)).alias("entity"))
     if gazetteer is None:
         raise ValueError("a gazetteer is needed when no vocabulary is given")
     keys = entity_match_keys(gazetteer).where(F.col("key") != "").select("entity", "key").distinct()
-    normed = texts.select("text_id", norm.alias("norm"))
     return (normed.join(F.broadcast(keys), F.col("norm").contains(F.col("key")), "inner")
             .select("text_id", "entity").distinct())
 
 
 def tag_items(texts: DataFrame, vocab: Vocabulary) -> DataFrame:
-    return texts.select("text_id", item_tags(normalize(F.col("text")), vocab).alias("items"))
+    return with_norm(texts).select("text_id", item_tags(F.col("norm"), vocab).alias("items"))

@@ -137,8 +137,7 @@ def process_posts(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
         threads, *[F.col(c) for c in ("id", "selftext", "created_utc")]), vocab)
     checked = checked.withColumn(
         "errors", V.error_codes(*V.post_rules(as_of, check_comments=False)))
-    g = content.gate_columns(F.col("text"), vocab, gate)
-    checked = checked.select("*", g["reason"].alias("gate_reason"))
+    checked = content.with_gate(checked, vocab, gate).drop("gate_passes", "relevance")
     checked = cut(checked.withColumn(
         "passes", (F.size("errors") == 0) & (F.col("gate_reason") == "")))
 
