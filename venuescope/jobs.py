@@ -517,3 +517,34 @@ def sentiment_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
         "text_id", F.col("sentiment_label").alias("label"))
     human = models.majority_labels(open_tables(spark, base_dir).annotations)
     return models.confusion(human, predicted)
+
+
+# ---------------------------------------------------------------------------
+# Streams
+
+
+def _mention_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None):
+    from .sources.tables import table_path
+    from .streaming.mentions import MentionStream, crawl_streams
+    posts, _ = crawl_streams(base_dir)
+    stream = MentionStream(spark, posts, table_path(base_dir, "replies"), state_dir or new_run_dir(spark, "stream"),
+                           vocabulary(spark, base_dir), DEFAULT_AS_OF)
+    stream.run()
+    return stream
+
+
+def stream_mentions(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _mention_stream(spark, base_dir, state_dir).mentions()
+
+
+def stream_entity_stats(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _mention_stream(spark, base_dir, state_dir).entity_stats()
+
+
+def stream_daily_sentiment(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _mention_stream(spark, base_dir, state_dir).daily()
+
+
+def stream_dedupe(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    from .streaming.mentions import crawl_streams, dedupe_replies_stream
+    return dedupe_replies_stream(spark, crawl_streams(base_dir)[1], state_dir or new_run_dir(spark, "dedupe"))

@@ -34,34 +34,39 @@ def error_summary(app_log: DataFrame) -> DataFrame:
 
 
 def running_total(events: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
-                  out: str, slices: int | None = None, cut: Stager = checkpointed) -> DataFrame:
-    """Adds ``out``: the sum of ``value`` over each key's events up to and
-    including this one, in ``order``.
+                  out: str, slices: int | None = None, cut: Stager = checkpointed,
+                  how: str = "sum", inclusive: bool = True) -> DataFrame:
+    """Adds ``out``: the sum (or max) of ``value`` over each key's events up
+    to this one in ``order`` (before it when not ``inclusive``).
 
     Skew-safe: a hot key is split across range partitions. Steps:
-    range-partition on keys + order and tag each row with its slice; sum per
-    (slice, key) into a small table; turn that into per-slice offsets with a
-    window over slices of one key (at most ``slices`` rows per key); add each
-    row's running sum within its slice to its slice offset.
+    range-partition on keys + order and tag each row with its slice; total
+    per (slice, key) into a small table; turn that into per-slice offsets with
+    a window over the slices of one key (at most ``slices`` rows per key);
+    combine each row's running value within its slice with its slice offset.
     """
     spark = events.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(keys)
     order = list(order)
+    agg = {"sum": F.sum, "max": F.max}[how]
     tagged = (events.withColumn("_v", value)
               .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys + order])
               .withColumn("_slice", F.spark_partition_id()))
     # Fix the slice of every row before two branches read it.
     tagged = cut(tagged)
-    totals = tagged.groupBy("_slice", *keys).agg(F.sum("_v").alias("_slice_total"))
+    totals = tagged.groupBy("_slice", *keys).agg(agg("_v").alias("_slice_total"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_slice", *keys,
-                            F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias("_offset"))
-    within = (Window.partitionBy("_slice", *keys).orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = tagged.withColumn("_local", F.sum("_v").over(within))
+    offsets = totals.select("_slice", *keys, agg("_slice_total").over(before).alias("_offset"))
+    last = Window.currentRow if inclusive else -1
+    within = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    local = tagged.withColumn("_local", agg("_v").over(within))
     joined = local.join(offsets, ["_slice", *keys], "left")
-    return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop("_v", "_slice", "_local", "_offset")
+    if how == "sum":
+        combined = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0))
+    else:
+        combined = F.greatest(F.col("_local"), F.col("_offset"))
+    return joined.withColumn(out, combined).drop("_v", "_slice", "_local", "_offset")
 
 
 def error_alerts(app_log: DataFrame, threshold: int = 10, cut: Stager = checkpointed) -> DataFrame:

@@ -210,3 +210,84 @@ def quality_report(batch: ProcessedBatch) -> DataFrame:
         F.col("avg_confidence").cast("double").alias("avg_confidence"),
         score.alias("quality_score"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Fetched versions
+
+
+def process_versions(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
+                     as_of: dt.datetime = DEFAULT_AS_OF, gate: GateConfig = GateConfig(),
+                     cut: Stager = checkpointed) -> DataFrame:
+    """Mention rows of every fetched thread version, each tagged with the
+    version's fetch time (``vtime``).
+
+    A version is one (thread id, fetched_at) copy of a thread. It carries its
+    own nested comments plus the replies fetched by then, one copy per
+    comment id (the latest by then), and goes through the validated job's
+    rules on its own. Copies of a version delivered twice count once.
+    """
+    versions = cut(posts.dropDuplicates(["id", "fetched_at"]))
+    checked = with_matches(T.thread_text_rows(
+        versions, *[F.col(c) for c in ("id", "selftext", "created_utc")],
+        F.col("fetched_at").alias("vtime")), vocab)
+    checked = checked.withColumn("errors", V.error_codes(*V.post_rules(as_of, check_comments=False)))
+    checked = content.with_gate(checked, vocab, gate).drop("relevance")
+    checked = cut(checked.withColumn("passes", (F.size("errors") == 0) & F.col("gate_passes")))
+    surviving = checked.where(F.col("passes"))
+    info = surviving.where(F.size("entities") > 0).select("thread_id", "vtime", "title", "url")
+    keys = info.select(F.col("thread_id").alias("post_id"), "vtime")
+
+    nested = (versions.select(F.col("id").alias("post_id"), F.col("fetched_at").alias("vtime"),
+                              F.explode("comments").alias("c"))
+              .where(F.col("c").isNotNull())
+              .select("post_id", "vtime", *[F.col(f"c.{f}").alias(f) for f in T.COMMENT_FIELDS],
+                      F.col("vtime").alias("fetched_at")))
+    known = (replies.select("post_id", *T.COMMENT_FIELDS, "fetched_at").join(keys, "post_id", "inner")
+             .where(F.col("fetched_at") <= F.col("vtime")))
+    candidates = nested.join(keys, ["post_id", "vtime"], "left_semi").unionByName(known) \
+        .where(F.col("id").isNotNull())
+    comments = T.latest_per_key(candidates, ["post_id", "vtime", "id"],
+                                [F.col("fetched_at").desc_nulls_last(), F.col("body").desc_nulls_last()])
+    comments = comments.where(~V.comment_fails(F.struct(*[F.col(f) for f in T.COMMENT_FIELDS])))
+    joined = comments.join(info.withColumnRenamed("thread_id", "post_id"), ["post_id", "vtime"], "inner")
+    comment_rows = with_matches(joined.select(
+        F.col("id").alias("text_id"), F.col("post_id").alias("thread_id"), F.lit(True).alias("is_comment"),
+        F.concat(F.lit("Comment on: "), F.col("title")).alias("title"), F.col("body").alias("text"),
+        T.epoch_to_timestamp(F.col("created_utc")).alias("created_at"), "url", "vtime"), vocab)
+
+    texts = (surviving.select(*T.TEXT_COLUMNS, "vtime", "norm", "entities")
+             .unionByName(comment_rows.select(*T.TEXT_COLUMNS, "vtime", "norm", "entities"))
+             .where(F.size("entities") > 0))
+    texts = texts.withColumn("items", matching.item_tags(F.col("norm"), vocab))
+    scored = cut(scoring.score_texts(texts, vocab))
+    mentions = scored.select(
+        F.explode("entities").alias("entity"),
+        F.col("text_id").alias("post_id"),
+        F.col("title").alias("post_title"),
+        F.col("text").alias("post_text"),
+        "created_at", "sentiment_score", "sentiment_confidence", "sentiment_label",
+        "model_scores", "emotion_scores", V.clean_items(F.col("items")).alias("items"), "url",
+        "is_comment", ts_literal(as_of).alias("loaded_at"), "vtime",
+    ).withColumn("id", mention_id(F.col("post_id"), F.col("entity")))
+    checked_rows = V.validate_mentions(mentions.select(*schemas.MENTION_COLUMNS, "vtime"))
+    return checked_rows.where(F.size("errors") == 0).drop("errors")
+
+
+SCORE_COLUMNS = ["sentiment_score", "sentiment_confidence", "sentiment_label", "model_scores",
+                 "emotion_scores"]
+
+
+def fold_versions(rows: DataFrame) -> DataFrame:
+    """One row per (post_id, entity) from its producing versions: scores of
+    the latest version, every other column of the earliest. A key has at
+    most one row per fetched copy, so each group is small."""
+    keys = ["post_id", "entity"]
+    others = [c for c in schemas.MENTION_COLUMNS if c not in keys and c not in SCORE_COLUMNS]
+    folded = rows.groupBy(*keys).agg(
+        F.min_by(F.struct(*others), "vtime").alias("_first"),
+        F.max_by(F.struct(*SCORE_COLUMNS), "vtime").alias("_last"),
+        F.min("vtime").alias("first_vtime"),
+    )
+    return folded.select(*keys, "_first.*", "_last.*", "first_vtime").select(
+        *schemas.MENTION_COLUMNS, "first_vtime")
