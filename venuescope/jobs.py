@@ -548,3 +548,13 @@ def stream_daily_sentiment(spark: SparkSession, base_dir: str, state_dir: str |
 def stream_dedupe(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     from .streaming.mentions import crawl_streams, dedupe_replies_stream
     return dedupe_replies_stream(spark, crawl_streams(base_dir)[1], state_dir or new_run_dir(spark, "dedupe"))
+
+
+def classify_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class probabilities for every thread from a model trained on the
+    fixed training share of the human labels."""
+    from .operators import classifier
+    posts, _ = crawl(spark, base_dir)
+    features = M.checkpointed(classifier.thread_features(T.dedupe_posts(posts), vocabulary(spark, base_dir)))
+    model = classifier.train_classifier(features, open_tables(spark, base_dir).annotations)
+    return classifier.classify(model, features)
