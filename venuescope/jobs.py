@@ -21,7 +21,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .config import DEFAULT_AS_OF, Vocabulary, entity_match_keys, load_vocabulary
+from .config import DEFAULT_AS_OF, Vocabulary, load_vocabulary
+from .config import entity_match_keys as gazetteer_keys
 from .functions.text import normalize
 from .operators import analytics as A
 from .operators import content, eventlog, matching, models, runs, scoring
@@ -143,8 +144,8 @@ def normalize_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return texts(spark, base_dir).select("text_id", normalize(F.col("text")).alias("norm"))
 
 
-def entity_match_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return entity_match_keys(open_tables(spark, base_dir).gazetteer)
+def entity_match_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gazetteer_keys(open_tables(spark, base_dir).gazetteer)
 
 
 def match_entities(spark: SparkSession, base_dir: str) -> DataFrame:

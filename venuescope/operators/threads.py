@@ -85,8 +85,9 @@ def latest_comments(threads: DataFrame, replies: DataFrame) -> DataFrame:
     """
     candidates = (nested_comment_rows(threads).unionByName(reply_rows(replies))
                   .where(F.col("id").isNotNull()))
-    return latest_per_key(candidates, ["id"], [F.col("fetched_at").desc_nulls_last(),
-                                               F.col("post_id"), F.col("body").desc_nulls_last()])
+    return latest_per_key(candidates, ["id"], [
+        F.col("fetched_at").desc_nulls_last(), F.col("post_id"), F.col("body").desc_nulls_last(),
+        F.col("created_utc").desc_nulls_last(), F.col("score").desc_nulls_last()])
 
 
 def known_comments(threads: DataFrame, replies: DataFrame) -> DataFrame:

@@ -248,7 +248,8 @@ def process_versions(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
     candidates = nested.join(keys, ["post_id", "vtime"], "left_semi").unionByName(known) \
         .where(F.col("id").isNotNull())
     comments = T.latest_per_key(candidates, ["post_id", "vtime", "id"],
-                                [F.col("fetched_at").desc_nulls_last(), F.col("body").desc_nulls_last()])
+                                [F.col("fetched_at").desc_nulls_last(), F.col("body").desc_nulls_last(),
+                                 F.col("created_utc").desc_nulls_last(), F.col("score").desc_nulls_last()])
     comments = comments.where(~V.comment_fails(F.struct(*[F.col(f) for f in T.COMMENT_FIELDS])))
     joined = comments.join(info.withColumnRenamed("thread_id", "post_id"), ["post_id", "vtime"], "inner")
     comment_rows = with_matches(joined.select(
