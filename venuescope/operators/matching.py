@@ -28,6 +28,17 @@ def matched_entities(norm: Column, vocab: Vocabulary) -> Column:
     return drop_nulls(F.array(*hits))
 
 
+def mentions_any(norm: Column, vocab: Vocabulary) -> Column:
+    """Whether ``norm`` contains any venue key: one regular-expression scan
+    with the keys as literal alternatives. Equivalent to a non-empty
+    ``matched_entities``, but cheap to re-evaluate where the optimizer
+    pushes a filter on it below the projection that computes ``norm``."""
+    keys = sorted({e.key for e in vocab.entities if e.key})
+    if not keys:
+        return F.lit(False)
+    return norm.rlike("|".join(f"\\Q{k}\\E" for k in keys))
+
+
 def item_tags(norm: Column, vocab: Vocabulary) -> Column:
     """Sorted distinct food and drink terms occurring in ``norm``."""
     return terms_present(norm, vocab.item_terms)

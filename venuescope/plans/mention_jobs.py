@@ -46,9 +46,11 @@ def fetched_before(df: DataFrame, cutoff: dt.datetime | None) -> DataFrame:
 
 
 def with_matches(texts: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Adds ``norm`` and the sorted venue names it matches (``entities``)."""
+    """Adds ``norm``, the sorted venue names it matches (``entities``) and
+    ``has_match``; filter on the latter, which stays cheap when pushed down."""
     staged = texts.withColumn("norm", normalize(F.col("text")))
-    return staged.withColumn("entities", matching.matched_entities(F.col("norm"), vocab))
+    return staged.select("*", matching.matched_entities(F.col("norm"), vocab).alias("entities"),
+                         matching.mentions_any(F.col("norm"), vocab).alias("has_match"))
 
 
 def flatten(posts: DataFrame, replies: DataFrame) -> DataFrame:
@@ -66,8 +68,7 @@ def gated_texts(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
     mention some venue. Columns of ``flatten`` plus norm and entities."""
     threads = cut(T.dedupe_posts(posts))
     thread_rows = cut(with_matches(T.thread_text_rows(threads), vocab))
-    info = (thread_rows.where(F.size("entities") > 0)
-            .select("thread_id", "title", "url"))
+    info = thread_rows.where(F.col("has_match")).select("thread_id", "title", "url")
     comments = T.latest_comments(threads, replies)
     comment_rows = with_matches(T.comment_text_rows(comments, info), vocab)
     return thread_rows.unionByName(comment_rows)
@@ -83,7 +84,7 @@ def extract_mentions(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
                      cut: Stager = checkpointed) -> DataFrame:
     """Basic job: one row per (text, venue) with the text's plain polarity
     and items, shared by all venues of the text."""
-    texts = gated_texts(posts, replies, vocab, cut).where(F.size("entities") > 0)
+    texts = gated_texts(posts, replies, vocab, cut).where(F.col("has_match"))
     scored = scoring.polarity_scores(texts, vocab).withColumnRenamed("polarity", "sentiment")
     scored = scored.withColumn("items", matching.item_tags(F.col("norm"), vocab))
     return scored.select(
@@ -143,17 +144,17 @@ def process_posts(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
 
     thread_checks = checked.select(
         F.col("thread_id").alias("id"), "errors", "gate_reason", "passes",
-        (F.size("entities") > 0).alias("has_match"))
+        "has_match")
 
     surviving = checked.where(F.col("passes"))
-    info = surviving.where(F.size("entities") > 0).select("thread_id", "title", "url")
+    info = surviving.where(F.col("has_match")).select("thread_id", "title", "url")
     comments = T.latest_comments(threads, replies)
     valid_comments = comments.where(~V.comment_fails(F.struct(*[F.col(f) for f in T.COMMENT_FIELDS])))
     comment_rows = with_matches(T.comment_text_rows(valid_comments, info), vocab)
 
-    texts = (surviving.select(*T.TEXT_COLUMNS, "norm", "entities")
-             .unionByName(comment_rows.select(*T.TEXT_COLUMNS, "norm", "entities"))
-             .where(F.size("entities") > 0))
+    texts = (surviving.select(*T.TEXT_COLUMNS, "norm", "entities", "has_match")
+             .unionByName(comment_rows.select(*T.TEXT_COLUMNS, "norm", "entities", "has_match"))
+             .where(F.col("has_match")))
     texts = texts.withColumn("items", matching.item_tags(F.col("norm"), vocab))
     scored = cut(scoring.score_texts(texts, vocab))
 
@@ -235,7 +236,7 @@ def process_versions(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
     checked = content.with_gate(checked, vocab, gate).drop("relevance")
     checked = cut(checked.withColumn("passes", (F.size("errors") == 0) & F.col("gate_passes")))
     surviving = checked.where(F.col("passes"))
-    info = surviving.where(F.size("entities") > 0).select("thread_id", "vtime", "title", "url")
+    info = surviving.where(F.col("has_match")).select("thread_id", "vtime", "title", "url")
     keys = info.select(F.col("thread_id").alias("post_id"), "vtime")
 
     nested = (versions.select(F.col("id").alias("post_id"), F.col("fetched_at").alias("vtime"),
@@ -257,9 +258,9 @@ def process_versions(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
         F.concat(F.lit("Comment on: "), F.col("title")).alias("title"), F.col("body").alias("text"),
         T.epoch_to_timestamp(F.col("created_utc")).alias("created_at"), "url", "vtime"), vocab)
 
-    texts = (surviving.select(*T.TEXT_COLUMNS, "vtime", "norm", "entities")
-             .unionByName(comment_rows.select(*T.TEXT_COLUMNS, "vtime", "norm", "entities"))
-             .where(F.size("entities") > 0))
+    texts = (surviving.select(*T.TEXT_COLUMNS, "vtime", "norm", "entities", "has_match")
+             .unionByName(comment_rows.select(*T.TEXT_COLUMNS, "vtime", "norm", "entities", "has_match"))
+             .where(F.col("has_match")))
     texts = texts.withColumn("items", matching.item_tags(F.col("norm"), vocab))
     scored = cut(scoring.score_texts(texts, vocab))
     mentions = scored.select(
