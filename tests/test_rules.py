@@ -156,3 +156,19 @@ def test_quality_run_rules(spark):
                                 ("r3", None, 10, 5, 5, 0, 0, 0, 0, None, None, None)], schemas.QUALITY_RUNS)
     got = [r["errors"] for r in V.validate_quality_runs(df).collect()]
     assert got == [["valid_exceeds_total"], ["negative_count", "bad_confidence"], []]
+
+
+def test_trigram_matching_equals_inline(spark):
+    from venuescope.config import load_vocabulary
+    from venuescope.operators import matching
+    names = ["The Wren", "Spot 42", "Ale Yard", "Fog & Fiddle", "Gus' Pub", "The Hub", "Q Bar", "X"]
+    gaz = spark.createDataFrame([(n, None) for n in names], schemas.GAZETTEER)
+    vocab = load_vocabulary(gazetteer=gaz)
+    # Made-up texts covering overlaps, short keys and empty text.
+    texts = spark.createDataFrame([
+        ("t1", "We spotted a wren at the hub"), ("t2", "fiddle yard pubcrawl"), ("t3", ""),
+        ("t4", None), ("t5", "bar x"), ("t6", "SPOT42 and the wrens")], "text_id string, text string")
+    inline = sorted(map(tuple, matching.match_entities(texts, vocab).collect()))
+    joined = sorted(map(tuple, matching.match_entities(texts, None, gaz).collect()))
+    assert inline == joined
+    assert ("t1", "Spot 42") in inline and ("t5", "Q Bar") in inline

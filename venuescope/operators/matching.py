@@ -54,8 +54,8 @@ def match_entities(texts: DataFrame, vocab: Vocabulary | None = None,
                    gazetteer: DataFrame | None = None) -> DataFrame:
     """One row per (text_id, entity) whose key occurs in the text's norm.
 
-    Uses the inline expression when the vocabulary is given, and a broadcast
-    join on the key table otherwise (for gazetteers beyond the inline bound).
+    Uses the inline expression when the vocabulary is given (a gazetteer
+    within the inline bound), and an exact trigram join otherwise.
     """
     normed = with_norm(texts).select("text_id", "norm")
     if vocab is not None and len(vocab.entities) <= MAX_INLINE_TERMS:
@@ -63,8 +63,32 @@ def match_entities(texts: DataFrame, vocab: Vocabulary | None = None,
     if gazetteer is None:
         raise ValueError("a gazetteer is needed when no vocabulary is given")
     keys = entity_match_keys(gazetteer).where(F.col("key") != "").select("entity", "key").distinct()
-    return (normed.join(F.broadcast(keys), F.col("norm").contains(F.col("key")), "inner")
-            .select("text_id", "entity").distinct())
+    return match_by_trigrams(normed, keys)
+
+
+GRAM = 3
+
+
+def match_by_trigrams(normed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Substring matching for gazetteers of any size, as equi-joins.
+
+    A key of three or more characters can only occur in a text that contains
+    its first three characters, so texts are exploded into their distinct
+    trigrams and joined to the keys on that trigram; ``contains`` then
+    confirms each candidate. Shorter keys form a set bounded by the alphabet
+    (at most a few thousand strings of one or two characters) and are tested
+    against every text through a broadcast of that bounded set.
+    """
+    long_keys = keys.where(F.length("key") >= GRAM).withColumn("gram", F.substring("key", 1, GRAM))
+    short_keys = keys.where(F.length("key") < GRAM)
+    positions = F.sequence(F.lit(1), F.greatest(F.length("norm") - GRAM + 1, F.lit(1)))
+    grams = F.array_distinct(F.transform(positions, lambda i: F.substring(F.col("norm"), i, GRAM)))
+    by_gram = normed.select("text_id", "norm", F.explode(grams).alias("gram"))
+    long_hits = (by_gram.join(long_keys, "gram", "inner")
+                 .where(F.col("norm").contains(F.col("key"))).select("text_id", "entity"))
+    short_hits = (normed.join(F.broadcast(short_keys), F.col("norm").contains(F.col("key")), "inner")
+                  .select("text_id", "entity"))
+    return long_hits.unionByName(short_hits).distinct()
 
 
 def tag_items(texts: DataFrame, vocab: Vocabulary) -> DataFrame:
