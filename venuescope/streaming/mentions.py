@@ -245,15 +245,15 @@ def dedupe_replies_stream(spark: SparkSession, replies: "FileStream", state_dir:
 
 @dataclass(frozen=True)
 class FileStream:
-    """Parquet files arriving in ``directory``; only names matching
-    ``pattern`` belong to this stream."""
+    """Parquet files arriving in ``directory`` or its sub-folders; only file
+    names matching ``pattern`` belong to this stream."""
 
     directory: str
     pattern: str = "*.parquet"
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
         return (spark.readStream.schema(schema).option("pathGlobFilter", self.pattern)
-                .parquet(self.directory))
+                .option("recursiveFileLookup", "true").parquet(self.directory))
 
 
 def crawl_streams(base_dir: str) -> tuple[FileStream, FileStream]:
