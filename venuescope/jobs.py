@@ -559,3 +559,11 @@ def classify_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     features = M.checkpointed(classifier.thread_features(T.dedupe_posts(posts), vocabulary(spark, base_dir)))
     model = classifier.train_classifier(features, open_tables(spark, base_dir).annotations)
     return classifier.classify(model, features)
+
+
+def item_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.item_sentiment(stored_mentions(spark, base_dir))
+
+
+def entity_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.entity_momentum(stored_mentions(spark, base_dir))

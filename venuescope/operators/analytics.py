@@ -461,3 +461,35 @@ def data_freshness(posts: DataFrame, replies: DataFrame, mentions: DataFrame) ->
     return row.select(F.greatest("_p", "_r").alias("last_fetch"),
                       F.coalesce(F.col("total_mentions"), F.lit(0)).cast("long").alias("total_mentions"))
 
+
+
+def item_sentiment(mentions: DataFrame) -> DataFrame:
+    """Per food or drink item: mention rows naming it, venues it was named
+    with, mean sentiment and label counts. Which dishes and drinks are talked
+    about favourably, and where."""
+    label = F.col("sentiment_label")
+    per_item = mentions.select(F.explode("items").alias("item"), "entity", "sentiment_score", "sentiment_label")
+    return per_item.groupBy("item").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.countDistinct("entity").alias("venues"),
+        F.avg("sentiment_score").alias("avg_sentiment"),
+        F.count_if(label == "positive").alias("positive_count"),
+        F.count_if(label == "negative").alias("negative_count"),
+        F.count_if(label == "neutral").alias("neutral_count"),
+    )
+
+
+def entity_momentum(mentions: DataFrame) -> DataFrame:
+    """Per venue and Monday-starting week with mentions: the week's mention
+    count and mean sentiment, and their change from the venue's previous
+    week with mentions (NULL for its first week). One window partition per
+    venue holds one row per week, so it is bounded by the span of weeks."""
+    weekly = (mentions.where(F.col("created_at").isNotNull())
+              .groupBy("entity", F.date_trunc("week", "created_at").alias("week"))
+              .agg(F.count(F.lit(1)).alias("mention_count"), F.avg("sentiment_score").alias("avg_sentiment")))
+    w = Window.partitionBy("entity").orderBy("week")
+    return weekly.select(
+        "entity", "week", "mention_count", "avg_sentiment",
+        (F.col("mention_count") - F.lag("mention_count").over(w)).alias("count_change"),
+        (F.col("avg_sentiment") - F.lag("avg_sentiment").over(w)).alias("sentiment_change"),
+    )
