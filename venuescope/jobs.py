@@ -14,6 +14,7 @@ read by the reports of a deployed system.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from threading import Lock
@@ -46,6 +47,7 @@ LOOKUP_VENUE = "Harbourlight Taproom"
 RANKED_METRICS = ("mentions", "sentiment", "confidence", "negative_count", "avg_sentiment", "bogus")
 BATCH_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=UTC)
 
+log = logging.getLogger(__name__)
 _lock = Lock()
 _vocab_memo: dict[tuple, Vocabulary] = {}
 _mention_memo: dict[tuple, tuple[str, str]] = {}
@@ -116,14 +118,29 @@ def ingest_posts(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return ingest(spark, base_dir, out_dir)
 
 
+def write_report(spark: SparkSession, label: str, report: DataFrame) -> DataFrame:
+    """Store a small side report of a job in the work folder, log it and
+    return it as stored."""
+    path = new_run_dir(spark, label)
+    report.write.mode("errorifexists").parquet(path)
+    stored = spark.read.parquet(path)
+    log.info("%s: %s", label, [r.asDict() for r in stored.limit(20).collect()])
+    return stored
+
+
 def dedupe_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One copy per thread; the number of dropped copies is reported."""
     posts, _ = crawl(spark, base_dir)
+    write_report(spark, "duplicates_dropped", T.duplicate_count(posts))
     return T.dedupe_posts(posts)
 
 
 def nest_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each thread with its comments; replies without a thread are counted."""
     posts, replies = crawl(spark, base_dir)
-    return T.nest_comments(T.dedupe_posts(posts), replies).threads
+    nested = T.nest_comments(T.dedupe_posts(posts), replies)
+    write_report(spark, "orphan_replies", nested.orphans)
+    return nested.threads
 
 
 def flatten_threads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,9 +397,22 @@ def data_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.data_freshness(t.posts, t.replies, stored_mentions(spark, base_dir))
 
 
-def analytics_snapshot(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return A.analytics_snapshot(stored_mentions(spark, base_dir, as_of),
-                                open_tables(spark, base_dir).quality_runs, as_of)
+def analytics_snapshot(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                       store: S.TableStore | None = None) -> DataFrame:
+    """One summary row of the mention table, appended to the snapshot table
+    of ``store`` (a new store in the work folder when none is given)."""
+    row = A.analytics_snapshot(stored_mentions(spark, base_dir, as_of),
+                               open_tables(spark, base_dir).quality_runs, as_of)
+    path = new_run_dir(spark, "snapshot")
+    row.write.mode("errorifexists").parquet(path)
+    row = spark.read.parquet(path)
+    store = store or S.TableStore(spark, new_run_dir(spark, "store"))
+    stored = row.select(
+        "analysis_date", "total_mentions", F.col("active_entities").alias("unique_entities"),
+        F.col("avg_sentiment").alias("avg_sentiment_score"), F.col("distribution").alias("sentiment_distribution"),
+        "top_entities", "trending_items", "data_quality_score", M.ts_literal(as_of).alias("created_at"))
+    store.append("snapshots", stored, "created_at")
+    return row
 
 
 def top_emotions(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:

@@ -74,7 +74,7 @@ class TableStore:
 def conform_mentions(basic: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Basic mention rows in the full mention schema with the stored defaults:
     score from sentiment (else 0), confidence 0, label 'neutral', empty maps,
-    items [] when NULL, is_comment guessed from the title."""
+    items [] when NULL, is_comment guessed from the title (NULL with no title)."""
     empty_map = F.create_map().cast("map<string,double>")
     return basic.select(
         mention_id(F.col("post_id"), F.col("entity")).alias("id"),
@@ -86,7 +86,7 @@ def conform_mentions(basic: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Da
         empty_map.alias("emotion_scores"),
         F.coalesce(F.col("items"), F.array().cast("array<string>")).alias("items"),
         "url",
-        F.coalesce(F.col("post_title").contains("Comment on:"), F.lit(False)).alias("is_comment"),
+        F.col("post_title").contains("Comment on:").alias("is_comment"),
         ts_literal(as_of).alias("loaded_at"),
     )
 
