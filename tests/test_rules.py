@@ -172,3 +172,23 @@ def test_trigram_matching_equals_inline(spark):
     joined = sorted(map(tuple, matching.match_entities(texts, None, gaz).collect()))
     assert inline == joined
     assert ("t1", "Spot 42") in inline and ("t5", "Q Bar") in inline
+
+
+def test_supplied_models(spark):
+    from venuescope.operators import classifier
+    texts = spark.createDataFrame([("a", "great pub"), ("b", None)], "text_id string, text string")
+
+    def emotions():
+        # A made-up emotion model for the test.
+        return lambda batch: [{"joy": 0.9, "anger": 0.1} if t else None for t in batch]
+
+    def sentiment():
+        # A made-up three-class model for the test.
+        return lambda batch: [{"LABEL_positive": 0.7, "LABEL_negative": 0.2, "other": 0.1} if t else None
+                              for t in batch]
+
+    emo = {r["text_id"]: r["emotion_scores"] for r in classifier.emotion_scores(texts, emotions).collect()}
+    assert emo["a"] == {"joy": 0.9, "anger": 0.1} and emo["b"] is None
+    cls = {r["text_id"]: r for r in classifier.classify_with_model(texts, sentiment).collect()}
+    assert (cls["a"]["p_negative"], cls["a"]["p_neutral"], cls["a"]["p_positive"]) == (0.2, 0.1, 0.7)
+    assert cls["b"]["p_positive"] is None

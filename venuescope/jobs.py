@@ -51,6 +51,7 @@ log = logging.getLogger(__name__)
 _lock = Lock()
 _vocab_memo: dict[tuple, Vocabulary] = {}
 _mention_memo: dict[tuple, tuple[str, str]] = {}
+_basic_memo: dict[tuple, str] = {}
 
 
 def _key(spark: SparkSession, *parts) -> tuple:
@@ -249,12 +250,23 @@ def extract_mentions(spark: SparkSession, base_dir: str, out_dir: str | None = N
     rows = M.extract_mentions(posts, replies, vocabulary(spark, base_dir))
     path = out_dir or new_run_dir(spark, "mentions_basic")
     rows.write.mode("errorifexists").parquet(path)
+    with _lock:
+        _basic_memo[_key(spark, base_dir, "basic")] = path
     return spark.read.parquet(path)
 
 
 def _basic_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
-    posts, replies = crawl(spark, base_dir)
-    return M.extract_mentions(posts, replies, vocabulary(spark, base_dir))
+    """The basic job's mention table, produced once per session and read back."""
+    key = _key(spark, base_dir, "basic")
+    with _lock:
+        path = _basic_memo.get(key)
+    if path is None:
+        posts, replies = crawl(spark, base_dir)
+        path = new_run_dir(spark, "mentions_basic")
+        M.extract_mentions(posts, replies, vocabulary(spark, base_dir)).write.mode("errorifexists").parquet(path)
+        with _lock:
+            _basic_memo[key] = path
+    return spark.read.parquet(path)
 
 
 def process_posts(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
