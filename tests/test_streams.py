@@ -35,25 +35,32 @@ def test_mention_stream_equals_batch_and_restarts(spark, tmp_path):
     state = str(tmp_path / "state")
 
     def run():
-        stream = MentionStream(spark, FileStream(str(inbox), "*.parquet"), str(replies_dir / "part"), state, vocab)
+        stream = MentionStream(spark, FileStream(str(inbox), "*.parquet"), FileStream(str(replies_dir), "*.parquet"),
+                               state, vocab)
         stream.run()
         return stream
 
     run()
     write(later, str(inbox), "posts-2")
+    # A made-up reply that arrives after every thread copy.
+    reply = spark.createDataFrame([("r9", "abc123", "Good Robot next door was lovely", epoch(2023, 6, 19), 1,
+                                    FETCHED + dt.timedelta(days=3))], schemas.REPLIES)
+    write(reply, str(replies_dir), "part-2")
     stream = run()
     first = table(stream.mentions())
     again = run()
     assert table(again.mentions()) == first
 
-    batch = M.fold_versions(M.process_versions(posts.unionByName(later), spark.read.parquet(str(replies_dir / "part")), vocab))
+    all_replies = spark.read.parquet(str(replies_dir / "part")).unionByName(reply)
+    batch = M.fold_versions(M.process_versions(posts.unionByName(later), all_replies, vocab))
     assert table(stream.mentions()) == table(batch.select(*schemas.MENTION_COLUMNS))
     ghi = stream.mentions().where(F.col("post_id") == "ghi789").first()
     assert ghi["post_text"].startswith("Terrible experience")
     assert ghi["sentiment_label"] == "positive"
     stats = {r["entity"]: r["mention_count"] for r in stream.entity_stats().collect()}
-    assert stats == {"The Bitter End": 2, "Your Father's Moustache": 2, "Good Robot": 1}
-    assert stream.daily().agg(F.sum("mention_count")).first()[0] == 5
+    assert stats == {"The Bitter End": 2, "Your Father's Moustache": 2, "Good Robot": 2}
+    assert stream.mentions().where(F.col("post_id") == "r9").count() == 1
+    assert stream.daily().agg(F.sum("mention_count")).first()[0] == 6
 
 
 def test_reply_dedupe_stream_matches_rule(spark, tmp_path):

@@ -567,10 +567,9 @@ def sentiment_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _mention_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None):
-    from .sources.tables import table_path
     from .streaming.mentions import MentionStream, crawl_streams
-    posts, _ = crawl_streams(base_dir)
-    stream = MentionStream(spark, posts, table_path(base_dir, "replies"), state_dir or new_run_dir(spark, "stream"),
+    posts, replies = crawl_streams(base_dir)
+    stream = MentionStream(spark, posts, replies, state_dir or new_run_dir(spark, "stream"),
                            vocabulary(spark, base_dir), DEFAULT_AS_OF)
     stream.run()
     return stream

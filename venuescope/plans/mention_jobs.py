@@ -217,30 +217,41 @@ def quality_report(batch: ProcessedBatch) -> DataFrame:
 # Fetched versions
 
 
-def process_versions(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
-                     as_of: dt.datetime = DEFAULT_AS_OF, gate: GateConfig = GateConfig(),
-                     cut: Stager = checkpointed) -> DataFrame:
-    """Mention rows of every fetched thread version, each tagged with the
-    version's fetch time (``vtime``).
-
-    A version is one (thread id, fetched_at) copy of a thread. It carries its
-    own nested comments plus the replies fetched by then, one copy per
-    comment id (the latest by then), and goes through the validated job's
-    rules on its own. Copies of a version delivered twice count once.
-    """
-    versions = cut(posts.dropDuplicates(["id", "fetched_at"]))
+def check_versions(posts: DataFrame, vocab: Vocabulary, as_of: dt.datetime = DEFAULT_AS_OF,
+                   gate: GateConfig = GateConfig()) -> DataFrame:
+    """Every fetched thread version (one per (id, fetched_at), re-deliveries
+    counted once) with its text row, matches and verdict: text columns,
+    ``vtime`` (the fetch time), norm, entities, has_match, errors, passes."""
+    versions = posts.dropDuplicates(["id", "fetched_at"])
     checked = with_matches(T.thread_text_rows(
         versions, *[F.col(c) for c in ("id", "selftext", "created_utc")],
         F.col("fetched_at").alias("vtime")), vocab)
     checked = checked.withColumn("errors", V.error_codes(*V.post_rules(as_of, check_comments=False)))
     checked = content.with_gate(checked, vocab, gate).drop("relevance")
-    checked = cut(checked.withColumn("passes", (F.size("errors") == 0) & F.col("gate_passes")))
-    surviving = checked.where(F.col("passes"))
-    info = surviving.where(F.col("has_match")).select("thread_id", "vtime", "title", "url")
-    keys = info.select(F.col("thread_id").alias("post_id"), "vtime")
+    return checked.withColumn("passes", (F.size("errors") == 0) & F.col("gate_passes"))
+
 
-    nested = (versions.select(F.col("id").alias("post_id"), F.col("fetched_at").alias("vtime"),
-                              F.explode("comments").alias("c"))
+def _comment_text_rows(comments: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Valid comments (post_id, vtime, comment fields, title, url) as
+    matched text rows."""
+    valid = comments.where(~V.comment_fails(F.struct(*[F.col(f) for f in T.COMMENT_FIELDS])))
+    return with_matches(valid.select(
+        F.col("id").alias("text_id"), F.col("post_id").alias("thread_id"), F.lit(True).alias("is_comment"),
+        F.concat(F.lit("Comment on: "), F.col("title")).alias("title"), F.col("body").alias("text"),
+        T.epoch_to_timestamp(F.col("created_utc")).alias("created_at"), "url", "vtime"), vocab)
+
+
+def version_comment_rows(posts: DataFrame, checked: DataFrame, replies: DataFrame,
+                         vocab: Vocabulary) -> DataFrame:
+    """Comments carried by each surviving thread version that mentions a
+    venue: its nested comments and the replies fetched by then, one copy
+    per comment id (the latest by then)."""
+    info = checked.where(F.col("passes") & F.col("has_match")).select(
+        F.col("thread_id").alias("post_id"), "vtime", "title", "url")
+    keys = info.select("post_id", "vtime")
+    nested = (posts.dropDuplicates(["id", "fetched_at"])
+              .select(F.col("id").alias("post_id"), F.col("fetched_at").alias("vtime"),
+                      F.explode("comments").alias("c"))
               .where(F.col("c").isNotNull())
               .select("post_id", "vtime", *[F.col(f"c.{f}").alias(f) for f in T.COMMENT_FIELDS],
                       F.col("vtime").alias("fetched_at")))
@@ -251,17 +262,29 @@ def process_versions(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
     comments = T.latest_per_key(candidates, ["post_id", "vtime", "id"],
                                 [F.col("fetched_at").desc_nulls_last(), F.col("body").desc_nulls_last(),
                                  F.col("created_utc").desc_nulls_last(), F.col("score").desc_nulls_last()])
-    comments = comments.where(~V.comment_fails(F.struct(*[F.col(f) for f in T.COMMENT_FIELDS])))
-    joined = comments.join(info.withColumnRenamed("thread_id", "post_id"), ["post_id", "vtime"], "inner")
-    comment_rows = with_matches(joined.select(
-        F.col("id").alias("text_id"), F.col("post_id").alias("thread_id"), F.lit(True).alias("is_comment"),
-        F.concat(F.lit("Comment on: "), F.col("title")).alias("title"), F.col("body").alias("text"),
-        T.epoch_to_timestamp(F.col("created_utc")).alias("created_at"), "url", "vtime"), vocab)
-
-    texts = (surviving.select(*T.TEXT_COLUMNS, "vtime", "norm", "entities", "has_match")
-             .unionByName(comment_rows.select(*T.TEXT_COLUMNS, "vtime", "norm", "entities", "has_match"))
-             .where(F.col("has_match")))
-    texts = texts.withColumn("items", matching.item_tags(F.col("norm"), vocab))
+    return _comment_text_rows(comments.join(info, ["post_id", "vtime"], "inner"), vocab)
+
+
+def arrival_comment_rows(arrivals: DataFrame, checked: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Each arriving reply copy, processed at its own fetch time as a comment
+    of the latest thread version fetched by then, when that version survives
+    and mentions a venue. A thread has few fetched versions, so the as-of
+    lookup joins each reply to at most a handful of rows."""
+    versions = checked.select(F.col("thread_id").alias("post_id"), F.col("vtime").alias("thread_vtime"),
+                              "title", "url", "passes", "has_match")
+    replies = (arrivals.dropDuplicates(["id", "fetched_at"]).where(F.col("id").isNotNull())
+               .select("post_id", *T.COMMENT_FIELDS, "fetched_at"))
+    paired = (replies.join(versions, "post_id", "inner")
+              .where(F.col("thread_vtime") <= F.col("fetched_at")))
+    latest = T.latest_per_key(paired, ["id", "fetched_at"], [F.col("thread_vtime").desc()])
+    usable = latest.where(F.col("passes") & F.col("has_match")).withColumn("vtime", F.col("fetched_at"))
+    return _comment_text_rows(usable, vocab)
+
+
+def version_mentions(texts: DataFrame, vocab: Vocabulary, as_of: dt.datetime = DEFAULT_AS_OF,
+                     cut: Stager = checkpointed) -> DataFrame:
+    """Valid mention rows, tagged with ``vtime``, of matched text rows."""
+    texts = texts.where(F.col("has_match")).withColumn("items", matching.item_tags(F.col("norm"), vocab))
     scored = cut(scoring.score_texts(texts, vocab))
     mentions = scored.select(
         F.explode("entities").alias("entity"),
@@ -276,6 +299,27 @@ def process_versions(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
     return checked_rows.where(F.size("errors") == 0).drop("errors")
 
 
+TEXT_AND_MATCH = [*T.TEXT_COLUMNS, "vtime", "norm", "entities", "has_match"]
+
+
+def process_versions(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
+                     as_of: dt.datetime = DEFAULT_AS_OF, gate: GateConfig = GateConfig(),
+                     cut: Stager = checkpointed) -> DataFrame:
+    """Mention rows of a crawl processed version by version, each tagged
+    with the fetch time it was produced at (``vtime``).
+
+    Every fetched thread version goes through the validated job's rules with
+    the comments known at its fetch time, and every reply copy is processed
+    when it arrives, as a comment of the latest thread version fetched by
+    then.
+    """
+    checked = cut(check_versions(posts, vocab, as_of, gate))
+    threads = checked.where(F.col("passes")).select(*TEXT_AND_MATCH)
+    texts = (threads.unionByName(version_comment_rows(posts, checked, replies, vocab).select(*TEXT_AND_MATCH))
+             .unionByName(arrival_comment_rows(replies, checked, vocab).select(*TEXT_AND_MATCH)))
+    return version_mentions(texts, vocab, as_of, cut)
+
+
 SCORE_COLUMNS = ["sentiment_score", "sentiment_confidence", "sentiment_label", "model_scores",
                  "emotion_scores"]
 

@@ -1,14 +1,12 @@
 """Stream jobs: the mention table, venue statistics and daily rollup kept
 current from crawled files as they arrive, and reply de-duplication.
 
-Thread copies stream in as files. Each micro-batch is handled in
-``foreachBatch``: its fetched versions go through the validated job's rules,
-fold into one row per (post_id, entity) and merge into the stored mention
-table; venue statistics are refreshed for the venues touched; the daily
-rollup counts each key once, ignoring mentions more than seven days older
-than the newest mention of an earlier version. Replies are read as they
-stand when the batch runs (a stream-static join), limited to those fetched
-by each version's time.
+Thread copies and replies stream in as files. Each micro-batch is handled in
+``foreachBatch``: new thread versions and reply copies go through the
+validated job's rules, fold into one row per (post_id, entity) and merge into
+the stored mention table; venue statistics are refreshed for the venues
+touched; the daily rollup counts each key once, ignoring mentions more than
+seven days older than the newest mention of an earlier version.
 
 Every table the stream maintains is versioned: a batch writes new versions
 and then records them, with its epoch, in an append-only manifest. A batch
@@ -33,9 +31,9 @@ from .. import schemas
 from ..config import DEFAULT_AS_OF, Vocabulary
 from ..operators import analytics as A
 from ..operators.eventlog import running_total
-from ..plans.mention_jobs import fold_versions, process_versions
+from ..plans.mention_jobs import (TEXT_AND_MATCH, arrival_comment_rows, check_versions, fold_versions,
+                                  version_comment_rows, version_mentions)
 from ..plans.store import merge_mentions
-from ..sources.tables import table_path
 
 MANIFEST = "manifest"
 DAILY_PARTS = ("date date, entity string, mention_count bigint, sum_score double, sum_confidence double, "
@@ -129,25 +127,53 @@ def daily_from_partials(parts: DataFrame) -> DataFrame:
 
 class MentionStream:
     """Keeps the mention table, venue statistics and daily rollup current
-    from a stream of crawled thread files."""
+    from the streams of crawled thread copies and replies.
 
-    def __init__(self, spark: SparkSession, posts: "FileStream", replies_path: str, state_dir: str,
+    Both streams are read as one stream of events. In each micro-batch the
+    new thread versions are checked and, with the replies known by their
+    fetch time, produce mention rows; each new reply copy is processed as a
+    comment of the latest thread version fetched by then. Replies and checked
+    versions are kept in append-only logs (one folder per epoch) for later
+    batches to look up.
+    """
+
+    def __init__(self, spark: SparkSession, posts: "FileStream", replies: "FileStream", state_dir: str,
                  vocab: Vocabulary, as_of: dt.datetime = DEFAULT_AS_OF):
         self.spark = spark
         self.posts = posts
-        self.replies_path = replies_path
+        self.replies = replies
         self.state_dir = state_dir
         self.vocab = vocab
         self.as_of = as_of
         self.tables = StreamTables(spark, f"{state_dir}/tables")
 
+    def _log(self, name: str, df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.tables.root}/{name}_log/epoch={epoch}")
+
+    def _read_log(self, name: str, schema) -> DataFrame:
+        try:
+            return self.spark.read.parquet(f"{self.tables.root}/{name}_log").drop("epoch")
+        except Exception:
+            return self.spark.createDataFrame([], schema)
+
     def apply(self, batch: DataFrame, epoch: int) -> None:
         if self.tables.applied(epoch) or batch.isEmpty():
             return
         spark = self.spark
-        replies = spark.read.schema(schemas.REPLIES).parquet(self.replies_path)
-        rows = process_versions(batch, replies, self.vocab, self.as_of).checkpoint(eager=True)
         t = self.tables
+        new_posts = batch.where(F.col("kind") == "post").select("post.*")
+        new_replies = batch.where(F.col("kind") == "reply").select("reply.*")
+        self._log("replies", new_replies, epoch)
+        checked = check_versions(new_posts, self.vocab, self.as_of).checkpoint(eager=True)
+        self._log("versions", checked, epoch)
+        replies = self._read_log("replies", schemas.REPLIES)
+        versions = self._read_log("versions", checked.schema)
+
+        threads = checked.where(F.col("passes")).select(*TEXT_AND_MATCH)
+        texts = (threads.unionByName(version_comment_rows(new_posts, checked, replies, self.vocab)
+                                     .select(*TEXT_AND_MATCH))
+                 .unionByName(arrival_comment_rows(new_replies, versions, self.vocab).select(*TEXT_AND_MATCH)))
+        rows = version_mentions(texts, self.vocab, self.as_of).checkpoint(eager=True)
         paths: dict[str, str] = {}
 
         folded = fold_versions(rows)
@@ -182,10 +208,19 @@ class MentionStream:
             [(new_max,)], "max_created timestamp"))
         t.record(epoch, paths)
 
+    def events(self) -> DataFrame:
+        """Thread copies and replies as one stream of tagged events."""
+        posts = self.posts.read(self.spark, schemas.POSTS)
+        replies = self.replies.read(self.spark, schemas.REPLIES)
+        post_events = posts.select(F.lit("post").alias("kind"), F.struct(*posts.columns).alias("post"),
+                                   F.lit(None).cast(schemas.REPLIES).alias("reply"))
+        reply_events = replies.select(F.lit("reply").alias("kind"), F.lit(None).cast(schemas.POSTS).alias("post"),
+                                      F.struct(*replies.columns).alias("reply"))
+        return post_events.unionByName(reply_events)
+
     def run(self) -> None:
         """Process every file available now, then stop."""
-        source = self.posts.read(self.spark, schemas.POSTS)
-        query = (source.writeStream.foreachBatch(self.apply)
+        query = (self.events().writeStream.foreachBatch(self.apply)
                  .option("checkpointLocation", f"{self.state_dir}/checkpoint")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
