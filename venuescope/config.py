@@ -30,6 +30,8 @@ class DimensionTooLarge(ValueError):
 
 
 def collect_bounded(df: DataFrame, max_rows: int = MAX_INLINE_TERMS) -> list:
+    """Rows of a small dimension table, refusing one above ``max_rows``.
+    Repeated rows are left for the caller to fold, so no shuffle is needed."""
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise DimensionTooLarge(f"dimension has more than {max_rows} rows")
@@ -132,7 +134,7 @@ def load_vocabulary(term_lists: DataFrame | None = None, lexicon: DataFrame | No
     if term_lists is not None:
         rows = collect_bounded(
             term_lists.where(F.col("list").isNotNull() & F.col("term").isNotNull())
-            .select("list", "term").distinct(), max_rows)
+            .select("list", "term"), max_rows)
         for r in rows:
             lists.setdefault(r["list"], set()).add(r["term"])
     lex: tuple[tuple[str, float], ...] = ()
@@ -140,12 +142,12 @@ def load_vocabulary(term_lists: DataFrame | None = None, lexicon: DataFrame | No
         rows = collect_bounded(
             lexicon.where(F.col("term").isNotNull() & F.col("valence").isNotNull())
             .select("term", "valence"), max_rows)
-        lex = tuple(sorted((r["term"], float(r["valence"])) for r in rows))
+        # One valence per term; should a term repeat, the highest valence is kept.
+        lex = tuple(sorted(dict(sorted((r["term"], float(r["valence"])) for r in rows)).items()))
     ents: tuple[EntityKey, ...] = ()
     if gazetteer is not None:
         rows = collect_bounded(
-            _entity_keys_with_lower(gazetteer.where(F.col("entity").isNotNull())).distinct(), max_rows)
-        ents = tuple(sorted((EntityKey(r["entity"], r["norm_name"], r["key"], r["lower_name"])
-                             for r in rows),
-                            key=lambda e: e.entity))
+            _entity_keys_with_lower(gazetteer.where(F.col("entity").isNotNull())), max_rows)
+        ents = tuple(sorted({EntityKey(r["entity"], r["norm_name"], r["key"], r["lower_name"])
+                             for r in rows}, key=lambda e: e.entity))
     return Vocabulary({k: tuple(sorted(v)) for k, v in lists.items()}, lex, ents)
