@@ -10,7 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 STATED = (
-    "dedupe_posts", "flatten_threads", "normalize_text", "match_entities", "tag_items",
+    "ingest_posts", "nest_comments", "validate_posts", "validate_comments", "topic_filter",
+    "sample_listings", "dedupe_posts", "flatten_threads", "normalize_text", "match_entities", "tag_items",
     "length_filter", "spam_flag", "relevance_score", "content_gate", "entity_match_keys",
     "attach_specialties", "validate_quality_runs", "quality_score", "quality_bands",
     "recent_quality_avg", "recent_quality_runs", "run_totals", "latest_snapshot",
