@@ -1,10 +1,12 @@
 """Monitoring queries over the structured log events of the crawl and load jobs.
 
 Error types and operations are heavily skewed: one name can hold a large
-share of all events. Per-name running counts therefore avoid one window
-partition per name. The events are range-partitioned on (name, time, id),
-which cuts a hot name into several ordered slices; each slice is counted
-locally, and the slice offsets come from a small table of per-slice totals.
+share of all events. Per-name running counts and predecessor lookups
+therefore avoid one window partition per name. The events are
+range-partitioned on (name, time, id), which cuts a hot name into several
+ordered slices; each slice is handled locally, and what crosses a slice
+boundary (running offsets, the last event) comes from a small table with
+one row per slice and name.
 """
 
 from __future__ import annotations
@@ -87,20 +89,46 @@ def running_counters(app_log: DataFrame, cut: Stager = checkpointed) -> DataFram
     return counted.select("event_id", "run_id", "name", "ts", F.col("running_total").cast("double"))
 
 
-def operation_durations(app_log: DataFrame) -> DataFrame:
+def previous_event(events: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
+                   slices: int | None = None, cut: Stager = checkpointed) -> DataFrame:
+    """Adds ``prev_<c>`` for each column in ``carry``: its value on the key's
+    event just before this one in ``order`` (NULL for the first).
+
+    Skew-safe like ``running_total``: a hot key is cut into range slices;
+    within a slice the predecessor comes from ``lag``, and the first event of
+    a slice takes the last event of the key's previous slice, found in a
+    small table of one row per (slice, key).
+    """
+    spark = events.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys, order, carry = list(keys), list(order), list(carry)
+    tagged = cut(events.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys + order])
+                 .withColumn("_slice", F.spark_partition_id()))
+    last = tagged.groupBy("_slice", *keys).agg(
+        F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
+    slice_order = Window.partitionBy(*keys).orderBy("_slice")
+    handover = last.select("_slice", *keys, F.lag("_last").over(slice_order).alias("_handover"))
+    within = Window.partitionBy("_slice", *keys).orderBy(*order)
+    local = tagged.select("*", *[F.lag(c).over(within).alias(f"_p_{c}") for c in carry],
+                          (F.row_number().over(within) == 1).alias("_first"))
+    joined = local.join(handover, ["_slice", *keys], "left")
+    out = joined.select(*events.columns, *[
+        F.when(F.col("_first"), F.col(f"_handover.{c}")).otherwise(F.col(f"_p_{c}")).alias(f"prev_{c}")
+        for c in carry])
+    return out
+
+
+def operation_durations(app_log: DataFrame, cut: Stager = checkpointed) -> DataFrame:
     """Seconds from each timer end back to its open start.
 
     A start opens the slot (replacing an open one) and an end closes it, so
     an end is paired exactly when the event just before it, among the
-    operation's timer events, is a start. That is one ``lag`` per event.
+    operation's timer events of the run, is a start.
     """
     timers = app_log.where(F.col("kind").isin("timer_start", "timer_end")).select(
         "event_id", "run_id", "name", "ts", "kind")
-    w = Window.partitionBy("run_id", "name").orderBy("ts", "event_id")
-    prev_kind = F.lag("kind").over(w)
-    prev_ts = F.lag("ts").over(w)
-    staged = timers.select("*", prev_kind.alias("_pk"), prev_ts.alias("_pts"))
-    seconds = (F.unix_micros("ts") - F.unix_micros("_pts")).cast("double") / 1_000_000.0
+    staged = previous_event(timers, ["run_id", "name"], ["ts", "event_id"], ["kind", "ts"], cut=cut)
+    seconds = (F.unix_micros("ts") - F.unix_micros("prev_ts")).cast("double") / 1_000_000.0
     return (staged.where(F.col("kind") == "timer_end")
             .select("event_id", "run_id", "name", "ts",
-                    F.when(F.col("_pk") == "timer_start", seconds).alias("seconds")))
+                    F.when(F.col("prev_kind") == "timer_start", seconds).alias("seconds")))
