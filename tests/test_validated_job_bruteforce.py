@@ -134,10 +134,10 @@ def test_classifier_held_out_agreement(spark):
     posts, _ = jobs.crawl(spark, base)
     labels = jobs.open_tables(spark, base).annotations
     features = classifier.thread_features(T.dedupe_posts(posts), jobs.vocabulary(spark, base)).checkpoint()
-    predicted = classifier.classify(classifier.train_classifier(features, labels), features)
+    predicted = classifier.classify(classifier.train_classifier(features, labels, share=8), features)
     sums = predicted.select((F.col("p_negative") + F.col("p_neutral") + F.col("p_positive")).alias("s")).collect()
     assert all(abs(r["s"] - 1) < 1e-6 for r in sums)
-    held = classifier.training_rows(features, labels, train=False).select("post_id").distinct()
+    held = classifier.training_rows(features, labels, share=8, train=False).select("post_id").distinct()
     human = models.majority_labels(labels).select(F.col("text_id").alias("post_id"), F.col("label").alias("h"))
     agree = (predicted.join(held, "post_id").join(human, "post_id")
              .agg(F.avg((F.col("label") == F.col("h")).cast("double"))).first()[0])

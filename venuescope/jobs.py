@@ -593,8 +593,8 @@ def stream_dedupe(spark: SparkSession, base_dir: str, state_dir: str | None = No
 
 
 def classify_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Class probabilities for every thread from a model trained on the
-    fixed training share of the human labels."""
+    """Class probabilities for every thread from a model trained on all
+    human-labelled threads."""
     from .operators import classifier
     posts, _ = crawl(spark, base_dir)
     features = M.checkpointed(classifier.thread_features(T.dedupe_posts(posts), vocabulary(spark, base_dir)))
