@@ -53,4 +53,7 @@ class Tables:
 
 
 def open_tables(spark: SparkSession, base_dir: str) -> Tables:
+    """Handles on the tables under ``base_dir``; the session is set to UTC,
+    the zone every timestamp of the data model is in."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return Tables(spark, base_dir)
