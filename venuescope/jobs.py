@@ -85,6 +85,12 @@ def processed(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_A
     return M.process_posts(posts, replies, vocabulary(spark, base_dir), as_of)
 
 
+def time_ordered(mentions: DataFrame) -> DataFrame:
+    """Rows sorted by creation time within each output file, so the Parquet
+    row-group statistics let time-window reports skip most of the table."""
+    return mentions.sortWithinPartitions("created_at")
+
+
 def stored_run(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                fetched_before: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """The validated job's mention table and quality report, produced once
@@ -95,7 +101,7 @@ def stored_run(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_
     if paths is None:
         root = new_run_dir(spark, "validated")
         batch = processed(spark, base_dir, as_of, fetched_before)
-        batch.mentions.write.mode("errorifexists").parquet(f"{root}/mentions")
+        time_ordered(batch.mentions).write.mode("errorifexists").parquet(f"{root}/mentions")
         written = replace(batch, mentions=spark.read.parquet(f"{root}/mentions"))
         written.report().write.mode("errorifexists").parquet(f"{root}/quality_report")
         paths = (f"{root}/mentions", f"{root}/quality_report")
@@ -276,7 +282,7 @@ def process_posts(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAU
     the mention table."""
     batch = processed(spark, base_dir, as_of)
     path = out_dir or new_run_dir(spark, "process_posts")
-    batch.mentions.write.mode("errorifexists").parquet(f"{path}/mentions")
+    time_ordered(batch.mentions).write.mode("errorifexists").parquet(f"{path}/mentions")
     written = replace(batch, mentions=spark.read.parquet(f"{path}/mentions"))
     batch.rejected_threads.write.mode("errorifexists").parquet(f"{path}/rejected_threads")
     batch.rejected_mentions.write.mode("errorifexists").parquet(f"{path}/rejected_mentions")
