@@ -28,7 +28,7 @@ def ingest_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def read_thread_dump(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a dump with the declared schema. JSON dumps are read
     permissively: a line that does not parse keeps its raw text in
     ``_corrupt_record`` and its fields NULL, so it is quarantined, not lost."""
@@ -46,7 +46,7 @@ def check_threads(dump: DataFrame) -> DataFrame:
 def ingest_posts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Checks the ``posts`` dump, writes accepted and quarantined rows, and
     returns every row with its codes."""
-    checked = check_threads(read_thread_dump(spark, table_path(base_dir, "posts")))
+    checked = check_threads(read_posts(spark, table_path(base_dir, "posts")))
     out = out_dir or new_run_dir(spark, "ingest")
     checked.write.mode("errorifexists").parquet(f"{out}/checked")
     stored = spark.read.parquet(f"{out}/checked")
