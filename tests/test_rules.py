@@ -192,3 +192,17 @@ def test_supplied_models(spark):
     cls = {r["text_id"]: r for r in classifier.classify_with_model(texts, sentiment).collect()}
     assert (cls["a"]["p_negative"], cls["a"]["p_neutral"], cls["a"]["p_positive"]) == (0.2, 0.1, 0.7)
     assert cls["b"]["p_positive"] is None
+
+
+def test_json_dump_quarantines_broken_lines(spark, tmp_path):
+    from venuescope.sources.ingest import check_threads, read_posts
+    # Made-up dump lines; the second is cut off mid-record.
+    path = tmp_path / "dump.json"
+    path.write_text('{"id": "abc1", "title": "t", "created_utc": 1700000000.5, "comments": [{"id": "c1"}]}\n'
+                    '{"id": "abc2", "title": \n')
+    rows = check_threads(read_posts(spark, str(path), fmt="json")).collect()
+    assert len(rows) == 2
+    good = [r for r in rows if r["id"] == "abc1"][0]
+    bad = [r for r in rows if r["id"] != "abc1"][0]
+    assert good["ingest_errors"] == []
+    assert bad["ingest_errors"] == ["missing_id", "bad_created"] and bad["_corrupt_record"]
