@@ -65,3 +65,13 @@ def test_full_refresh_keeps_tables_on_empty_input(spark, tmp_path):
     before = store.current["mentions_basic"]
     assert S.load_full_refresh(store, basic.limit(0)).count() == 0
     assert store.current["mentions_basic"] == before
+
+
+def test_merge_strategies_agree(spark):
+    stored = spark.createDataFrame([mention(f"p{i}", "A", f"old {i}", 0.1, "neutral") for i in range(30)],
+                                   schemas.MENTIONS)
+    batch = spark.createDataFrame([mention(f"p{i}", "A", f"new {i}", -0.9, "negative", T2) for i in range(20, 40)],
+                                  schemas.MENTIONS)
+    broadcast = sorted(map(str, S.merge_mentions(stored, batch).collect()))
+    shuffled = sorted(map(str, S.merge_mentions(stored, batch, broadcast_limit=0).collect()))
+    assert broadcast == shuffled and len(broadcast) == 40
