@@ -58,3 +58,28 @@ def test_two_batch_merge(spark, small_dir):
         times = [r["created_at"] for r in list(a.values()) + list(b.values())
                  if r["entity"] == e and r["created_at"] is not None]
         assert first_seen == (min(times) if times else None)
+
+
+def test_two_batch_daily_rollup(spark, small_dir):
+    import datetime as dt
+    first, _ = jobs.stored_run(spark, small_dir, jobs.BATCH_CUTOFF, jobs.BATCH_CUTOFF)
+    merged = jobs.upsert_mentions(spark, small_dir).collect()
+    batch_one = first.collect()
+
+    def daily(rows, since):
+        out = {}
+        for r in rows:
+            if r["created_at"] is None or r["created_at"].date() < since:
+                continue
+            key = (r["created_at"].date(), r["entity"])
+            out.setdefault(key, []).append(r)
+        return {k: (len(v), sum(x["sentiment_score"] for x in v) / len(v)) for k, v in out.items()}
+
+    expected = daily(batch_one, dt.date(2025, 12, 25))
+    expected = {k: v for k, v in expected.items() if k[0] < dt.date(2026, 6, 24)}
+    expected.update(daily(merged, dt.date(2026, 6, 24)))
+    got = {(r["date"], r["entity"]): (r["mention_count"], r["avg_sentiment"])
+           for r in jobs.upsert_daily(spark, small_dir).collect()}
+    assert set(got) == set(expected)
+    for k, (n, avg) in expected.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(avg, abs=1e-9)
