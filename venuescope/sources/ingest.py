@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.text import strip_ws
@@ -33,7 +34,7 @@ def read_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     permissively: a line that does not parse keeps its raw text in
     ``_corrupt_record`` and its fields NULL, so it is quarantined, not lost."""
     if fmt == "json":
-        schema = schemas.POSTS.add("_corrupt_record", "string")
+        schema = T.StructType([*schemas.POSTS.fields, T.StructField("_corrupt_record", T.StringType())])
         return (spark.read.schema(schema).option("mode", "PERMISSIVE")
                 .option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
     return spark.read.schema(schemas.POSTS).format(fmt).load(path)
