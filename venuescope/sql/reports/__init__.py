@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-REPORTS = ("entity_stats", "daily_sentiment", "sentiment_trends", "compare_entities", "label_counts",
+REPORTS = ("entity_stats", "daily_sentiment", "sentiment_trends", "sentiment_trends_weekly",
+           "sentiment_trends_monthly", "compare_entities", "label_counts",
            "label_distribution", "period_summary", "top_entities_items", "trending_items",
            "entity_leaderboard", "filter_mentions", "page_mentions", "item_sentiment")
 
