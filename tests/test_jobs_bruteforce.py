@@ -83,3 +83,17 @@ def test_two_batch_daily_rollup(spark, small_dir):
     assert set(got) == set(expected)
     for k, (n, avg) in expected.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(avg, abs=1e-9)
+
+
+def test_two_batch_venue_statistics(spark, small_dir):
+    merged = jobs.upsert_mentions(spark, small_dir).collect()
+    firsts = {r["entity"]: r["first_mention"] for r in jobs.upsert_entities(spark, small_dir).collect()}
+    got = {r["entity"]: r for r in jobs.refresh_entities(spark, small_dir).collect()}
+    assert set(got) == set(firsts)
+    for entity, row in got.items():
+        rows = [m for m in merged if m["entity"] == entity]
+        assert row["mention_count"] == len(rows)
+        assert row["avg_sentiment"] == pytest.approx(sum(m["sentiment_score"] for m in rows) / len(rows), abs=1e-9)
+        assert row["negative_count"] == sum(m["sentiment_label"] == "negative" for m in rows)
+        assert row["first_mention"] == firsts[entity]
+        assert row["last_mention"] == max(m["created_at"] for m in rows)
