@@ -30,7 +30,7 @@ def restore_from_jdbc(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_table(df: DataFrame, url: str, table: str, properties: dict[str, str],
-                mode: str = "overwrite", batch_size: int = 10_000) -> None:
+                mode: str = "errorifexists", batch_size: int = 10_000) -> None:
     (flatten_for_jdbc(df).write.mode(mode).option("batchsize", batch_size)
      .jdbc(url, table, properties=properties))
 

@@ -65,6 +65,13 @@ class StreamTables:
         row = m.where(F.col("table") == name).orderBy(F.col("epoch").desc()).select("path").first()
         return row["path"] if row else None
 
+    def paths(self, name: str) -> list[str]:
+        """Every recorded path of an append-only table, oldest first."""
+        m = self._manifest()
+        if m is None:
+            return []
+        return [r["path"] for r in m.where(F.col("table") == name).orderBy("epoch").select("path").collect()]
+
     def read(self, name: str, schema) -> DataFrame:
         p = self.path(name)
         return self.spark.read.parquet(p) if p else self.spark.createDataFrame([], schema)
@@ -133,8 +140,8 @@ class MentionStream:
     new thread versions are checked and, with the replies known by their
     fetch time, produce mention rows; each new reply copy is processed as a
     comment of the latest thread version fetched by then. Replies and checked
-    versions are kept in append-only logs (one folder per epoch) for later
-    batches to look up.
+    versions are kept in append-only logs (one new folder per batch, recorded
+    in the manifest) for later batches to look up.
     """
 
     def __init__(self, spark: SparkSession, posts: "FileStream", replies: "FileStream", state_dir: str,
@@ -147,14 +154,17 @@ class MentionStream:
         self.as_of = as_of
         self.tables = StreamTables(spark, f"{state_dir}/tables")
 
-    def _log(self, name: str, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.tables.root}/{name}_log/epoch={epoch}")
+    def _log(self, name: str, df: DataFrame, epoch: int) -> str:
+        """Write this batch's part of an append-only log to a folder of its own."""
+        path = f"{self.tables.root}/{name}_log/epoch={epoch}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
 
-    def _read_log(self, name: str, schema) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.tables.root}/{name}_log").drop("epoch")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+    def _read_log(self, name: str, schema, current: str) -> DataFrame:
+        """The log parts recorded by earlier batches plus this batch's part;
+        parts left by a batch that never completed are ignored."""
+        paths = self.tables.paths(f"{name}_log") + [current]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         if self.tables.applied(epoch) or batch.isEmpty():
@@ -163,18 +173,18 @@ class MentionStream:
         t = self.tables
         new_posts = batch.where(F.col("kind") == "post").select("post.*")
         new_replies = batch.where(F.col("kind") == "reply").select("reply.*")
-        self._log("replies", new_replies, epoch)
+        replies_part = self._log("replies", new_replies, epoch)
         checked = check_versions(new_posts, self.vocab, self.as_of).checkpoint(eager=True)
-        self._log("versions", checked, epoch)
-        replies = self._read_log("replies", schemas.REPLIES)
-        versions = self._read_log("versions", checked.schema)
+        versions_part = self._log("versions", checked, epoch)
+        replies = self._read_log("replies", schemas.REPLIES, replies_part)
+        versions = self._read_log("versions", checked.schema, versions_part)
 
         threads = checked.where(F.col("passes")).select(*TEXT_AND_MATCH)
         texts = (threads.unionByName(version_comment_rows(new_posts, checked, replies, self.vocab)
                                      .select(*TEXT_AND_MATCH))
                  .unionByName(arrival_comment_rows(new_replies, versions, self.vocab).select(*TEXT_AND_MATCH)))
         rows = version_mentions(texts, self.vocab, self.as_of).checkpoint(eager=True)
-        paths: dict[str, str] = {}
+        paths: dict[str, str] = {"replies_log": replies_part, "versions_log": versions_part}
 
         folded = fold_versions(rows)
         mentions_path = t.write("mentions", merge_mentions(t.read("mentions", schemas.MENTIONS), folded))
