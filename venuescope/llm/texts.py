@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
+
 #: Bytes that separate words: space, tab, newline, vertical tab, form feed, carriage return.
 BLANKS = (9, 10, 11, 12, 13, 32)
 RUN_BYTES = 1 << 20
@@ -52,6 +54,13 @@ def text_runs(column: pa.Array, limit: int = RUN_BYTES) -> Iterator[tuple[int, n
         row = stop
 
 
+def each_text(column: pa.Array) -> Iterator[np.ndarray]:
+    """The bytes of each row of a text column."""
+    for _, data, bounds in text_runs(column):
+        for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
+            yield data[a:b]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the 64 output bits."""
     x = x ^ (x >> np.uint64(32))
@@ -120,3 +129,13 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int = 5) -> tuple
     for k in range(size):
         out = out * np.uint64(_BASE) + np.where(short > k, padded[at + k], np.uint64(k + 1))
     return mix(out), bounds
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared work folder and read it back.
+
+    The result is computed once, whatever reads it, and outlives lost executors.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
