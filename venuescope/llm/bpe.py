@@ -66,15 +66,19 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [_CUT.split(t) if _CROWDED.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
-        new = set().union(*cut).difference(self.known)
+        found = self.encode_units(set().union(*cut))
+        return [b"".join(map(found.__getitem__, units)) for units in cut]
+
+    def encode_units(self, units: set[str]) -> dict[str, bytes]:
+        """The ids of texts that are encoded on their own, among others that are still remembered."""
+        new = units.difference(self.known)
         if len(self.known) + len(new) > CACHED_UNITS:
             self.known.clear()
-            new = set().union(*cut)
+            new = units
         short = [u for u in new if len(u) <= self.unit_chars]
         self.known.update(zip(short, self._plain(short)))
         long = [u for u in new if len(u) > self.unit_chars]
-        found = self.known if not long else self.known | {u: self.encode_unsplit(u) for u in long}
-        return [b"".join(map(found.__getitem__, units)) for units in cut]
+        return self.known if not long else self.known | {u: self.encode_unsplit(u) for u in long}
 
     def encode_unsplit(self, text: str) -> bytes:
         """Encode a long text without cut points: leaves first, then joins up the tree."""

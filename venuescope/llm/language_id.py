@@ -122,13 +122,14 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text",
                        keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` with ``lang_pred``, ``score`` (0 to 1) and ``rejected``."""
-    slim = docs.select(*keep, F.col(text).alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in slim.schema.fields[:-1])
+    slim = docs.select(*keep, *[text] * (text not in keep))
+    at, kept = slim.columns.index(text), len(keep)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in slim.schema.fields[:kept])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, scores, rejected = [], [], []
-            for first, data, bounds in text_runs(batch.column(batch.num_columns - 1)):
+            for first, data, bounds in text_runs(batch.column(at)):
                 n = len(bounds) - 1
                 letters = np.concatenate(([0], np.cumsum(_ASCII_LETTER[data])))
                 known = np.diff(letters[bounds]) > 0
@@ -144,10 +145,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
                 scores.append(np.where(known, score, 0.0))
                 rejected.append(~known | (score < (model.reject_below if model else 1)))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(langs, pa.string()),
+                [*batch.columns[:kept], pa.array(langs, pa.string()),
                  pa.array(np.concatenate(scores) if scores else [], pa.float64()),
                  pa.array(np.concatenate(rejected) if rejected else [], pa.bool_())],
-                [*batch.schema.names[:-1], "lang_pred", "score", "rejected"])
+                [*batch.schema.names[:kept], "lang_pred", "score", "rejected"])
 
     return slim.mapInArrow(predict, f"{schema}, lang_pred string, score double, rejected boolean")
 

@@ -179,9 +179,12 @@ def repeated_bytes(size: int, marks: np.ndarray, new: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", as_text: bool = False) -> DataFrame:
     """All rows and columns, with ``kept`` (the remaining bytes), ``n_bytes``,
-    ``n_removed`` and ``n_spans`` (removed runs) added."""
+    ``n_removed`` and ``n_spans`` (removed runs) added.
+
+    With ``as_text``, ``kept`` is a string, without characters cut in half.
+    """
     placed = _places(docs, key, text)
     texts = placed.select(F.col(text).alias("_text"), "_doc", "_tag")
     found = (texts.mapInArrow(_stretch_rows, "anchor long, content long, doc long, first int, tail int")
@@ -207,15 +210,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                 if all_marks[i].is_valid:
                     gone = repeated_bytes(len(data), all_marks[i].values.to_numpy(),
                                           all_new[i].values.to_numpy() if all_new[i].is_valid else none)
-                kept.append(data[~gone].tobytes())
+                kept.append(data[~gone].tobytes().decode(errors="ignore") if as_text else data[~gone].tobytes())
                 sizes.append(len(data))
                 removed.append(int(gone.sum()))
                 spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(at[c]) for c in names], pa.array(kept, pa.binary()), *[pa.array(x, pa.int64()) for x in (sizes, removed, spans)]],
+                [*[batch.column(at[c]) for c in names], pa.array(kept, pa.string() if as_text else pa.binary()), *[pa.array(x, pa.int64()) for x in (sizes, removed, spans)]],
                 [*names, "kept", "n_bytes", "n_removed", "n_spans"])
 
-    schema = docs.schema.add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
+    schema = docs.select("*").schema.add("kept", "string" if as_text else "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
     return joined.mapInArrow(cut, schema)
 
 

@@ -88,16 +88,23 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 def word_hashes(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray | None = None
                 ) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of each text, A-Z lower-cased.
+    """64-bit hashes of the words of each text and, per text, where its words begin."""
+    return located_words(data, bounds, is_word)[:2]
+
+
+def located_words(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Hashes of the words of each text, A-Z lower-cased; per text, where its
+    words begin; and the first byte and end of every word.
 
     ``is_word`` is a table of 256 flags; by default every byte but a blank is
-    part of a word. Returns the hashes and, per text, where its words begin.
+    part of a word.
     """
     if is_word is None:
         is_word = np.ones(256, bool)
         is_word[list(BLANKS)] = False
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        none = np.zeros(0, np.int64)
+        return none.view(np.uint64), np.zeros(len(bounds), np.int64), none, none
     inside = is_word[data]
     cuts = bounds[(bounds > 0) & (bounds < len(data))]
     before = np.concatenate(([False], inside[:-1]))
@@ -108,7 +115,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray | None
     up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[lower_ascii(data)] * up[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, bounds)
+    return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, bounds), starts, ends
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
