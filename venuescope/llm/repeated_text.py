@@ -14,7 +14,8 @@ sorted, by anchor, content and place:
 
 * a stretch whose content was seen earlier is repeated as a whole;
 * a stretch whose anchor occurs in no other content is new as a whole;
-* the rest, at the edges of repeated passages, is compared string by string.
+* the rest, at the edges of repeated passages, is sorted again in shorter
+  stretches, with anchors of 93 bytes, and what is then left string by string.
 
 The sort is by range with the place as last key, so the copies of one passage
 spread over many tasks however many there are. Stretches at the border of two
@@ -36,8 +37,8 @@ from pyspark.sql import functions as F
 from .texts import _BYTE_CODES, each_text, mix, read_corpus, stored, text_runs
 
 LENGTH = 100
-#: Buckets compared for an anchor, and the bytes that each of them covers.
-INSIDE, GRAM = 64, 37
+#: Buckets compared for an anchor; each of them covers LENGTH + 1 less these bytes.
+COARSE, FINE = 64, 8
 #: Small runs keep numpy's arrays in the processor's cache.
 CACHE_BYTES = 1 << 16
 NO_KEY = -(2**63)
@@ -53,39 +54,43 @@ def _refine(buckets: np.ndarray, later: int) -> np.ndarray:
     return out
 
 
-def suffix_buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def suffix_buckets(data: np.ndarray, inside: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each 100-byte string: its bucket, its anchor, and whether the anchor occurs in it twice."""
     buckets = _BYTE_CODES[data]
     for length in (1, 2, 4, 8, 16):
         buckets = _refine(buckets, length)  # now of 2 * length bytes
-    least = _refine(buckets, GRAM - 32)
-    whole = _refine(_refine(buckets, 32), LENGTH - 64)
+    longer = _refine(buckets, 32)
+    gram = LENGTH + 1 - inside
+    least = _refine(buckets, gram - 32) if gram < 64 else _refine(longer, gram - 64)
+    whole = _refine(longer, LENGTH - 64)
     twice = np.zeros(len(least), bool)
-    for width in (1, 2, 4, 8, 16, 32):
+    width = 1
+    while width < inside:
         a, b = least[:-width], least[width:]
         twice = np.where(a < b, twice[:-width], twice[width:] | (a == b))
         least = np.minimum(a, b)
+        width *= 2
     return whole, least, twice
 
 
-def stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+def stretches(data: np.ndarray, bounds: np.ndarray, inside: int = COARSE) -> tuple[np.ndarray, ...]:
     """Text number, first string, further strings, anchor, content and self-repetition of each stretch."""
     if len(data) < LENGTH:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
-    whole, anchor, twice = suffix_buckets(data)
+    whole, anchor, twice = suffix_buckets(data, inside)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    inside = text[:len(whole)] == text[LENGTH - 1:]
+    within = text[:len(whole)] == text[LENGTH - 1:]
     new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (text[1:len(whole)] != text[:len(whole) - 1])))
-    new[1:] |= inside[1:] != inside[:-1]
+    new[1:] |= within[1:] != within[:-1]
     first = np.flatnonzero(new)
     size = np.diff(np.append(first, len(whole)))
-    if size.max() > INSIDE:  # long runs of one anchor, in periodic text, are cut
-        pieces = -(-size // INSIDE)
+    if size.max() > inside:  # long runs of one anchor, in periodic text, are cut
+        pieces = -(-size // inside)
         at = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        size = np.minimum(np.repeat(size, pieces) - at * INSIDE, INSIDE)
-        first = np.repeat(first, pieces) + at * INSIDE
+        size = np.minimum(np.repeat(size, pieces) - at * inside, inside)
+        first = np.repeat(first, pieces) + at * inside
     repeats = np.logical_or.reduceat(twice, first)
-    first, size, repeats = (x[inside[first]] for x in (first, size, repeats))
+    first, size, repeats = (x[within[first]] for x in (first, size, repeats))
     last = first + size - 1
     content = mix(whole[first] * np.uint64(3) + whole[last] * np.uint64(0x9E3779B97F4A7C15) + size.astype(np.uint64))
     return text[first], first - bounds[text[first]], size - 1, anchor[first], content, repeats
@@ -98,18 +103,39 @@ def _places(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of whole texts, or of the edges that ``marks`` names in them."""
     for batch in batches:
         doc, tag = batch["_doc"].to_numpy(), batch["_tag"].to_numpy()
         out = []
-        for row, data, bounds in text_runs(batch["_text"], CACHE_BYTES):
-            text, first, more, anchor, content, repeats = stretches(data, bounds)
-            out.append((anchor.view(np.int64), content.view(np.int64), doc[row + text], first.astype(np.int32),
-                        (tag[row + text] << 7 | more << 1 | repeats).astype(np.int32)))
+        if "marks" in batch.schema.names:
+            runs = ((row, start, *stretches(data, bounds, FINE)) for row, start, data, bounds in _edges(batch))
+        else:
+            runs = ((np.arange(row, row + len(bounds) - 1), np.zeros(len(bounds) - 1, np.int64), *stretches(data, bounds))
+                    for row, data, bounds in text_runs(batch["_text"], CACHE_BYTES))
+        for row, start, part, first, more, anchor, content, repeats in runs:
+            row = row[part]
+            out.append((anchor.view(np.int64), content.view(np.int64), doc[row], (start[part] + first).astype(np.int32),
+                        (tag[row] << 7 | more << 1 | repeats).astype(np.int32)))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
                                              ["anchor", "content", "doc", "first", "tail"])
 
 
+def _edges(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of the passages marked as edges: row and first byte of each, their bytes, and where each begins."""
+    marks = batch["marks"]
+    size = np.diff(marks.offsets.to_numpy())
+    for row, data, bounds in text_runs(batch["_text"], CACHE_BYTES):
+        own = marks.slice(row, len(bounds) - 1)
+        flat = own.flatten().to_numpy()
+        text = np.repeat(np.arange(len(own)), size[row:row + len(own)])[flat & 1 == 1]
+        first, more = _spans(flat[flat & 1 == 1])
+        length = more + LENGTH
+        begin = np.concatenate(([0], np.cumsum(length)))
+        at = np.repeat(bounds[text] + first - begin[:-1], length) + np.arange(begin[-1])
+        yield row + text, first, data[at], begin
+
+
 def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of sorted stretches, report the repeated ones and those to be compared string by string."""
     held: np.ndarray | None = None  # the last new content: what follows it is not known yet
@@ -147,13 +173,13 @@ def _edge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The single strings of the stretches marked as edges."""
     for batch in batches:
         out = []
-        for i, data in enumerate(each_text(batch["_text"])):
-            marks = batch["marks"][i].values.to_numpy()
-            first, more = _spans(marks[marks & 1 == 1])
-            # Only the neighbourhood of the edges is hashed.
-            for a, n in zip(first.tolist(), more.tolist()):
-                whole, anchor, _ = suffix_buckets(data[a:a + n + LENGTH])
-                out.append((anchor, whole, np.arange(a, a + n + 1), np.full(n + 1, i)))
+        for row, start, data, begin in _edges(batch):
+            if len(row):
+                whole, anchor, _ = suffix_buckets(data, FINE)
+                more = np.diff(begin) - LENGTH + 1
+                number = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more)
+                at = np.repeat(begin[:-1], more) + number
+                out.append((anchor[at], whole[at], np.repeat(start, more) + number, np.repeat(row, more)))
         if out:
             anchor, whole, at, row = map(np.concatenate, zip(*out))
             yield pa.RecordBatch.from_arrays([
@@ -187,15 +213,26 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", as_
     """
     placed = _places(docs, key, text)
     texts = placed.select(F.col(text).alias("_text"), "_doc", "_tag")
-    found = (texts.mapInArrow(_stretch_rows, "anchor long, content long, doc long, first int, tail int")
-             .repartitionByRange("anchor", "content", "doc", "first").sortWithinPartitions("anchor", "content", "doc", "first"))
-    marks = stored(found.mapInArrow(_sort_out, "_doc long, _tag int, mark long")
-                   .groupBy("_doc", "_tag").agg(F.collect_set("mark").alias("marks")), "repeats")
     place = ["_doc", "_tag"]
-    strings = (texts.join(marks.where(F.exists("marks", lambda m: m % 2 == 1)), place)
-               .mapInArrow(_edge_strings, "anchor long, whole long, _doc long, at int, _tag int"))
-    new = (strings.groupBy("anchor", "whole").agg(F.min(F.struct("_doc", "at", "_tag")).alias("first"))
-           .groupBy("first._doc", "first._tag").agg(F.collect_list("first.at").alias("new")))
+
+    def sorted_out(rows: DataFrame, label: str) -> DataFrame:
+        order = ["anchor", "content", "doc", "first"]
+        found = (rows.mapInArrow(_stretch_rows, "anchor long, content long, doc long, first int, tail int")
+                 .repartitionByRange(*order).sortWithinPartitions(*order))
+        return stored(found.mapInArrow(_sort_out, "_doc long, _tag int, mark long")
+                      .groupBy(place).agg(F.collect_set("mark").alias("marks")), label)
+
+    def with_edges(marks: DataFrame) -> DataFrame:
+        return texts.join(marks.where(F.exists("marks", lambda m: m % 2 == 1)), place)
+
+    coarse = sorted_out(texts, "stretches")
+    fine = sorted_out(with_edges(coarse), "edges")
+    new = stored(with_edges(fine).mapInArrow(_edge_strings, "anchor long, whole long, _doc long, at int, _tag int")
+                 .groupBy("anchor", "whole").agg(F.min(F.struct("_doc", "at", "_tag")).alias("first"))
+                 .groupBy(F.col("first._doc").alias("_doc"), F.col("first._tag").alias("_tag"))
+                 .agg(F.collect_list("first.at").alias("new")), "new")
+    repeated = coarse.select(*place, F.filter("marks", lambda m: m % 2 == 0).alias("marks"))
+    marks = (repeated.unionByName(fine).groupBy(place).agg(F.flatten(F.collect_list("marks")).alias("marks")))
     joined = placed.join(marks, place, "left").join(new, place, "left")
     names = docs.columns
     at = {c: i for i, c in enumerate(joined.columns)}

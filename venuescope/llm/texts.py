@@ -18,6 +18,7 @@ from ..session import new_run_dir
 #: Bytes that separate words: space, tab, newline, vertical tab, form feed, carriage return.
 BLANKS = (9, 10, 11, 12, 13, 32)
 RUN_BYTES = 1 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
@@ -142,7 +143,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it back.
 
     The result is computed once, whatever reads it, and outlives lost executors.
+    The shuffle files of its computation are removed when it is written.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, label)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
