@@ -15,17 +15,17 @@ def pairs(df):
     return sorted((r["post_id"], r["entity"]) for r in df.select("post_id", "entity").collect())
 
 
-FIVE = [("abc123", "The Bitter End"), ("abc123", "Your Father's Moustache"),
-        ("def456", "Your Father's Moustache"), ("ghi789", "The Bitter End"), ("jkl012", "Good Robot")]
+FIVE = [("k1", "Lantern & Eel"), ("k1c", "Lantern & Eel"), ("k2", "The Old Kiln"),
+        ("k3", "Marrow Hall"), ("k3", "The Old Kiln")]
 
 
 def test_basic_job_finds_five_mentions(spark):
     rows = M.extract_mentions(three_posts(spark), no_replies(spark), vocabulary(spark))
     assert pairs(rows) == FIVE
     by_id = {r["post_id"]: r for r in rows.collect()}
-    assert by_id["jkl012"]["items"] == ["beer", "craft beer"]
-    assert by_id["abc123"]["items"] == ["beer", "wings"]
-    assert by_id["def456"]["post_title"] == "Comment on: Great experience at Your Father's Moustache"
+    assert by_id["k3"]["items"] == ["porter", "smoked porter"]
+    assert by_id["k1"]["items"] == ["dumplings", "porter"]
+    assert by_id["k1c"]["post_title"] == "Comment on: Quiz evening in the Lantern, a report"
     # every venue of one text shares its score and items
     shared = rows.groupBy("post_id").agg(F.countDistinct("sentiment", "items").alias("n"))
     assert all(r["n"] == 1 for r in shared.collect())
@@ -48,7 +48,7 @@ def test_validated_job_and_report(spark):
 def test_comment_needs_its_own_venue(spark):
     posts = spark.createDataFrame([(
         "p1", "Nothing to see here at all", "Just a long walk on the pier today.", epoch(2023, 1, 1), 1,
-        "https://x.example/p1", [("c1", "Good Robot is great", epoch(2023, 1, 2), 1)], "new", 1, FETCHED)],
+        "https://x.example/p1", [("c1", "Marrow Hall is superb", epoch(2023, 1, 2), 1)], "new", 1, FETCHED)],
         schemas.POSTS)
     rows = M.extract_mentions(posts, no_replies(spark), vocabulary(spark))
     assert rows.count() == 0
@@ -74,11 +74,12 @@ def test_empty_crawl(spark):
 
 def test_replies_join_their_thread(spark):
     replies = spark.createDataFrame([
-        ("r1", "ghi789", "The Bitter End was fine later", epoch(2023, 6, 16, 20), 1, FETCHED),
-        ("r1", "ghi789", "The Bitter End was fine", epoch(2023, 6, 16, 20), 1,
-         FETCHED - dt.timedelta(days=1)),
-        ("r2", "nothread", "The Bitter End", epoch(2023, 6, 16, 20), 1, FETCHED)], schemas.REPLIES)
+        ("r1", "k2", "The kiln was warmer later", epoch(2024, 2, 4, 20), 1, FETCHED - dt.timedelta(hours=1)),
+        ("r1", "k2", "The kiln was warm", epoch(2024, 2, 4, 20), 1, FETCHED - dt.timedelta(days=1)),
+        # The newest copy of r1 points at a thread that was never crawled.
+        ("r1", "nothread", "The kiln", epoch(2024, 2, 4, 20), 1, FETCHED),
+        ("r2", "nothread", "The kiln", epoch(2024, 2, 4, 20), 1, FETCHED)], schemas.REPLIES)
     rows = M.extract_mentions(three_posts(spark), replies, vocabulary(spark))
     got = {r["post_id"]: r["post_text"] for r in rows.collect()}
-    assert got["r1"] == "The Bitter End was fine later"
+    assert got["r1"] == "The kiln was warmer later"
     assert "r2" not in got

@@ -17,13 +17,12 @@ def one_col(spark, values, typ="string"):
 
 
 def test_entity_keys(spark):
-    names = ["The Wren", "Spot 42", "Ale Yard", "Fog & Fiddle", "Durty Nelly's", "Gus' Pub",
-             "2 Crows Brewing", "The Bitter End", "Stillwell", "Café Lune Brûlée"]
-    gaz = spark.createDataFrame([(n, None) for n in names], schemas.GAZETTEER)
-    keys = {r["entity"]: r["key"] for r in entity_match_keys(gaz).collect()}
-    assert keys == {"The Wren": "wren", "Spot 42": "spot", "Ale Yard": "yard", "Fog & Fiddle": "fiddle",
-                    "Durty Nelly's": "durty", "Gus' Pub": "pub", "2 Crows Brewing": "brewing",
-                    "The Bitter End": "end", "Stillwell": "stillwell", "Café Lune Brûlée": "café"}
+    # Made-up names: a long first word is the key, else the last word.
+    expected = {"The Gull": "gull", "Pier 9": "pier", "Old Rope Loft": "loft", "Eel & Ember": "ember",
+                "Marta's Cellar": "marta", "Abe's Inn": "inn", "3 Herons Malthouse": "malthouse",
+                "Quayside": "quayside", "Brüder Öl": "brüder"}
+    gaz = spark.createDataFrame([(n, None) for n in expected], schemas.GAZETTEER)
+    assert {r["entity"]: r["key"] for r in entity_match_keys(gaz).collect()} == expected
 
 
 def test_normalize_laws(spark):
@@ -65,10 +64,10 @@ def test_comment_rules(spark):
 
 
 def test_clean_items(spark):
-    df = spark.createDataFrame([(["  Wings  ", "BEER", "wings", ""],)], "items array<string>")
+    df = spark.createDataFrame([(["  Pie  ", "PERRY", "pie", ""],)], "items array<string>")
     once = df.select(V.clean_items(F.col("items")).alias("items"))
-    assert once.first()["items"] == ["beer", "wings"]
-    assert once.select(V.clean_items(F.col("items"))).first()[0] == ["beer", "wings"]
+    assert once.first()["items"] == ["perry", "pie"]
+    assert once.select(V.clean_items(F.col("items"))).first()[0] == ["perry", "pie"]
 
 
 def test_length_bounds(spark):
@@ -80,8 +79,8 @@ def test_length_bounds(spark):
 
 def test_spam_and_relevance(spark):
     vocab = vocabulary(spark)
-    df = one_col(spark, ["Visit our website for promo code discount code", "", "I went shopping yesterday",
-                         "Good Robot serves beer"])
+    df = one_col(spark, ["Order today with this voucher, a free coupon", "", "We painted the fence at noon",
+                         "Marrow Hall pours porter"])
     spam = content.spam_columns(F.col("v"), vocab.terms("spam"))
     rel = content.relevance_columns(F.col("v"), vocab)
     rows = df.select(spam["is_spam"].alias("s"), rel["relevance"].alias("r")).collect()
@@ -125,8 +124,8 @@ def test_labels(spark):
 
 def test_domain_adjustment(spark):
     vocab = vocabulary(spark)
-    df = spark.createDataFrame([("amazing cozy friendly", 0.3), ("cold slow rude", -0.3),
-                                ("friendly", 0.05), (None, 0.0)], "text string, base double")
+    df = spark.createDataFrame([("superb snug generous", 0.3), ("sour gloomy queue", -0.3),
+                                ("snug", 0.05), (None, 0.0)], "text string, base double")
     pos, neg = S.domain_counts(F.col("text"), vocab.terms("positive"), vocab.terms("negative"))
     rows = df.select(S.domain_adjust(F.col("base"), pos, neg).alias("a")).collect()
     assert rows[0]["a"] == pytest.approx(0.6)
@@ -135,9 +134,9 @@ def test_domain_adjustment(spark):
     assert rows[3]["a"] == 0.0
 
 
-def test_waiting_counts_twice(spark):
+def test_overlapping_terms_count_twice(spark):
     vocab = vocabulary(spark)
-    df = one_col(spark, ["we were waiting"]).withColumnRenamed("v", "text")
+    df = one_col(spark, ["we were queueing"]).withColumnRenamed("v", "text")
     pos, neg = S.domain_counts(F.col("text"), vocab.terms("positive"), vocab.terms("negative"))
     assert df.select(neg).first()[0] == 2
 
@@ -158,20 +157,26 @@ def test_quality_run_rules(spark):
     assert got == [["valid_exceeds_total"], ["negative_count", "bad_confidence"], []]
 
 
-def test_trigram_matching_equals_inline(spark):
+def test_matching_with_many_venues(spark):
     from venuescope.config import load_vocabulary
     from venuescope.operators import matching
-    names = ["The Wren", "Spot 42", "Ale Yard", "Fog & Fiddle", "Gus' Pub", "The Hub", "Q Bar", "X"]
-    gaz = spark.createDataFrame([(n, None) for n in names], schemas.GAZETTEER)
-    vocab = load_vocabulary(gazetteer=gaz)
-    # Made-up texts covering overlaps, short keys and empty text.
-    texts = spark.createDataFrame([
-        ("t1", "We spotted a wren at the hub"), ("t2", "fiddle yard pubcrawl"), ("t3", ""),
-        ("t4", None), ("t5", "bar x"), ("t6", "SPOT42 and the wrens")], "text_id string, text string")
-    inline = sorted(map(tuple, matching.match_entities(texts, vocab).collect()))
-    joined = sorted(map(tuple, matching.match_entities(texts, None, gaz).collect()))
-    assert inline == joined
-    assert ("t1", "Spot 42") in inline and ("t5", "Q Bar") in inline
+    # Made-up names and texts covering overlaps, short keys and empty text.
+    names = ["The Gull", "Pier 9", "Q Inn", "X"] + [f"venue{i} hall" for i in range(2500)]
+    vocab = load_vocabulary(gazetteer=spark.createDataFrame([(n, None) for n in names], schemas.GAZETTEER),
+                            lexicon=spark.createDataFrame([(f"term{i}", 1.0) for i in range(10_000)], schemas.LEXICON))
+    texts = spark.createDataFrame([("t1", "Seagulls on the pier"), ("t2", "venue2499 and VENUE17"), ("t3", ""),
+                                   ("t4", None), ("t5", "inn x")], "text_id string, text string")
+    got = {}
+    for r in matching.match_entities(texts, vocab).collect():
+        got.setdefault(r["text_id"], set()).add(r["entity"])
+    want = {}
+    for r in texts.collect():
+        low = (r["text"] or "").lower()
+        hits = {e.entity for e in vocab.entities if e.key in low}
+        if hits:
+            want[r["text_id"]] = hits
+    assert got == want
+    assert {"The Gull", "Pier 9"} <= got["t1"] and "venue2499 hall" in got["t2"]
 
 
 def test_supplied_models(spark):

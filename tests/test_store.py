@@ -67,11 +67,10 @@ def test_full_refresh_keeps_tables_on_empty_input(spark, tmp_path):
     assert store.current["mentions_basic"] == before
 
 
-def test_merge_strategies_agree(spark):
+def test_merge_replaces_scores_and_keeps_texts(spark):
     stored = spark.createDataFrame([mention(f"p{i}", "A", f"old {i}", 0.1, "neutral") for i in range(30)],
                                    schemas.MENTIONS)
     batch = spark.createDataFrame([mention(f"p{i}", "A", f"new {i}", -0.9, "negative", T2) for i in range(20, 40)],
                                   schemas.MENTIONS)
-    broadcast = sorted(map(str, S.merge_mentions(stored, batch).collect()))
-    shuffled = sorted(map(str, S.merge_mentions(stored, batch, broadcast_limit=0).collect()))
-    assert broadcast == shuffled and len(broadcast) == 40
+    got = {r["post_id"]: (r["post_text"], r["sentiment_label"]) for r in S.merge_mentions(stored, batch).collect()}
+    assert got == {f"p{i}": (f"old {i}" if i < 30 else f"new {i}", "neutral" if i < 20 else "negative") for i in range(40)}

@@ -26,16 +26,16 @@ def table(df):
 def test_mention_stream_equals_batch_and_restarts(spark, tmp_path):
     vocab = vocabulary(spark)
     posts = three_posts(spark)
-    later = posts.where(F.col("id") == "ghi789").withColumn(
+    later = posts.where(F.col("id") == "k2").withColumn(
         "fetched_at", F.lit(FETCHED + dt.timedelta(days=2)).cast("timestamp")).withColumn(
-        "selftext", F.lit("The service was great and the food was amazing this time."))
+        "selftext", F.lit("A superb room and a generous pie this time."))
     inbox, replies_dir = tmp_path / "inbox", tmp_path / "replies"
     write(spark.createDataFrame([], schemas.REPLIES), str(replies_dir), "part")
     write(posts, str(inbox), "posts-1")
     state = str(tmp_path / "state")
 
     def run():
-        stream = MentionStream(spark, FileStream(str(inbox), "*.parquet"), FileStream(str(replies_dir), "*.parquet"),
+        stream = MentionStream(spark, FileStream(f"{inbox}/*"), FileStream(f"{replies_dir}/*"),
                                state, vocab)
         stream.run()
         return stream
@@ -43,7 +43,7 @@ def test_mention_stream_equals_batch_and_restarts(spark, tmp_path):
     run()
     write(later, str(inbox), "posts-2")
     # A made-up reply that arrives after every thread copy.
-    reply = spark.createDataFrame([("r9", "abc123", "Good Robot next door was lovely", epoch(2023, 6, 19), 1,
+    reply = spark.createDataFrame([("r9", "k1", "Marrow Hall next door was superb", epoch(2024, 2, 7), 1,
                                     FETCHED + dt.timedelta(days=3))], schemas.REPLIES)
     write(reply, str(replies_dir), "part-2")
     stream = run()
@@ -54,11 +54,11 @@ def test_mention_stream_equals_batch_and_restarts(spark, tmp_path):
     all_replies = spark.read.parquet(str(replies_dir / "part")).unionByName(reply)
     batch = M.fold_versions(M.process_versions(posts.unionByName(later), all_replies, vocab))
     assert table(stream.mentions()) == table(batch.select(*schemas.MENTION_COLUMNS))
-    ghi = stream.mentions().where(F.col("post_id") == "ghi789").first()
-    assert ghi["post_text"].startswith("Terrible experience")
-    assert ghi["sentiment_label"] == "positive"
+    k2 = stream.mentions().where(F.col("post_id") == "k2").first()
+    assert k2["post_text"].startswith("Supper near")
+    assert k2["sentiment_label"] == "positive"
     stats = {r["entity"]: r["mention_count"] for r in stream.entity_stats().collect()}
-    assert stats == {"The Bitter End": 2, "Your Father's Moustache": 2, "Good Robot": 2}
+    assert stats == {"The Old Kiln": 2, "Lantern & Eel": 2, "Marrow Hall": 2}
     assert stream.mentions().where(F.col("post_id") == "r9").count() == 1
     assert stream.daily().agg(F.sum("mention_count")).first()[0] == 6
 
@@ -72,7 +72,7 @@ def test_reply_dedupe_stream_matches_rule(spark, tmp_path):
             ("r2", "p", "y", 1.0, 1, base + dt.timedelta(days=30))]
     inbox = tmp_path / "replies"
     write(spark.createDataFrame(rows, schemas.REPLIES), str(inbox), "part-1")
-    kept = dedupe_replies_stream(spark, FileStream(str(inbox), "*.parquet"), str(tmp_path / "state"))
+    kept = dedupe_replies_stream(spark, FileStream(f"{inbox}/*"), str(tmp_path / "state"))
     got = sorted((r["id"], r["body"]) for r in kept.collect())
     assert got == [("r1", "a"), ("r1", "c"), ("r2", "x"), ("r2", "y")]
 
@@ -92,6 +92,19 @@ def test_reply_dedupe_on_crawl(spark, tmp_path, small_dir):
     src = spark.read.parquet(os.path.join(small_dir, "replies.parquet"))
     inbox = tmp_path / "replies"
     write(src, str(inbox), "part-1")
-    kept = dedupe_replies_stream(spark, FileStream(str(inbox), "*.parquet"), str(tmp_path / "state"))
+    kept = dedupe_replies_stream(spark, FileStream(f"{inbox}/*"), str(tmp_path / "state"))
     got = {(r["id"], pd.Timestamp(r["fetched_at"])) for r in kept.collect()}
     assert got == reply_rule(src.toPandas())
+
+
+def test_crawl_streams_read_one_file_and_folders(spark, tmp_path):
+    from venuescope.streaming.mentions import crawl_streams
+    rows = spark.createDataFrame([(f"r{i}", "p", "a", 1.0, 1, dt.datetime(2025, 3, 1, tzinfo=UTC)) for i in range(20)],
+                                 schemas.REPLIES)
+    rows.repartition(4).write.parquet(str(tmp_path / "parts" / "replies.parquet"))
+    (tmp_path / "single").mkdir()
+    rows.toPandas().to_parquet(tmp_path / "single" / "replies.parquet", coerce_timestamps="us")
+    for layout in ("parts", "single"):
+        _, replies = crawl_streams(str(tmp_path / layout))
+        kept = dedupe_replies_stream(spark, replies, str(tmp_path / f"state-{layout}"))
+        assert kept.count() == 20

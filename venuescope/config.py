@@ -1,10 +1,9 @@
 """Parameters of the jobs and the vocabulary they match against.
 
-Word lists, the valence lexicon and the venue gazetteer are small, fixed
-dimension tables. They are collected once per job under an explicit row bound
-and unrolled into native column expressions, which keeps matching and scoring
-inside one generated-code projection with no shuffle. A list beyond the bound
-is refused here; the matching operators then fall back to broadcast joins.
+Word lists, the valence lexicon and the venue gazetteer are settings of the
+jobs: people maintain them, and they do not grow with the crawl. They are read
+once per job and become constants of its column expressions, so matching and
+scoring need no join and no shuffle. The plan is the same for every length.
 """
 
 from __future__ import annotations
@@ -17,27 +16,11 @@ from pyspark.sql import functions as F
 
 from .functions.text import normalize
 
-# Upper bound on rows collected from a dimension table to build expressions.
-MAX_INLINE_TERMS = 2000
-
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 LABELS = ("positive", "negative", "neutral")
 
 
-class DimensionTooLarge(ValueError):
-    """A dimension table is larger than the bound for inlining it."""
-
-
-def collect_bounded(df: DataFrame, max_rows: int = MAX_INLINE_TERMS) -> list:
-    """Rows of a small dimension table, refusing one above ``max_rows``.
-    Repeated rows are left for the caller to fold, so no shuffle is needed."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise DimensionTooLarge(f"dimension has more than {max_rows} rows")
-    return rows
-
-
 @dataclass(frozen=True)
 class GateConfig:
     """Content filter: length bounds, spam rule and relevance threshold."""
@@ -128,26 +111,22 @@ def _entity_keys_with_lower(gazetteer: DataFrame) -> DataFrame:
 
 
 def load_vocabulary(term_lists: DataFrame | None = None, lexicon: DataFrame | None = None,
-                    gazetteer: DataFrame | None = None,
-                    max_rows: int = MAX_INLINE_TERMS) -> Vocabulary:
+                    gazetteer: DataFrame | None = None) -> Vocabulary:
     lists: dict[str, set[str]] = {}
     if term_lists is not None:
-        rows = collect_bounded(
-            term_lists.where(F.col("list").isNotNull() & F.col("term").isNotNull())
-            .select("list", "term"), max_rows)
+        rows = (term_lists.where(F.col("list").isNotNull() & F.col("term").isNotNull())
+                .select("list", "term").collect())
         for r in rows:
             lists.setdefault(r["list"], set()).add(r["term"])
     lex: tuple[tuple[str, float], ...] = ()
     if lexicon is not None:
-        rows = collect_bounded(
-            lexicon.where(F.col("term").isNotNull() & F.col("valence").isNotNull())
-            .select("term", "valence"), max_rows)
+        rows = (lexicon.where(F.col("term").isNotNull() & F.col("valence").isNotNull())
+                .select("term", "valence").collect())
         # One valence per term; should a term repeat, the highest valence is kept.
         lex = tuple(sorted(dict(sorted((r["term"], float(r["valence"])) for r in rows)).items()))
     ents: tuple[EntityKey, ...] = ()
     if gazetteer is not None:
-        rows = collect_bounded(
-            _entity_keys_with_lower(gazetteer.where(F.col("entity").isNotNull())), max_rows)
+        rows = _entity_keys_with_lower(gazetteer.where(F.col("entity").isNotNull())).collect()
         ents = tuple(sorted({EntityKey(r["entity"], r["norm_name"], r["key"], r["lower_name"])
                              for r in rows}, key=lambda e: e.entity))
     return Vocabulary({k: tuple(sorted(v)) for k, v in lists.items()}, lex, ents)

@@ -54,13 +54,21 @@ _mention_memo: dict[tuple, tuple[str, str]] = {}
 _basic_memo: dict[tuple, str] = {}
 
 
+def input_version(spark: SparkSession, base_dir: str) -> tuple:
+    """Number of files behind the mention table and a hash of their names,
+    sizes and times: it changes whenever new data arrives."""
+    tables = [f"{base_dir}/{t}.parquet" for t in ("posts", "replies", "gazetteer", "term_lists", "lexicon")]
+    files = spark.read.format("binaryFile").load(tables).select("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+
+
 def _key(spark: SparkSession, *parts) -> tuple:
     return (spark.sparkContext.applicationId, *parts)
 
 
 def vocabulary(spark: SparkSession, base_dir: str) -> Vocabulary:
     ensure_utc(spark)
-    key = _key(spark, base_dir)
+    key = _key(spark, base_dir, input_version(spark, base_dir))
     with _lock:
         if key not in _vocab_memo:
             t = open_tables(spark, base_dir)
@@ -95,7 +103,7 @@ def stored_run(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_
                fetched_before: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """The validated job's mention table and quality report, produced once
     per session and read back."""
-    key = _key(spark, base_dir, as_of, fetched_before)
+    key = _key(spark, base_dir, input_version(spark, base_dir), as_of, fetched_before)
     with _lock:
         paths = _mention_memo.get(key)
     if paths is None:
@@ -257,13 +265,13 @@ def extract_mentions(spark: SparkSession, base_dir: str, out_dir: str | None = N
     path = out_dir or new_run_dir(spark, "mentions_basic")
     rows.write.mode("errorifexists").parquet(path)
     with _lock:
-        _basic_memo[_key(spark, base_dir, "basic")] = path
+        _basic_memo[_key(spark, base_dir, input_version(spark, base_dir), "basic")] = path
     return spark.read.parquet(path)
 
 
 def _basic_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The basic job's mention table, produced once per session and read back."""
-    key = _key(spark, base_dir, "basic")
+    key = _key(spark, base_dir, input_version(spark, base_dir), "basic")
     with _lock:
         path = _basic_memo.get(key)
     if path is None:
@@ -288,7 +296,7 @@ def process_posts(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAU
     batch.rejected_mentions.write.mode("errorifexists").parquet(f"{path}/rejected_mentions")
     written.report().write.mode("errorifexists").parquet(f"{path}/quality_report")
     with _lock:
-        _mention_memo[_key(spark, base_dir, as_of, None)] = (f"{path}/mentions", f"{path}/quality_report")
+        _mention_memo[_key(spark, base_dir, input_version(spark, base_dir), as_of, None)] = (f"{path}/mentions", f"{path}/quality_report")
     return written.mentions
 
 
@@ -389,13 +397,16 @@ def filter_mentions(spark: SparkSession, base_dir: str, entity: str | None = LOO
     return A.filter_mentions(stored_mentions(spark, base_dir), entity, label, start, end)
 
 
-def page_mentions(spark: SparkSession, base_dir: str, offset: int = 50, limit: int = 50) -> DataFrame:
-    return A.page_mentions(stored_mentions(spark, base_dir), offset, limit)
+def page_mentions(spark: SparkSession, base_dir: str, offset: int = 50, limit: int = 50,
+                  entity: str | None = None, label: str | None = None,
+                  start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    return A.page_mentions(stored_mentions(spark, base_dir), offset, limit, entity, label, start, end)
 
 
 def search_mentions(spark: SparkSession, base_dir: str, q: str = "chowder",
-                    entities: Sequence[str] = (), limit: int = 50) -> DataFrame:
-    return A.search_mentions(stored_mentions(spark, base_dir), q, entities, limit=limit)
+                    entities: Sequence[str] = (), limit: int = 50, label: str | None = None,
+                    start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    return A.search_mentions(stored_mentions(spark, base_dir), q, entities, label, start, end, limit)
 
 
 def entity_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -560,11 +571,12 @@ def sentiment_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sentiment_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion of human majority labels against the job's thread labels."""
+    human = models.majority_labels(open_tables(spark, base_dir).annotations)
     threads = texts(spark, base_dir).where(~F.col("is_comment")).select("text_id", "text")
-    normed = threads.withColumn("norm", normalize(F.col("text")))
+    labelled = threads.join(human.select("text_id"), "text_id", "left_semi")
+    normed = labelled.withColumn("norm", normalize(F.col("text")))
     predicted = scoring.score_texts(normed, vocabulary(spark, base_dir)).select(
         "text_id", F.col("sentiment_label").alias("label"))
-    human = models.majority_labels(open_tables(spark, base_dir).annotations)
     return models.confusion(human, predicted)
 
 

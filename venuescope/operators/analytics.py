@@ -324,10 +324,12 @@ def newest_first() -> list[Column]:
     return [F.col("created_at").desc_nulls_last(), F.col("post_id"), F.col("entity")]
 
 
-def page_mentions(mentions: DataFrame, offset: int = 0, limit: int = 50) -> DataFrame:
-    """One page of mentions, newest first. Spark keeps only the top
-    offset + limit rows of each partition before merging."""
-    return mention_view(mentions).orderBy(*newest_first()).offset(offset).limit(limit)
+def page_mentions(mentions: DataFrame, offset: int = 0, limit: int = 50, entity: str | None = None,
+                  label: str | None = None, start: dt.datetime | None = None,
+                  end: dt.datetime | None = None) -> DataFrame:
+    """One page of the mentions meeting every given condition, newest first.
+    Spark keeps only the top offset + limit rows of each partition before merging."""
+    return filter_mentions(mentions, entity, label, start, end).orderBy(*newest_first()).offset(offset).limit(limit)
 
 
 def like_pattern(q: str) -> str:

@@ -4,10 +4,8 @@ A venue matches a text when the text's normalised form contains the venue's
 distinctive token as a substring, with no word boundaries (so 'spot' also
 matches 'spotted'). Items are food and drink terms found the same way.
 
-With a gazetteer of a few hundred names the match is one unrolled column
-expression per text, evaluated in generated code. A larger gazetteer goes
-through a broadcast nested-loop join on ``contains``, whose broadcast side is
-the key table alone (one short string per venue).
+The venue keys are one constant array that each text is tested against, so the
+plan is the same for ten venues and for ten thousand.
 """
 
 from __future__ import annotations
@@ -15,17 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import MAX_INLINE_TERMS, Vocabulary, entity_match_keys
-from ..functions.text import drop_nulls, normalize, terms_present
+from ..config import Vocabulary
+from ..functions.text import normalize, terms_present
 
 
 def matched_entities(norm: Column, vocab: Vocabulary) -> Column:
     """Sorted names of the venues whose key occurs in ``norm``."""
-    hits = [F.when(norm.contains(e.key), F.lit(e.entity))
-            for e in sorted(vocab.entities, key=lambda e: e.entity) if e.key]
-    if not hits:
+    venues = sorted((e for e in vocab.entities if e.key), key=lambda e: e.entity)
+    if not venues:
         return F.array().cast("array<string>")
-    return drop_nulls(F.array(*hits))
+    keys, names = F.lit([e.key for e in venues]), F.lit([e.entity for e in venues])
+    hits = F.filter(F.arrays_zip(keys.alias("key"), names.alias("entity")), lambda v: norm.contains(v["key"]))
+    return F.transform(hits, lambda v: v["entity"])
 
 
 def mentions_any(norm: Column, vocab: Vocabulary) -> Column:
@@ -50,45 +49,10 @@ def with_norm(texts: DataFrame) -> DataFrame:
     return texts.withColumn("norm", normalize(F.col("text")))
 
 
-def match_entities(texts: DataFrame, vocab: Vocabulary | None = None,
-                   gazetteer: DataFrame | None = None) -> DataFrame:
-    """One row per (text_id, entity) whose key occurs in the text's norm.
-
-    Uses the inline expression when the vocabulary is given (a gazetteer
-    within the inline bound), and an exact trigram join otherwise.
-    """
+def match_entities(texts: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """One row per (text_id, entity) whose key occurs in the text's norm."""
     normed = with_norm(texts).select("text_id", "norm")
-    if vocab is not None and len(vocab.entities) <= MAX_INLINE_TERMS:
-        return normed.select("text_id", F.explode(matched_entities(F.col("norm"), vocab)).alias("entity"))
-    if gazetteer is None:
-        raise ValueError("a gazetteer is needed when no vocabulary is given")
-    keys = entity_match_keys(gazetteer).where(F.col("key") != "").select("entity", "key").distinct()
-    return match_by_trigrams(normed, keys)
-
-
-GRAM = 3
-
-
-def match_by_trigrams(normed: DataFrame, keys: DataFrame) -> DataFrame:
-    """Substring matching for gazetteers of any size, as equi-joins.
-
-    A key of three or more characters can only occur in a text that contains
-    its first three characters, so texts are exploded into their distinct
-    trigrams and joined to the keys on that trigram; ``contains`` then
-    confirms each candidate. Shorter keys form a set bounded by the alphabet
-    (at most a few thousand strings of one or two characters) and are tested
-    against every text through a broadcast of that bounded set.
-    """
-    long_keys = keys.where(F.length("key") >= GRAM).withColumn("gram", F.substring("key", 1, GRAM))
-    short_keys = keys.where(F.length("key") < GRAM)
-    positions = F.sequence(F.lit(1), F.greatest(F.length("norm") - GRAM + 1, F.lit(1)))
-    grams = F.array_distinct(F.transform(positions, lambda i: F.substring(F.col("norm"), i, GRAM)))
-    by_gram = normed.select("text_id", "norm", F.explode(grams).alias("gram"))
-    long_hits = (by_gram.join(long_keys, "gram", "inner")
-                 .where(F.col("norm").contains(F.col("key"))).select("text_id", "entity"))
-    short_hits = (normed.join(F.broadcast(short_keys), F.col("norm").contains(F.col("key")), "inner")
-                  .select("text_id", "entity"))
-    return long_hits.unionByName(short_hits).distinct()
+    return normed.select("text_id", F.explode(matched_entities(F.col("norm"), vocab)).alias("entity"))
 
 
 def tag_items(texts: DataFrame, vocab: Vocabulary) -> DataFrame:

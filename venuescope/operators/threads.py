@@ -79,11 +79,14 @@ def latest_comments(threads: DataFrame, replies: DataFrame) -> DataFrame:
     """Nested comments of the kept thread copies plus the reply feed, one
     copy per comment id: the one fetched last. Shuffled by comment id, which
     spreads evenly however hot a thread is. A comment without an id cannot
-    be told apart from others and is left out. Replies may still point at no
-    kept thread; joining with the threads drops those.
+    be told apart from others and is left out. Replies to threads that were
+    not crawled are dropped first, so a newer copy of a comment that points at
+    such a thread does not displace the one that is known.
     Columns: post_id, id, body, created_utc, score, fetched_at.
     """
-    candidates = (nested_comment_rows(threads).unionByName(reply_rows(replies))
+    crawled = threads.select(F.col("id").alias("post_id")).distinct()
+    answers = reply_rows(replies).join(crawled, "post_id", "left_semi")
+    candidates = (nested_comment_rows(threads).unionByName(answers)
                   .where(F.col("id").isNotNull()))
     return latest_per_key(candidates, ["id"], [
         F.col("fetched_at").desc_nulls_last(), F.col("post_id"), F.col("body").desc_nulls_last(),

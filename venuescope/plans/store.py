@@ -99,29 +99,16 @@ def one_per_key(batch: DataFrame) -> DataFrame:
                                               F.col("post_text").asc_nulls_last()])
 
 
-# Batches with at most this many keys are merged by broadcasting their keys,
-# so the stored table is streamed once without being shuffled.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def merge_mentions(stored: DataFrame, batch: DataFrame, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def merge_mentions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Next mention table: on a key conflict only the scoring columns are
     replaced (NULLs included); text, time, items, url and load time keep
     their stored values. Keys are never deleted.
 
-    When the batch has at most ``broadcast_limit`` keys (counted first), its
-    keys are broadcast: stored rows are split into untouched and conflicting
-    ones by broadcast hash joins, and only the conflicting rows meet the
-    batch. Otherwise both sides are shuffled on the key for a full outer
-    join.
+    Both sides meet in one full outer join on the key; Spark picks the join
+    strategy by their measured sizes.
     """
     s = stored.select(*schemas.MENTION_COLUMNS)
     b = one_per_key(batch.select(*schemas.MENTION_COLUMNS))
-    if broadcast_limit and b.count() <= broadcast_limit:
-        keys = F.broadcast(b.select(*MENTION_KEY))
-        untouched = s.join(keys, MENTION_KEY, "left_anti")
-        conflicting = s.join(keys, MENTION_KEY, "left_semi")
-        return untouched.select(*schemas.MENTION_COLUMNS).unionByName(_merge_rows(conflicting, b))
     return _merge_rows(s, b)
 
 

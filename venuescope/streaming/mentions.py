@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -51,8 +52,10 @@ class StreamTables:
     def _manifest(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/{MANIFEST}")
-        except Exception:
-            return None
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing has been recorded yet
 
     def applied(self, epoch: int) -> bool:
         m = self._manifest()
@@ -290,17 +293,17 @@ def dedupe_replies_stream(spark: SparkSession, replies: "FileStream", state_dir:
 
 @dataclass(frozen=True)
 class FileStream:
-    """Parquet files arriving in ``directory`` or its sub-folders; only file
-    names matching ``pattern`` belong to this stream."""
+    """Parquet files arriving under ``path``, which may be a glob pattern."""
 
-    directory: str
-    pattern: str = "*.parquet"
+    path: str
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
-        return (spark.readStream.schema(schema).option("pathGlobFilter", self.pattern)
-                .option("recursiveFileLookup", "true").parquet(self.directory))
+        return spark.readStream.schema(schema).parquet(self.path)
 
 
 def crawl_streams(base_dir: str) -> tuple[FileStream, FileStream]:
-    """The thread and reply streams of a crawl folder (<name>.parquet files)."""
-    return FileStream(base_dir, "posts.parquet"), FileStream(base_dir, "replies.parquet")
+    """The thread and reply streams of a crawl folder.
+
+    The patterns match one file as well as a folder of part files.
+    """
+    return FileStream(f"{base_dir}/posts.parque[t]"), FileStream(f"{base_dir}/replies.parque[t]")
