@@ -1,8 +1,8 @@
 """Prepares the documents table for language-model training.
 
 Each stage reads what the stage before it wrote, works on all of it, and all
-but the last return the columns of ``documents``. Repeated rows are one
-document; rows without an id are documents too.
+but the last return the columns of ``documents``; others are left out.
+Repeated rows are one document; rows without an id are documents too.
 """
 
 from __future__ import annotations
@@ -17,33 +17,35 @@ from venuescope.llm.repeated_text import remove_repeats
 from venuescope.llm.shingle_join import link_documents
 from venuescope.llm.texts import read_corpus, stored
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
 
 def recognised_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; letterless and unclear texts go."""
     model = fit_languages(docs)
-    return identify_languages(docs, model, keep=tuple(docs.columns)).where(~F.col("rejected")).select(docs.columns)
+    return identify_languages(docs, model, keep=tuple(COLUMNS)).where(~F.col("rejected")).select(COLUMNS)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of every group of near-duplicates, the document with the smallest id."""
     # Rows without an id get one of their own, above all real ids.
     own = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", own))
+    keyed = docs.select(COLUMNS).withColumn("_key", F.coalesce("doc_id", own))
     groups = link_documents(keyed, key="_key")
     first = groups.where("component_id = _key").select("_key").distinct()
     return (keyed.withColumn("_text", F.xxhash64("text")).join(first, "_key", "left_semi")
-            .dropDuplicates(["_key", "_text"]).select(docs.columns))
+            .dropDuplicates(["_key", "_text"]).select(COLUMNS))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents without the passages that an earlier one holds."""
-    out = remove_repeats(docs, as_text=True)
-    return out.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    out = remove_repeats(docs.select(COLUMNS), as_text=True)
+    return out.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}).select(COLUMNS)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    return drop_leaks(docs, read_corpus(spark, base_dir, "benchmark"))
+    return drop_leaks(docs.select(COLUMNS), read_corpus(spark, base_dir, "benchmark"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -209,8 +209,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", as_
     """All rows and columns, with ``kept`` (the remaining bytes), ``n_bytes``,
     ``n_removed`` and ``n_spans`` (removed runs) added.
 
-    With ``as_text``, ``kept`` is a string, without characters cut in half.
+    Columns that have these names already are replaced. With ``as_text``,
+    ``kept`` is a string, without characters cut in half.
     """
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
     placed = _places(docs, key, text)
     texts = placed.select(F.col(text).alias("_text"), "_doc", "_tag")
     place = ["_doc", "_tag"]
@@ -230,9 +232,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", as_
     new = stored(with_edges(fine).mapInArrow(_edge_strings, "anchor long, whole long, _doc long, at int, _tag int")
                  .groupBy("anchor", "whole").agg(F.min(F.struct("_doc", "at", "_tag")).alias("first"))
                  .groupBy(F.col("first._doc").alias("_doc"), F.col("first._tag").alias("_tag"))
-                 .agg(F.collect_list("first.at").alias("new")), "new")
+                 .agg(F.collect_list("first.at").alias("_new")), "new")
     repeated = coarse.select(*place, F.filter("marks", lambda m: m % 2 == 0).alias("marks"))
-    marks = (repeated.unionByName(fine).groupBy(place).agg(F.flatten(F.collect_list("marks")).alias("marks")))
+    marks = (repeated.unionByName(fine).groupBy(place).agg(F.flatten(F.collect_list("marks")).alias("_marks")))
     joined = placed.join(marks, place, "left").join(new, place, "left")
     names = docs.columns
     at = {c: i for i, c in enumerate(joined.columns)}
@@ -241,7 +243,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", as_
         none = np.zeros(0, np.int64)
         for batch in batches:
             kept, sizes, removed, spans = [], [], [], []
-            all_marks, all_new = batch.column(at["marks"]), batch.column(at["new"])
+            all_marks, all_new = batch.column(at["_marks"]), batch.column(at["_new"])
             for i, data in enumerate(each_text(batch.column(at[text]))):
                 gone = np.zeros(len(data), bool)
                 if all_marks[i].is_valid:
