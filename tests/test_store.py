@@ -56,6 +56,15 @@ def test_load_twice_changes_nothing(spark, tmp_path):
     assert venue["mention_count"] == 2 and venue["first_mention"] == T1.replace(tzinfo=None)
     assert store.read("venues").where(F.col("entity") == "A").count() == 1
 
+    # A later process opens the same folder, repeats the load and then adds to it.
+    reopened = S.TableStore(spark, store.root)
+    S.load_batch(reopened, batch, report, "run-1", T2)
+    assert {n: sorted(map(str, reopened.read(n).collect())) for n in snapshot} == snapshot
+    assert reopened.read("quality_runs").count() == reopened.read("snapshots").count() == 1
+    S.load_batch(reopened, spark.createDataFrame([mention("p3", "B", "v", 0.1, "neutral")], schemas.MENTIONS),
+                 report, "run-2", T2)
+    assert S.TableStore(spark, store.root).read("mentions").count() == 3
+
 
 def test_full_refresh_keeps_tables_on_empty_input(spark, tmp_path):
     store = S.TableStore(spark, str(tmp_path / "store"))

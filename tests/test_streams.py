@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from venuescope import schemas
@@ -63,6 +64,48 @@ def test_mention_stream_equals_batch_and_restarts(spark, tmp_path):
     assert stream.daily().agg(F.sum("mention_count")).first()[0] == 6
 
 
+def test_file_order_does_not_matter(spark, tmp_path):
+    """Thread copies and replies that arrive in any order, one file at a time,
+    give the table of their fetch order; an old copy never wins."""
+    vocab = vocabulary(spark)
+    day = dt.timedelta(days=1)
+    posts = three_posts(spark).where(F.col("id") == "k1")
+    newer = posts.withColumn("fetched_at", F.lit(FETCHED + 4 * day).cast("timestamp")).withColumn(
+        "selftext", F.lit("Gloomy taproom, sour porter, dreadful pie and dumplings."))
+    # Made-up replies: one older than the thread's first copy, one between its copies, one edited later.
+    replies = [("r1", "k1", "Marrow Hall was dreadful", epoch(2024, 2, 4), 1, FETCHED - day),
+               ("r2", "k1", "The kiln is superb", epoch(2024, 2, 7), 1, FETCHED + 2 * day),
+               ("r2", "k1", "The kiln is dreadful", epoch(2024, 2, 7), 1, FETCHED + 6 * day)]
+    pieces = {"old": posts, "new": newer} | {
+        str(i): spark.createDataFrame([r], schemas.REPLIES) for i, r in enumerate(replies)}
+    want = table(M.fold_versions(M.process_versions(
+        posts.unionByName(newer), spark.createDataFrame(replies, schemas.REPLIES), vocab)))
+    for n, order in enumerate((["0", "old", "1", "new", "2"], ["2", "new", "1", "old", "0"])):
+        root = tmp_path / f"order-{n}"
+        for kind, schema in (("posts", schemas.POSTS), ("replies", schemas.REPLIES)):
+            write(spark.createDataFrame([], schema), str(root / kind), "none")
+        for name in order:
+            write(pieces[name], str(root / ("posts" if name in ("old", "new") else "replies")), name)
+            stream = MentionStream(spark, FileStream(f"{root}/posts/*"), FileStream(f"{root}/replies/*"),
+                                   str(root / "state"), vocab)
+            stream.run()
+        assert table(stream.mentions()) == want
+        got = {r["post_id"]: (r["post_text"], r["sentiment_label"]) for r in stream.mentions().collect()}
+        assert got["k1"][1] == "negative" and "Superb dumplings" in got["k1"][0]
+        assert got["r2"] == ("The kiln is superb", "negative") and "r1" in got
+
+
+def test_unreadable_manifest_is_an_error(spark, tmp_path):
+    from venuescope.streaming.mentions import StreamTables
+    tables = StreamTables(spark, str(tmp_path))
+    assert tables.recorded().isEmpty()
+    tables.record(1, {"mentions": "p-1"})
+    for f in (tmp_path / "manifest").glob("*.parquet"):
+        f.write_bytes(b"deliberately damaged for this test")
+    with pytest.raises(Exception):
+        tables.applied(1)
+
+
 def test_reply_dedupe_stream_matches_rule(spark, tmp_path):
     base = dt.datetime(2025, 3, 1, tzinfo=UTC)
     rows = [("r1", "p", "a", 1.0, 1, base), ("r1", "p", "a", 1.0, 1, base),

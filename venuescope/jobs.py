@@ -26,7 +26,7 @@ from .config import DEFAULT_AS_OF, Vocabulary, load_vocabulary
 from .config import entity_match_keys as gazetteer_keys
 from .functions.text import normalize
 from .operators import analytics as A
-from .operators import content, eventlog, matching, models, runs, scoring
+from .operators import content, eventlog, insights, matching, models, runs, scoring
 from .operators import threads as T
 from .operators import validation as V
 from .plans import mention_jobs as M
@@ -409,6 +409,31 @@ def search_mentions(spark: SparkSession, base_dir: str, q: str = "chowder",
     return A.search_mentions(stored_mentions(spark, base_dir), q, entities, label, start, end, limit)
 
 
+def browse_mentions(spark: SparkSession, base_dir: str, q: str | None = "wait",
+                    entities: Sequence[str] = ("Harbourlight Taproom", "The Hub"), label: str | None = "negative",
+                    start: dt.datetime | None = dt.datetime(2025, 3, 1, tzinfo=UTC),
+                    end: dt.datetime | None = dt.datetime(2026, 5, 31, 23, 59, 59, 999999, tzinfo=UTC),
+                    limit: int = 20, offset: int = 20) -> DataFrame:
+    """One page of the mentions that meet every given condition."""
+    return A.search_mentions(stored_mentions(spark, base_dir), q, entities, label, start, end, limit, offset)
+
+
+def venue_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Venues discussed in the same threads, and which comes off better there."""
+    return insights.venue_pairs(insights.mention_threads(stored_mentions(spark, base_dir), *crawl(spark, base_dir)))
+
+
+def venue_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each venue is praised and criticised for."""
+    return insights.venue_reasons(stored_mentions(spark, base_dir), vocabulary(spark, base_dir))
+
+
+def learn_lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that go with praise or complaint in human-labelled threads."""
+    t = open_tables(spark, base_dir)
+    return insights.learn_lexicon(t.posts, t.annotations, t.lexicon)
+
+
 def entity_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.entity_leaderboard(stored_mentions(spark, base_dir))
 
@@ -496,6 +521,10 @@ def operation_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     return eventlog.operation_durations(open_tables(spark, base_dir).app_log)
 
 
+def run_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return eventlog.run_report(open_tables(spark, base_dir).app_log)
+
+
 # ---------------------------------------------------------------------------
 # Loads into the stored tables
 

@@ -337,14 +337,15 @@ def like_pattern(q: str) -> str:
     return "%" + q.replace("\\", "\\\\") + "%"
 
 
-def search_matches(mentions: DataFrame, q: str, entities: Sequence[str] = (),
+def search_matches(mentions: DataFrame, q: str | None, entities: Sequence[str] = (),
                    label: str | None = None, start: dt.datetime | None = None,
                    end: dt.datetime | None = None) -> DataFrame:
-    if not 1 <= len(q) <= 200:
-        raise ValueError("query must have 1 to 200 characters")
-    pattern = like_pattern(q)
     rows = restrict_entities(mentions, entities)
-    rows = rows.where(F.col("post_title").ilike(pattern) | F.col("post_text").ilike(pattern))
+    if q is not None:
+        if not 1 <= len(q) <= 200:
+            raise ValueError("query must have 1 to 200 characters")
+        pattern = like_pattern(q)
+        rows = rows.where(F.col("post_title").ilike(pattern) | F.col("post_text").ilike(pattern))
     if label is not None:
         rows = rows.where(F.col("sentiment_label") == label)
     if start is not None:
@@ -354,17 +355,17 @@ def search_matches(mentions: DataFrame, q: str, entities: Sequence[str] = (),
     return rows
 
 
-def search_mentions(mentions: DataFrame, q: str, entities: Sequence[str] = (),
+def search_mentions(mentions: DataFrame, q: str | None, entities: Sequence[str] = (),
                     label: str | None = None, start: dt.datetime | None = None,
-                    end: dt.datetime | None = None, limit: int = 50) -> DataFrame:
-    """The newest ``limit`` matches of a case-insensitive search, each with
-    the number of all matches. The total is a one-row aggregate computed
+                    end: dt.datetime | None = None, limit: int = 50, offset: int = 0) -> DataFrame:
+    """The newest ``limit`` matches of a case-insensitive search after the
+    first ``offset``, each with the number of all matches. The total is a one-row aggregate computed
     first; the page is a bounded top-k."""
     if not 1 <= limit <= 500:
         raise ValueError("limit must be within 1..500")
     matches = search_matches(mentions, q, entities, label, start, end)
     total = matches.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    page = mention_view(matches).orderBy(*newest_first()).limit(limit)
+    page = mention_view(matches).orderBy(*newest_first()).offset(offset).limit(limit)
     return page.withColumn("total", F.lit(total).cast("long"))
 
 

@@ -132,3 +132,36 @@ def operation_durations(app_log: DataFrame, cut: Stager = checkpointed) -> DataF
     return (staged.where(F.col("kind") == "timer_end")
             .select("event_id", "run_id", "name", "ts",
                     F.when(F.col("prev_kind") == "timer_start", seconds).alias("seconds")))
+
+
+def run_report(app_log: DataFrame, cut: Stager = checkpointed) -> DataFrame:
+    """One row per job run: its duration, work and throughput, seconds per
+    operation, operations left unfinished, and errors.
+
+    Events are first summed per run and name, however many there are; a run
+    has few names.
+    """
+    def counted(name: str) -> Column:
+        mine = (F.col("kind") == "counter") & (F.col("name") == name)
+        return F.sum(F.when(mine, F.coalesce("value", F.lit(0.0))).otherwise(0.0)).alias(name)
+
+    timer = F.col("kind").isin("timer_start", "timer_end")
+    names = app_log.groupBy("run_id", "name").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), counted("posts_processed"), counted("mentions_found"),
+        F.count_if(F.col("kind") == "error").alias("errors"),
+        F.max_by("kind", F.when(timer, F.struct("ts", "event_id"))).alias("timer"))
+    spent = (operation_durations(app_log, cut).where("name IS NOT NULL AND seconds IS NOT NULL")
+             .groupBy("run_id", "name").agg(F.sum("seconds").alias("spent")))
+    runs = names.unionByName(spent, allowMissingColumns=True).groupBy("run_id").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"),
+        *[F.sum(c).alias(c) for c in ("posts_processed", "mentions_found", "errors")],
+        F.map_from_entries(F.collect_list(F.when(F.col("spent").isNotNull(), F.struct("name", "spent"))))
+        .alias("operation_seconds"),
+        F.array_sort(F.collect_set(F.when(F.col("timer") == "timer_start", F.col("name")))).alias("unfinished"),
+        F.min_by("name", F.when((F.col("errors") > 0) & F.col("name").isNotNull(),
+                                F.struct(-F.col("errors"), F.col("name")))).alias("top_error"))
+    seconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1_000_000.0
+    return runs.withColumn("seconds", seconds.cast("double")).select(
+        "run_id", "started_at", "ended_at", "seconds", "posts_processed", "mentions_found",
+        F.try_divide("posts_processed", "seconds").alias("posts_per_second"),
+        "operation_seconds", "unfinished", "errors", "top_error")

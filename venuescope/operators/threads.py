@@ -40,18 +40,15 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def dedupe_posts(posts: DataFrame) -> DataFrame:
-    """One copy per thread id: the latest fetched, then the one with more
-    comments, then the higher score, then the greater body."""
-    order = [
+def dedupe_posts(posts: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """One copy per thread id (or per ``keys``): the latest fetched, then the
+    one with more comments, then the higher score, then the greater body; the
+    other columns settle what is left."""
+    return latest_per_key(posts, list(keys), [
         F.col("fetched_at").desc_nulls_last(),
         F.coalesce(F.size("comments"), F.lit(0)).desc(),
-        F.col("score").desc_nulls_last(),
-        F.col("selftext").desc_nulls_last(),
-    ]
-    w = Window.partitionBy("id").orderBy(*order)
-    return (posts.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+        *[F.col(c).desc_nulls_last() for c in ("score", "selftext", "title", "created_utc", "url")],
+    ])
 
 
 def duplicate_count(posts: DataFrame) -> DataFrame:

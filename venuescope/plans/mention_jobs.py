@@ -16,6 +16,7 @@ on their thread needs no extra join.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -217,12 +218,20 @@ def quality_report(batch: ProcessedBatch) -> DataFrame:
 # Fetched versions
 
 
+VERSION_KEY = ("id", "fetched_at")
+Scope = Callable[[DataFrame], DataFrame]
+
+
+def every_comment(comments: DataFrame) -> DataFrame:
+    return comments
+
+
 def check_versions(posts: DataFrame, vocab: Vocabulary, as_of: dt.datetime = DEFAULT_AS_OF,
                    gate: GateConfig = GateConfig()) -> DataFrame:
     """Every fetched thread version (one per (id, fetched_at), re-deliveries
     counted once) with its text row, matches and verdict: text columns,
     ``vtime`` (the fetch time), norm, entities, has_match, errors, passes."""
-    versions = posts.dropDuplicates(["id", "fetched_at"])
+    versions = T.dedupe_posts(posts, VERSION_KEY)
     checked = with_matches(T.thread_text_rows(
         versions, *[F.col(c) for c in ("id", "selftext", "created_utc")],
         F.col("fetched_at").alias("vtime")), vocab)
@@ -241,15 +250,20 @@ def _comment_text_rows(comments: DataFrame, vocab: Vocabulary) -> DataFrame:
         T.epoch_to_timestamp(F.col("created_utc")).alias("created_at"), "url", "vtime"), vocab)
 
 
-def version_comment_rows(posts: DataFrame, checked: DataFrame, replies: DataFrame,
-                         vocab: Vocabulary) -> DataFrame:
+def newest_copy() -> list[Column]:
+    return [F.col(c).desc_nulls_last() for c in ("fetched_at", "body", "created_utc", "score")]
+
+
+def version_comment_rows(posts: DataFrame, checked: DataFrame, replies: DataFrame, vocab: Vocabulary,
+                         scope: Scope = every_comment) -> DataFrame:
     """Comments carried by each surviving thread version that mentions a
     venue: its nested comments and the replies fetched by then, one copy
-    per comment id (the latest by then)."""
+    per comment id (the latest by then). ``scope`` selects comments by their
+    post_id and id."""
     info = checked.where(F.col("passes") & F.col("has_match")).select(
         F.col("thread_id").alias("post_id"), "vtime", "title", "url")
     keys = info.select("post_id", "vtime")
-    nested = (posts.dropDuplicates(["id", "fetched_at"])
+    nested = (T.dedupe_posts(posts, VERSION_KEY)
               .select(F.col("id").alias("post_id"), F.col("fetched_at").alias("vtime"),
                       F.explode("comments").alias("c"))
               .where(F.col("c").isNotNull())
@@ -259,9 +273,7 @@ def version_comment_rows(posts: DataFrame, checked: DataFrame, replies: DataFram
              .where(F.col("fetched_at") <= F.col("vtime")))
     candidates = nested.join(keys, ["post_id", "vtime"], "left_semi").unionByName(known) \
         .where(F.col("id").isNotNull())
-    comments = T.latest_per_key(candidates, ["post_id", "vtime", "id"],
-                                [F.col("fetched_at").desc_nulls_last(), F.col("body").desc_nulls_last(),
-                                 F.col("created_utc").desc_nulls_last(), F.col("score").desc_nulls_last()])
+    comments = T.latest_per_key(scope(candidates), ["post_id", "vtime", "id"], newest_copy())
     return _comment_text_rows(comments.join(info, ["post_id", "vtime"], "inner"), vocab)
 
 
@@ -272,18 +284,18 @@ def arrival_comment_rows(arrivals: DataFrame, checked: DataFrame, vocab: Vocabul
     lookup joins each reply to at most a handful of rows."""
     versions = checked.select(F.col("thread_id").alias("post_id"), F.col("vtime").alias("thread_vtime"),
                               "title", "url", "passes", "has_match")
-    replies = (arrivals.dropDuplicates(["id", "fetched_at"]).where(F.col("id").isNotNull())
-               .select("post_id", *T.COMMENT_FIELDS, "fetched_at"))
+    replies = T.latest_per_key(arrivals.where(F.col("id").isNotNull()), ["post_id", "id", "fetched_at"],
+                               newest_copy()).select("post_id", *T.COMMENT_FIELDS, "fetched_at")
     paired = (replies.join(versions, "post_id", "inner")
               .where(F.col("thread_vtime") <= F.col("fetched_at")))
-    latest = T.latest_per_key(paired, ["id", "fetched_at"], [F.col("thread_vtime").desc()])
+    latest = T.latest_per_key(paired, ["post_id", "id", "fetched_at"], [F.col("thread_vtime").desc()])
     usable = latest.where(F.col("passes") & F.col("has_match")).withColumn("vtime", F.col("fetched_at"))
     return _comment_text_rows(usable, vocab)
 
 
 def version_mentions(texts: DataFrame, vocab: Vocabulary, as_of: dt.datetime = DEFAULT_AS_OF,
                      cut: Stager = checkpointed) -> DataFrame:
-    """Valid mention rows, tagged with ``vtime``, of matched text rows."""
+    """Valid mention rows of matched text rows, tagged with ``vtime`` and their thread."""
     texts = texts.where(F.col("has_match")).withColumn("items", matching.item_tags(F.col("norm"), vocab))
     scored = cut(scoring.score_texts(texts, vocab))
     mentions = scored.select(
@@ -293,9 +305,9 @@ def version_mentions(texts: DataFrame, vocab: Vocabulary, as_of: dt.datetime = D
         F.col("text").alias("post_text"),
         "created_at", "sentiment_score", "sentiment_confidence", "sentiment_label",
         "model_scores", "emotion_scores", V.clean_items(F.col("items")).alias("items"), "url",
-        "is_comment", ts_literal(as_of).alias("loaded_at"), "vtime",
+        "is_comment", ts_literal(as_of).alias("loaded_at"), "vtime", "thread_id",
     ).withColumn("id", mention_id(F.col("post_id"), F.col("entity")))
-    checked_rows = V.validate_mentions(mentions.select(*schemas.MENTION_COLUMNS, "vtime"))
+    checked_rows = V.validate_mentions(mentions.select(*schemas.MENTION_COLUMNS, "vtime", "thread_id"))
     return checked_rows.where(F.size("errors") == 0).drop("errors")
 
 
@@ -304,19 +316,21 @@ TEXT_AND_MATCH = [*T.TEXT_COLUMNS, "vtime", "norm", "entities", "has_match"]
 
 def process_versions(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
                      as_of: dt.datetime = DEFAULT_AS_OF, gate: GateConfig = GateConfig(),
-                     cut: Stager = checkpointed) -> DataFrame:
+                     cut: Stager = checkpointed, scope: Scope = every_comment) -> DataFrame:
     """Mention rows of a crawl processed version by version, each tagged
     with the fetch time it was produced at (``vtime``).
 
     Every fetched thread version goes through the validated job's rules with
     the comments known at its fetch time, and every reply copy is processed
-    when it arrives, as a comment of the latest thread version fetched by
-    then.
+    at its own fetch time, as a comment of the latest thread version fetched
+    by then. A reply older than its thread's first version comes with that
+    version. ``scope`` limits the comments to those it selects.
     """
     checked = cut(check_versions(posts, vocab, as_of, gate))
     threads = checked.where(F.col("passes")).select(*TEXT_AND_MATCH)
-    texts = (threads.unionByName(version_comment_rows(posts, checked, replies, vocab).select(*TEXT_AND_MATCH))
-             .unionByName(arrival_comment_rows(replies, checked, vocab).select(*TEXT_AND_MATCH)))
+    texts = (threads
+             .unionByName(version_comment_rows(posts, checked, replies, vocab, scope).select(*TEXT_AND_MATCH))
+             .unionByName(arrival_comment_rows(scope(replies), checked, vocab).select(*TEXT_AND_MATCH)))
     return version_mentions(texts, vocab, as_of, cut)
 
 
@@ -324,6 +338,11 @@ SCORE_COLUMNS = ["sentiment_score", "sentiment_confidence", "sentiment_label", "
                  "emotion_scores"]
 
 
+def version_order() -> Column:
+    """Orders the versions of a mention; rows of one fetch time differ in text or thread only."""
+    return F.struct("vtime", "thread_id", "created_at", "post_text", "post_title")
+
+
 def fold_versions(rows: DataFrame) -> DataFrame:
     """One row per (post_id, entity) from its producing versions: scores of
     the latest version, every other column of the earliest. A key has at
@@ -331,9 +350,7 @@ def fold_versions(rows: DataFrame) -> DataFrame:
     keys = ["post_id", "entity"]
     others = [c for c in schemas.MENTION_COLUMNS if c not in keys and c not in SCORE_COLUMNS]
     folded = rows.groupBy(*keys).agg(
-        F.min_by(F.struct(*others), "vtime").alias("_first"),
-        F.max_by(F.struct(*SCORE_COLUMNS), "vtime").alias("_last"),
-        F.min("vtime").alias("first_vtime"),
+        F.min_by(F.struct(*others), version_order()).alias("_first"),
+        F.max_by(F.struct(*SCORE_COLUMNS), version_order()).alias("_last"),
     )
-    return folded.select(*keys, "_first.*", "_last.*", "first_vtime").select(
-        *schemas.MENTION_COLUMNS, "first_vtime")
+    return folded.select(*keys, "_first.*", "_last.*").select(*schemas.MENTION_COLUMNS)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..config import DEFAULT_AS_OF
 from ..operators import analytics as A
+from ..session import read_or_empty
 from .mention_jobs import mention_id, ts_literal
 
 SCORE_COLUMNS = ["sentiment_score", "sentiment_confidence", "sentiment_label", "model_scores",
@@ -37,15 +38,33 @@ DAILY = ("date date, entity string, mention_count bigint, avg_sentiment double,
          "positive_count bigint, negative_count bigint, neutral_count bigint")
 
 
+VERSIONS = "table string, number long, path string"
+
+
 @dataclass
 class TableStore:
-    """Versioned Parquet tables under ``root``; current versions are tracked
-    by this object and each version folder is written once."""
+    """Versioned Parquet tables under ``root``. Each version folder is written
+    once and then recorded in a list beside the tables, from which a later
+    process takes the current versions. A store has one writer at a time."""
 
     spark: SparkSession
     root: str
     current: dict[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        # One row per table reaches the driver.
+        newest = (read_or_empty(self.spark, f"{self.root}/versions", VERSIONS)
+                  .groupBy("table").agg(F.max_by("path", "number").alias("path"), F.max("number").alias("number")))
+        rows = newest.collect()
+        self.current = {r["table"]: f"{self.root}/{r['path']}" for r in rows}
+        self._recorded = max((r["number"] for r in rows), default=0)
+
+    def _record(self, name: str, folder: str) -> None:
+        self._recorded += 1
+        self.spark.createDataFrame([(name, self._recorded, f"{name}/{folder}")], VERSIONS) \
+            .coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
+        self.current[name] = f"{self.root}/{name}/{folder}"
+
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         path = self.current.get(name)
         if path is None:
@@ -56,18 +75,20 @@ class TableStore:
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and make it current."""
-        path = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        self.current[name] = path
+        folder = f"v-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{folder}")
+        self._record(name, folder)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Append rows whose ``key`` is not stored yet (a replay appends nothing)."""
-        path = self.current.get(name) or f"{self.root}/{name}/log"
-        if name in self.current:
-            rows = rows.join(self.read(name).select(key).distinct(), key, "left_anti")
-        rows.write.mode("append").parquet(path)
-        self.current[name] = path
+        """Append rows whose ``key`` is not stored yet (a replay appends nothing,
+        even if the first attempt stopped before its folder was recorded)."""
+        path = f"{self.root}/{name}/log"
+        stored = read_or_empty(self.spark, path, rows.schema)
+        rows.join(stored.select(key).distinct(), key, "left_anti").select(*rows.columns) \
+            .write.mode("append").parquet(path)
+        if name not in self.current:
+            self._record(name, "log")
         return self.read(name)
 
 
@@ -208,13 +229,6 @@ def snapshot_row(mentions: DataFrame, runs: DataFrame, as_of: dt.datetime, creat
     )
 
 
-@dataclass
-class LoadResult:
-    mentions_loaded: int
-    quality_score: float | None
-    new_entities: int
-
-
 def load_batch(store: TableStore, batch: DataFrame, report: DataFrame, run_id: str,
                as_of: dt.datetime = DEFAULT_AS_OF, processed_at: dt.datetime | None = None) -> DataFrame:
     """Load one processed batch: upsert venues, mentions and the daily

@@ -1,18 +1,19 @@
 """Stream jobs: the mention table, venue statistics and daily rollup kept
 current from crawled files as they arrive, and reply de-duplication.
 
-Thread copies and replies stream in as files. Each micro-batch is handled in
-``foreachBatch``: new thread versions and reply copies go through the
-validated job's rules, fold into one row per (post_id, entity) and merge into
-the stored mention table; venue statistics are refreshed for the venues
-touched; the daily rollup counts each key once, ignoring mentions more than
-seven days older than the newest mention of an earlier version.
-
-Every table the stream maintains is versioned: a batch writes new versions
-and then records them, with its epoch, in an append-only manifest. A batch
-whose epoch is already recorded is skipped, so replays after a failure or
-restart change nothing; progress through the input is tracked by the
-stream's checkpoint.
+Thread copies and replies stream in as files, in any order. Each micro-batch
+is handled in ``foreachBatch``: its rows join two append-only logs, and the
+texts that they bear on are processed again from the logs, version by
+version. That is the whole thread for a new thread copy, and the one comment
+for a new reply. The stored version rows of those texts are replaced, and the
+mention table, the venue statistics and the rollup follow from them, so the
+result depends on what has arrived, not on when.
+
+A batch writes new tables and log parts and then records them, with its
+epoch, in an append-only manifest. A batch whose epoch is already recorded is
+skipped, and what an unfinished batch wrote is never read, so replays after a
+failure or restart change nothing; progress through the input is tracked by
+the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -23,129 +24,85 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from .. import schemas
 from ..config import DEFAULT_AS_OF, Vocabulary
 from ..operators import analytics as A
 from ..operators.eventlog import running_total
-from ..plans.mention_jobs import (TEXT_AND_MATCH, arrival_comment_rows, check_versions, fold_versions,
-                                  version_comment_rows, version_mentions)
-from ..plans.store import merge_mentions
+from ..plans.mention_jobs import fold_versions, process_versions, version_order
+from ..session import read_or_empty
 
-MANIFEST = "manifest"
-DAILY_PARTS = ("date date, entity string, mention_count bigint, sum_score double, sum_confidence double, "
-               "positive_count bigint, negative_count bigint, neutral_count bigint")
-LATE_AFTER = dt.timedelta(days=7)
+MANIFEST_SCHEMA = "table string, epoch long, part string"
+LATE_AFTER = "INTERVAL 7 DAYS"
+VERSION_ROWS = StructType([*schemas.MENTIONS.fields, StructField("vtime", TimestampType()),
+                           StructField("thread_id", StringType())])
 
 
 @dataclass
 class StreamTables:
-    """Versioned tables of one stream, recorded in an append-only manifest."""
+    """Tables of one stream. Every write is a part of its own; the manifest
+    says which parts count."""
 
     spark: SparkSession
     root: str
 
-    def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{MANIFEST}")
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None  # nothing has been recorded yet
+    def recorded(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.root}/manifest", MANIFEST_SCHEMA)
 
     def applied(self, epoch: int) -> bool:
-        m = self._manifest()
-        return m is not None and not m.where(F.col("epoch") == epoch).isEmpty()
-
-    def path(self, name: str) -> str | None:
-        m = self._manifest()
-        if m is None:
-            return None
-        row = m.where(F.col("table") == name).orderBy(F.col("epoch").desc()).select("path").first()
-        return row["path"] if row else None
-
-    def paths(self, name: str) -> list[str]:
-        """Every recorded path of an append-only table, oldest first."""
-        m = self._manifest()
-        if m is None:
-            return []
-        return [r["path"] for r in m.where(F.col("table") == name).orderBy("epoch").select("path").collect()]
-
-    def read(self, name: str, schema) -> DataFrame:
-        p = self.path(name)
-        return self.spark.read.parquet(p) if p else self.spark.createDataFrame([], schema)
-
-    def write(self, name: str, df: DataFrame) -> str:
-        p = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(p)
-        return p
-
-    def record(self, epoch: int, paths: dict[str, str]) -> None:
-        rows = [(name, epoch, p) for name, p in paths.items()]
-        self.spark.createDataFrame(rows, "table string, epoch long, path string") \
-            .write.mode("append").parquet(f"{self.root}/{MANIFEST}")
-
-
-def late_rule(rows: DataFrame, prior_max: dt.datetime | None) -> DataFrame:
-    """Rows of versions with their lateness threshold: the largest created_at
-    among mentions of versions fetched strictly earlier (this batch's or
-    before), minus seven days. The prefix maximum over versions is
-    skew-safe (see ``running_total``)."""
+        return not self.recorded().where(F.col("epoch") == epoch).isEmpty()
+
+    def write(self, table: str, df: DataFrame) -> str:
+        part = f"p-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/part={part}")
+        return part
+
+    def read(self, table: str, schema) -> DataFrame:
+        """The part of ``table`` recorded last."""
+        row = self.recorded().where(F.col("table") == table).agg(F.max_by("part", "epoch").alias("part")).first()
+        if row["part"] is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/part={row['part']}")
+
+    def read_log(self, table: str, schema, current: str) -> DataFrame:
+        """All recorded parts of ``table`` and the ``current`` one."""
+        parts = (self.recorded().where(F.col("table") == table).select("part")
+                 .union(self.spark.createDataFrame([(current,)], "part string")))
+        fields = StructType([*schema.fields, StructField("part", StringType())])
+        rows = self.spark.read.schema(fields).parquet(f"{self.root}/{table}")
+        return rows.join(parts, "part", "left_semi").drop("part")
+
+    def record(self, epoch: int, parts: dict[str, str]) -> None:
+        self.spark.createDataFrame([(table, epoch, part) for table, part in parts.items()], MANIFEST_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
+
+
+def late_rule(rows: DataFrame) -> DataFrame:
+    """Version rows with their lateness threshold: the largest created_at
+    among mentions of versions fetched strictly earlier, minus seven days.
+    The prefix maximum over versions is skew-safe (see ``running_total``)."""
     per_version = rows.groupBy("vtime").agg(F.max("created_at").alias("vmax"))
     prior = running_total(per_version, [], ["vtime"], F.col("vmax"), "before", how="max", inclusive=False)
-    if prior_max is not None:
-        base = F.greatest(F.col("before"), A.ts_lit(prior_max))
-    else:
-        base = F.col("before")
-    prior = prior.select("vtime", (base - F.expr("INTERVAL 7 DAYS")).alias("threshold"))
-    return rows.join(prior, "vtime", "left")
-
-
-def daily_partials(rows: DataFrame) -> DataFrame:
-    label = F.col("sentiment_label")
-    return (rows.where(F.col("created_at").isNotNull())
-            .groupBy(F.to_date("created_at").alias("date"), "entity").agg(
-                F.count(F.lit(1)).alias("mention_count"),
-                F.sum("sentiment_score").alias("sum_score"),
-                F.sum(F.coalesce(F.col("sentiment_confidence"), F.lit(0.0))).alias("sum_confidence"),
-                F.count_if(label == "positive").alias("positive_count"),
-                F.count_if(label == "negative").alias("negative_count"),
-                F.count_if(label == "neutral").alias("neutral_count")))
-
-
-def add_partials(stored: DataFrame, new: DataFrame) -> DataFrame:
-    keys = ["date", "entity"]
-    measures = [c for c in stored.columns if c not in keys]
-    joined = stored.alias("s").join(new.alias("n"), keys, "full_outer")
-    return joined.select(*keys, *[
-        (F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))).alias(c)
-        for c in measures])
-
-
-def daily_from_partials(parts: DataFrame) -> DataFrame:
-    n = F.col("mention_count")
-    return parts.select(
-        "date", "entity", n.cast("long").alias("mention_count"),
-        F.try_divide(F.col("sum_score"), n).alias("avg_sentiment"),
-        F.try_divide(F.col("sum_confidence"), n).alias("avg_confidence"),
-        *[F.col(c).cast("long") for c in ("positive_count", "negative_count", "neutral_count")])
+    return rows.join(prior.select("vtime", (F.col("before") - F.expr(LATE_AFTER)).alias("threshold")), "vtime", "left")
+
+
+def daily_on_time(rows: DataFrame) -> DataFrame:
+    """Daily rollup of version rows: late ones are ignored, and each mention
+    counts once, with its first version on time."""
+    on_time = late_rule(rows).where(F.col("threshold").isNull() | (F.col("created_at") >= F.col("threshold")))
+    firsts = on_time.groupBy("post_id", "entity").agg(F.min_by(
+        F.struct("created_at", "sentiment_score", "sentiment_confidence", "sentiment_label"),
+        version_order()).alias("r"))
+    return A.daily_sentiment(firsts.select("post_id", "entity", "r.*"))
 
 
 class MentionStream:
-    """Keeps the mention table, venue statistics and daily rollup current
-    from the streams of crawled thread copies and replies.
-
-    Both streams are read as one stream of events. In each micro-batch the
-    new thread versions are checked and, with the replies known by their
-    fetch time, produce mention rows; each new reply copy is processed as a
-    comment of the latest thread version fetched by then. Replies and checked
-    versions are kept in append-only logs (one new folder per batch, recorded
-    in the manifest) for later batches to look up.
-    """
+    """Keeps the mention table current from the streams of crawled thread
+    copies and replies, which are read as one stream of events."""
 
     def __init__(self, spark: SparkSession, posts: "FileStream", replies: "FileStream", state_dir: str,
                  vocab: Vocabulary, as_of: dt.datetime = DEFAULT_AS_OF):
@@ -157,69 +114,40 @@ class MentionStream:
         self.as_of = as_of
         self.tables = StreamTables(spark, f"{state_dir}/tables")
 
-    def _log(self, name: str, df: DataFrame, epoch: int) -> str:
-        """Write this batch's part of an append-only log to a folder of its own."""
-        path = f"{self.tables.root}/{name}_log/epoch={epoch}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
-
-    def _read_log(self, name: str, schema, current: str) -> DataFrame:
-        """The log parts recorded by earlier batches plus this batch's part;
-        parts left by a batch that never completed are ignored."""
-        paths = self.tables.paths(f"{name}_log") + [current]
-        return self.spark.read.schema(schema).parquet(*paths)
-
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        if self.tables.applied(epoch) or batch.isEmpty():
-            return
-        spark = self.spark
         t = self.tables
-        new_posts = batch.where(F.col("kind") == "post").select("post.*")
-        new_replies = batch.where(F.col("kind") == "reply").select("reply.*")
-        replies_part = self._log("replies", new_replies, epoch)
-        checked = check_versions(new_posts, self.vocab, self.as_of).checkpoint(eager=True)
-        versions_part = self._log("versions", checked, epoch)
-        replies = self._read_log("replies", schemas.REPLIES, replies_part)
-        versions = self._read_log("versions", checked.schema, versions_part)
-
-        threads = checked.where(F.col("passes")).select(*TEXT_AND_MATCH)
-        texts = (threads.unionByName(version_comment_rows(new_posts, checked, replies, self.vocab)
-                                     .select(*TEXT_AND_MATCH))
-                 .unionByName(arrival_comment_rows(new_replies, versions, self.vocab).select(*TEXT_AND_MATCH)))
-        rows = version_mentions(texts, self.vocab, self.as_of).checkpoint(eager=True)
-        paths: dict[str, str] = {"replies_log": replies_part, "versions_log": versions_part}
-
-        folded = fold_versions(rows)
-        mentions_path = t.write("mentions", merge_mentions(t.read("mentions", schemas.MENTIONS), folded))
-        paths["mentions"] = mentions_path
-        mentions = spark.read.parquet(mentions_path)
-
-        touched = folded.select("entity").distinct()
-        old_stats = t.path("entity_stats")
-        fresh = A.entity_stats(mentions.join(touched, "entity", "left_semi"))
-        if old_stats:
-            fresh = spark.read.parquet(old_stats).join(touched, "entity", "left_anti").unionByName(fresh)
-        paths["entity_stats"] = t.write("entity_stats", fresh)
-
-        state = t.path("late_state")
-        prior_max = spark.read.parquet(state).first()["max_created"] if state else None
-        judged = late_rule(rows, prior_max)
-        on_time = judged.where(F.col("threshold").isNull() | (F.col("created_at") >= F.col("threshold")))
-        counted = t.read("counted_keys", "post_id string, entity string")
-        fresh_keys = on_time.join(counted, ["post_id", "entity"], "left_anti")
-        firsts = fresh_keys.groupBy("post_id", "entity").agg(
-            F.min_by(F.struct("created_at", "sentiment_score", "sentiment_confidence", "sentiment_label"),
-                     "vtime").alias("r")).select("post_id", "entity", "r.*")
-        firsts = firsts.checkpoint(eager=True)
-        paths["daily_parts"] = t.write("daily_parts", add_partials(t.read("daily_parts", DAILY_PARTS),
-                                                                   daily_partials(firsts)))
-        paths["counted_keys"] = t.write("counted_keys", counted.unionByName(firsts.select("post_id", "entity")))
-        batch_max = rows.agg(F.max("created_at").alias("m")).first()["m"]
-        maxima = [x for x in (prior_max, batch_max) if x is not None]
-        new_max = max(maxima) if maxima else None
-        paths["late_state"] = t.write("late_state", spark.createDataFrame(
-            [(new_max,)], "max_created timestamp"))
-        t.record(epoch, paths)
+        if t.applied(epoch) or batch.isEmpty():
+            return
+        parts = {"posts": t.write("posts", batch.where(F.col("kind") == "post").select("post.*")),
+                 "replies": t.write("replies", batch.where(F.col("kind") == "reply").select("reply.*"))}
+        new_posts = self.spark.read.schema(schemas.POSTS).parquet(f"{t.root}/posts/part={parts['posts']}")
+        new_replies = self.spark.read.schema(schemas.REPLIES).parquet(f"{t.root}/replies/part={parts['replies']}")
+        renewed = new_posts.select(F.col("id").alias("post_id")).distinct()
+        answered = new_replies.select("post_id", "id").distinct()
+
+        def affected(comments: DataFrame) -> DataFrame:
+            """Comments of renewed threads and comments with a new copy."""
+            return comments.join(renewed, "post_id", "left_semi").unionByName(
+                comments.join(renewed, "post_id", "left_anti").join(answered, ["post_id", "id"], "left_semi"))
+
+        threads = renewed.union(answered.select("post_id")).distinct().withColumnRenamed("post_id", "id")
+        posts = t.read_log("posts", schemas.POSTS, parts["posts"]).join(threads, "id", "left_semi")
+        replies = affected(t.read_log("replies", schemas.REPLIES, parts["replies"]))
+        whole = renewed.withColumnRenamed("post_id", "thread_id")
+        # Threads that only have new replies yield the rows that are stored already.
+        rows = process_versions(posts.select(*new_posts.columns), replies.select(*new_replies.columns),
+                                self.vocab, self.as_of, scope=affected)
+        rows = rows.where(F.col("is_comment")).unionByName(
+            rows.where(~F.col("is_comment")).join(whole, "thread_id", "left_semi"))
+
+        columns = VERSION_ROWS.fieldNames()
+        single = answered.select(F.col("post_id").alias("thread_id"), F.col("id").alias("post_id"))
+        kept = (t.read("version_rows", VERSION_ROWS).join(whole, "thread_id", "left_anti")
+                .join(single, ["thread_id", "post_id"], "left_anti"))
+        parts["version_rows"] = t.write("version_rows", kept.select(*columns).unionByName(rows.select(*columns)))
+        written = self.spark.read.schema(VERSION_ROWS).parquet(f"{t.root}/version_rows/part={parts['version_rows']}")
+        parts["mentions"] = t.write("mentions", fold_versions(written))
+        t.record(epoch, parts)
 
     def events(self) -> DataFrame:
         """Thread copies and replies as one stream of tagged events."""
@@ -242,10 +170,10 @@ class MentionStream:
         return self.tables.read("mentions", schemas.MENTIONS)
 
     def entity_stats(self) -> DataFrame:
-        return self.tables.read("entity_stats", A.entity_stats(self.mentions()).schema)
+        return A.entity_stats(self.mentions())
 
     def daily(self) -> DataFrame:
-        return daily_from_partials(self.tables.read("daily_parts", DAILY_PARTS))
+        return daily_on_time(self.tables.read("version_rows", VERSION_ROWS))
 
 
 REPLY_HORIZON_MICROS = 7 * 24 * 3600 * 1_000_000
@@ -293,12 +221,17 @@ def dedupe_replies_stream(spark: SparkSession, replies: "FileStream", state_dir:
 
 @dataclass(frozen=True)
 class FileStream:
-    """Parquet files arriving under ``path``, which may be a glob pattern."""
+    """Parquet files arriving under ``path``, which may be a glob pattern, at
+    most ``max_files`` of them in one micro-batch (all that are there if None)."""
 
     path: str
+    max_files: int | None = None
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
-        return spark.readStream.schema(schema).parquet(self.path)
+        reader = spark.readStream.schema(schema)
+        if self.max_files:
+            reader = reader.option("maxFilesPerTrigger", self.max_files)
+        return reader.parquet(self.path)
 
 
 def crawl_streams(base_dir: str) -> tuple[FileStream, FileStream]:
