@@ -189,6 +189,15 @@ def test_toxicity(spark):
     assert all((r["p_toxic"] >= threshold) == (r["doc_id"] % 5 == 0) for r in scored.collect() if r["doc_id"] >= 500)
 
 
+def test_training_texts_are_chosen_by_id(spark):
+    docs = spark.createDataFrame([(i % 40, f"t{i}") for i in range(50)] + [(None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 80, 2)], "doc_id long, toxic int")
+    every = toxicity.training_texts(docs, labels).collect()
+    assert sorted(r["text"] for r in every) == sorted(f"t{i}" for i in range(50) if i % 40 % 2 == 0)
+    some = {r["doc_id"] for r in toxicity.training_texts(docs, labels, max_texts=5).collect()}
+    assert len(some) == 5 and some <= {r["doc_id"] for r in every}
+
+
 def test_text_scores(spark, tokenizer):
     rows = made_up(9, 60)
     learn = {r[0]: r[0] % 4 != 0 for r in rows}

@@ -140,6 +140,16 @@ def fit_chain(labelled: DataFrame, labels: list[str], text: str = "text", key: s
     return links
 
 
+def training_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", max_texts: int = TRAINING_TEXTS) -> DataFrame:
+    """The texts of the first ``max_texts`` labelled ids, in hash order, with their labels (one row per id).
+
+    The ids are chosen before any text moves, so only that many rows are broadcast.
+    """
+    chosen = (labels.join(docs.select(key), key, "left_semi")
+              .orderBy(F.xxhash64(F.col(key).cast("string")), key).limit(max_texts))
+    return docs.join(F.broadcast(chosen), key)
+
+
 def score_chain(docs: DataFrame, chain: list[Link], text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per row, its key and the probability ``p_<label>`` of every label of the chain."""
     slim = docs.select(key, F.col(text).alias("_text"))
@@ -171,7 +181,7 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_corpus(spark, base_dir, "documents").select("doc_id", "text")
     labels = (read_corpus(spark, base_dir, "labels").where("doc_id is not null").groupBy("doc_id")
               .agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic")))
-    chain = fit_chain(docs.join(labels, "doc_id"), ["quality", "toxic"])
+    chain = fit_chain(training_texts(docs, labels), ["quality", "toxic"])
     threshold = next((x.threshold for x in chain if x.label == "toxic"), 1.0)
     out = score_chain(docs, chain)
     for label in ("quality", "toxic"):
