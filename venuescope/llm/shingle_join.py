@@ -38,6 +38,8 @@ SIMILARITY = 75
 KEYS, ORDERS = 40, 3
 PART = 2000
 WORDS, FANOUT = 32, 8  # 2048-bit bitmaps
+#: About this many shingles of other members are compared with one member's at once.
+COMPARED = 1 << 18
 _FACTORS = np.random.default_rng(23).integers(0, 2**32, KEYS * ORDERS, dtype=np.uint32) | np.uint32(1)
 
 
@@ -90,26 +92,30 @@ class SignatureTree:
         return ((100 + SIMILARITY) * overlap >= SIMILARITY * (least[a] + least[others])) & (
             100 * most[a] >= SIMILARITY * least[others]) & (100 * most[others] >= SIMILARITY * least[a])
 
-    def connect(self, a: int, b: int) -> None:
-        """Merge the groups of two members if their sets are similar enough."""
-        if self.group[a] != self.group[b]:
-            x, y = self.sets[a], self.sets[b]
-            shared = len(x) + len(y) - len(np.union1d(x, y))
-            if 100 * shared >= SIMILARITY * (len(x) + len(y) - shared):
+    def connect(self, a: int, others: np.ndarray) -> None:
+        """Merge the group of member ``a`` with those of the other members whose sets are similar enough."""
+        x = self.sets[a]
+        step = max(1, min(64, COMPARED // len(x)))
+        while len(others := others[self.group[others] != self.group[a]]):
+            some, others = others[:step], others[step:]
+            sizes = self.levels[0][1][some]
+            y = np.concatenate([self.sets[b] for b in some.tolist()])
+            same = x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y
+            shared = np.add.reduceat(same, np.cumsum(sizes) - sizes, dtype=np.int64)
+            for b in some[100 * shared >= SIMILARITY * (len(x) + sizes - shared)].tolist():
                 low, high = sorted((self.group[a], self.group[b]))
                 self.group[self.group == high] = low
 
     def join(self) -> np.ndarray:
         """Per set, in the order given, the number of its group."""
         for i in range(len(self.sets) - 1):
-            self.connect(i, i + 1)
+            self.connect(i, np.array([i + 1]))
         stack = [(len(self.levels) - 1, 0, np.zeros(1, np.int64))]
         while stack:
             level, a, others = stack.pop()
             others = others[self.possible(level, a, others)]
             if not level:
-                for b in others[self.group[others] != self.group[a]].tolist():
-                    self.connect(a, b)
+                self.connect(a, others)
                 continue
             width, size = FANOUT ** level, len(self.levels[level - 1][0])
             below = np.concatenate([np.arange(b * FANOUT, min(size, (b + 1) * FANOUT)) for b in others]) if len(others) else others
@@ -118,7 +124,9 @@ class SignatureTree:
                 step = width // FANOUT
                 own = self.group[child * step:(child + 1) * step]
                 if (own == own[0]).all():
-                    rest = rest[[bool((self.group[b * step:(b + 1) * step] != own[0]).any()) for b in rest.tolist()]] if len(rest) else rest
+                    nodes = np.arange(0, len(self.group), step)
+                    least, most = np.minimum.reduceat(self.group, nodes), np.maximum.reduceat(self.group, nodes)
+                    rest = rest[(least[rest] != own[0]) | (most[rest] != own[0])]
                 if len(rest):
                     stack.append((level - 1, child, rest))
         out = np.empty(len(self.sets), np.int64)
