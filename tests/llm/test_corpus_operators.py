@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -208,3 +209,20 @@ def test_text_scores(spark, tokenizer):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(counts[t] > 0 for t in tokens), n)
         assert r["base_score"] == pytest.approx(sum(math.log10((counts[t] + 1) / (n + v + 1)) for t in tokens))
         assert math.isfinite(r["score"]) and r["score"] < 0
+
+
+def test_the_whole_model_learns_from_every_text(spark, tokenizer, monkeypatch):
+    """Made-up texts: 900 copies of one, and a few hundred that share other words."""
+    rng = random.Random(10)
+    words = [f"{a}{b}" for a in ("stone", "river", "cloud", "lamp") for b in ("ly", "ness", "ful", "ing", "ed")]
+    rows = [(i, "one copied line", "x", 1, "y") for i in range(900)]
+    rows += [(900 + i, " ".join(rng.choices(words, k=20)), "x", 1, "y") for i in range(300)]
+    models, fit = [], text_scores.fit_attention
+    monkeypatch.setattr(text_scores, "fit_attention", lambda *a: models.append(fit(*a)) or models[-1])
+    monkeypatch.setattr(text_scores, "BATCH_CHARS", 20_000)
+    out = text_scores.score_texts(frame(spark, rows), F.lit(True), tokenizer).collect()
+    assert sorted(r["doc_id"] for r in out) == list(range(1200))
+    _, _, _, ids, _ = zip(*text_scores.sequences(pa.array([r[1] for r in rows]), tokenizer))
+    counts = np.bincount(np.concatenate(ids), minlength=len(models[0].share)) + 0.05
+    classes = models[0].classes
+    assert np.allclose(models[0].share, np.log(counts / np.bincount(classes, counts)[classes]))

@@ -12,8 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 
 WIDTH, CLASSES, BUCKETS = 16, 64, 8192
+#: Hash codes of neighbouring subwords, and the numbers counted for each subword.
+CODES = 64
+COUNTED = 2 * CODES + 2
 #: Subwords in a window, and how many of them are context that the window before has scored.
 WINDOW, CONTEXT = 32, 8
+#: Scores are held within these bounds, whose exponentials fit single precision.
+LIMIT = 60
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
@@ -32,14 +37,22 @@ def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside, at, -1), inside & ((number == 0)[:, None] | (np.arange(WINDOW) >= CONTEXT))
 
 
-def subword_classes(ids: np.ndarray, n_ids: int, seed: int = 3) -> np.ndarray:
+def count_surroundings(counts: np.ndarray, ids: np.ndarray) -> None:
+    """Add a sequence to a table with one row of ``COUNTED`` numbers per subword.
+
+    A row counts the ids before and after the subword by hash code, its
+    occurrences, and how many of them begin a word.
+    """
+    code, row = ((ids * 2654435761 >> 7) % CODES).astype(np.int32), ids.astype(np.int32) * COUNTED
+    begins = np.append(True, ids[:-1] >= len(counts) // 2)  # the ids of a word's last subword are in the upper half
+    cells = np.sort(np.concatenate((row[1:] + code[:-1], row[:-1] + CODES + code[1:], row + 2 * CODES, row[begins] + 2 * CODES + 1)))
+    first = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    counts.reshape(-1)[cells[first]] += np.diff(np.append(first, len(cells))).astype(counts.dtype)
+
+
+def subword_classes(counts: np.ndarray, around: np.ndarray, seed: int = 3) -> np.ndarray:
     """Cluster subwords by the ids that precede and follow them."""
-    counts = np.bincount(ids, minlength=n_ids)
-    around = np.zeros((n_ids, 2 * 64), np.float32)
-    code = (ids * 2654435761 >> 7) % 64
-    np.add.at(around, (ids[1:], code[:-1]), 1)
-    np.add.at(around, (ids[:-1], 64 + code[1:]), 1)
-    around = np.sqrt(around)
+    around = np.sqrt(around, dtype=np.float32)
     around /= np.maximum(np.linalg.norm(around, axis=1, keepdims=True), 1e-6)
     common = np.flatnonzero(counts >= min(10, counts.max()))
     rng = np.random.default_rng(seed)
@@ -56,6 +69,19 @@ def subword_classes(ids: np.ndarray, n_ids: int, seed: int = 3) -> np.ndarray:
     return np.where(counts > 0, classes, rare)
 
 
+def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (x.reshape(-1, x.shape[-1]) @ matrix).reshape(*x.shape[:-1], -1)
+
+
+def _exponentials(scores: np.ndarray, mask: np.ndarray | None = None) -> None:
+    """Turn scores into shares of 1, in place."""
+    np.clip(scores, -LIMIT, LIMIT, out=scores)
+    if mask is not None:
+        scores += mask
+    np.exp(scores, out=scores)
+    scores /= _times(scores, np.ones((scores.shape[-1], 1), np.float32))
+
+
 @dataclass
 class AttentionModel:
     classes: np.ndarray  # of each subword
@@ -65,16 +91,14 @@ class AttentionModel:
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
-        x = w["embed"][inputs] + w["place"]
-        q, k, v = np.split(x @ w["qkv"], 3, axis=2)
+        x = w["embed"].take(inputs, 0) + w["place"]
+        # Products with one matrix take all windows as one tall matrix, which is several times faster.
+        q, k, v = np.split(_times(x, w["qkv"]), 3, axis=2)
         a = q @ k.transpose(0, 2, 1)
-        a += _MASK
-        a -= a.max(2, keepdims=True)
-        np.exp(a, out=a)
-        a /= a.sum(2, keepdims=True)
+        _exponentials(a, _MASK)
         mixed = a @ v
-        hidden = x + mixed @ w["out"]
-        logits = hidden @ w["to_class"] + w["bias"]
+        hidden = x + _times(mixed, w["out"])
+        logits = _times(hidden, w["to_class"]) + w["bias"]
         return x, q, k, v, a, mixed, hidden, logits
 
     @staticmethod
@@ -93,56 +117,65 @@ class AttentionModel:
             some, scored = at[i:i + 256], own[i:i + 256]
             logits = self._forward(self.inputs(ids, some, first))[-1][scored]
             target = some[scored]
-            top = logits.max(1)
-            total = np.log(np.exp(logits - top[:, None]).sum(1)) + top
-            out[target] = logits[np.arange(len(target)), self.classes[ids[target]]] - total
+            _exponentials(logits)
+            out[target] = np.log(np.maximum(logits[np.arange(len(target)), self.classes[ids[target]]], 1e-37))
         return out + self.share[ids], out
 
 
-def train(ids: np.ndarray, bounds: np.ndarray, n_ids: int, epochs: int = 3, seed: int = 9) -> AttentionModel:
-    """Fit the model to sequences of subword ids by Adam with hand-written gradients."""
+def untrained(counts: np.ndarray, seed: int = 9) -> AttentionModel:
+    """A model with the classes and shares that the table of ``count_surroundings`` gives, and random weights."""
     rng = np.random.default_rng(seed)
-    classes = subword_classes(ids, n_ids)
-    counts = np.bincount(ids, minlength=n_ids) + 0.05
-    share = np.log(counts / np.bincount(classes, counts, CLASSES)[classes])
-    begins = np.append(True, ids[:-1] >= n_ids // 2)  # the ids of a word's last subword are in the upper half
-    opening = np.bincount(classes[ids[begins]], minlength=CLASSES) + 1.0
+    times = counts[:, 2 * CODES]
+    classes = subword_classes(times, counts[:, :2 * CODES])
+    share = np.log((times + 0.05) / np.bincount(classes, times + 0.05, CLASSES)[classes])
+    opening = np.bincount(classes, counts[:, 2 * CODES + 1], CLASSES) + 1.0
     normal = lambda *shape, scale=0.2: rng.normal(0, scale, shape).astype(np.float32)
     w = {"embed": normal(BUCKETS, WIDTH), "place": normal(WINDOW, WIDTH, scale=0.02), "qkv": normal(WIDTH, 3 * WIDTH),
          "out": normal(WIDTH, WIDTH), "to_class": normal(WIDTH, CLASSES), "bias": np.zeros(CLASSES, np.float32)}
-    model = AttentionModel(classes, share, np.log(opening / opening.sum()), w)
+    return AttentionModel(classes, share, np.log(opening / opening.sum()), w)
+
+
+def train(start: AttentionModel, ids: np.ndarray, bounds: np.ndarray, epochs: int, at_once: int, rate: float, seed: int = 9
+          ) -> AttentionModel:
+    """Fit a model's weights to sequences of subword ids by Adam with hand-written gradients.
+
+    Every step takes ``at_once`` windows; the learning rate falls from ``rate`` to 0.
+    """
+    rng = np.random.default_rng(seed)
+    w = {k: v.copy() for k, v in start.weights.items()}
+    model = AttentionModel(start.classes, start.share, start.opening, w)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in w.items()}
     at, own = windows(bounds)
     first = np.zeros(len(ids) + 1, bool)
     first[bounds[:-1]] = True
-    step, total = 0, epochs * -(-len(at) // 64)
+    target = start.classes[ids]
+    flat = lambda m: m.reshape(-1, m.shape[-1])
+    step, total = 0, epochs * -(-len(at) // at_once)
     for _ in range(epochs):
         order = rng.permutation(len(at))
-        for i in range(0, len(order), 64):
-            some, scored = at[order[i:i + 64]], own[order[i:i + 64]]
+        for i in range(0, len(order), at_once):
+            some, scored = at[order[i:i + at_once]], own[order[i:i + at_once]]
             tokens = model.inputs(ids, some, first)
-            x, q, k, v, a, mixed, hidden, logits = model._forward(tokens)
-            error = np.exp(logits - logits.max(2, keepdims=True))
-            error /= error.sum(2, keepdims=True)
+            x, q, k, v, a, mixed, hidden, error = model._forward(tokens)
+            _exponentials(error)
             b, t = np.nonzero(scored)
-            error[b, t, classes[ids[some[b, t]]]] -= 1
+            error[b, t, target[some[b, t]]] -= 1
             error *= (scored / max(1, scored.sum()))[:, :, None].astype(np.float32)
-            flat = lambda m: m.reshape(-1, m.shape[-1])
-            d_hidden = error @ w["to_class"].T
-            d_mixed = d_hidden @ w["out"].T
+            d_hidden = _times(error, w["to_class"].T)
+            d_mixed = _times(d_hidden, w["out"].T)
             d_a = d_mixed @ v.transpose(0, 2, 1)
             d_s = a * (d_a - (a * d_a).sum(2, keepdims=True))
             d_qkv = np.concatenate((d_s @ k, d_s.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_mixed), axis=2)
-            d_x = d_hidden + d_qkv @ w["qkv"].T
-            embed = np.zeros_like(w["embed"])
-            np.add.at(embed, tokens.ravel(), flat(d_x))
+            d_x = d_hidden + _times(d_qkv, w["qkv"].T)
+            cells = (tokens.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
+            embed = np.bincount(cells, d_x.ravel(), BUCKETS * WIDTH).astype(np.float32).reshape(BUCKETS, WIDTH)
             slopes = {"embed": embed, "place": d_x.sum(0), "qkv": flat(x).T @ flat(d_qkv), "out": flat(mixed).T @ flat(d_hidden),
-                      "to_class": flat(hidden).T @ flat(error), "bias": error.sum((0, 1))}
+                      "to_class": flat(hidden).T @ flat(error), "bias": flat(error).sum(0)}
             step += 1
-            rate = 0.01 * (1 - step / (total + 1))
+            now = rate * (1 - step / (total + 1))
             for name, slope in slopes.items():
                 m, s = moments[name]
                 m += 0.1 * (slope - m)
                 s += 0.01 * (slope * slope - s)
-                w[name] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
+                w[name] -= now * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
     return model

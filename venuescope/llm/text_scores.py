@@ -8,9 +8,12 @@ marked, so no word's subwords begin another's and the chances of all words add
 up to at most one. The share of words seen only once estimates how often a new
 word comes up, and weighs the two.
 
-Word counts cover every training text. Texts are dealt into batches of bounded
-size; each batch sends its distinct words once, gets back their counts over the
-corpus, and is then scored. The attention model is fitted to a bounded sample.
+Texts are dealt by id into batches of bounded size and encoded once. Each batch
+sends its distinct words, gets back their counts over the corpus, and is then
+scored. All of the model covers every training text: the counts of words and
+subwords are sums over all batches, and so are the surroundings from which the
+classes follow. The attention weights are fitted to one batch, then from there to
+each of the others on its own, and the mean of these weights is the model's.
 
 Null texts are empty and consist of the end alone. Rows may repeat.
 """
@@ -25,13 +28,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .attention_model import AttentionModel, train
+from .attention_model import COUNTED, AttentionModel, count_surroundings, train, untrained
 from .bpe import default_tokenizer, encoder
 from .texts import id_remainder, located_words, lower_ascii, read_corpus, stored, text_runs
 
 BATCH_CHARS = 6_000_000
-#: The attention model is fitted to this many training texts, taken in hash order.
-SAMPLE_TEXTS = 400
+#: So many batches share a task on average.
+BATCHES_A_TASK = 4
+#: Weights are summed in so many slices.
+SLICES = 32
 END = np.uint64(0x656E64)  # stands for the end among word hashes
 
 
@@ -68,34 +73,70 @@ def sequences(column: pa.Array, tokenizer: str) -> Iterator[tuple[int, np.ndarra
                np.insert(ids, after, end), np.insert(count, begin[1:], 1))
 
 
-def fit_attention(texts: DataFrame, tokenizer: str, max_texts: int = SAMPLE_TEXTS) -> AttentionModel | None:
-    """Fit the attention model to at most ``max_texts`` rows of a ``text`` column."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, begin, ids, count in sequences(batch["text"], tokenizer):
-                at = np.concatenate(([0], np.cumsum(count)))[begin]
-                yield pa.RecordBatch.from_pydict({"ids": [ids[a:b].astype(np.int32).tobytes() for a, b in zip(at, at[1:])]})
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, their bytes ordered by rank: the upper ones are mostly 0 and compress well."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
-    sample = texts.select("text", F.xxhash64("text").alias("at")).where("text is not null").orderBy("at").limit(max_texts)
-    got = [np.frombuffer(x, np.int32) for x in sample.mapInArrow(encode, "ids binary").toArrow()["ids"].to_pylist()]
-    if not got:
-        return None
-    return train(np.concatenate(got).astype(np.int64), np.cumsum([0, *map(len, got)]),
-                 2 * encoder(tokenizer).tokenizer.get_vocab_size() + 1)
 
+def _training_ids(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The subword ids of each batch's training texts, and where each text begins."""
+    for batch in batches:
+        for packed, learn in zip(batch["ids"], batch["learn"]):
+            ids, learn = _unpacked(packed.as_py()), np.frombuffer(learn.as_py(), bool)
+            ids = ids[np.repeat(learn, np.diff(np.flatnonzero(ids == end), prepend=-1))]
+            if len(ids):
+                yield ids, np.append(0, np.flatnonzero(ids == end) + 1)
 
-def _distinct_words(table: pa.Table) -> pa.Table:
-    """A batch's distinct words and how often its training texts have each."""
-    words, weights = [], []
-    learn = table["learn"].to_numpy()
-    for row, data, bounds in text_runs(table["text"]):
-        found, begin, *_ = located_words(data, bounds)
-        own = learn[row:row + len(bounds) - 1]
-        words += [found, np.full(len(own), END)]
-        weights += [np.repeat(own, np.diff(begin)), own]
-    names, of = np.unique(np.concatenate(words), return_inverse=True)
-    n = np.bincount(of, np.concatenate(weights), len(names)).astype(np.int64)
-    return pa.table({"batch": pa.array(np.full(len(names), table["batch"][0].as_py()), pa.int32()), "word": names.view(np.int64), "n": n})
+
+def fit_attention(texts: DataFrame, end: int) -> AttentionModel | None:
+    """Fit the attention model to all training texts of encoded batches."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((end + 1, COUNTED), np.int32)
+        for ids, _ in _training_ids(batches, end):
+            count_surroundings(counts, ids)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"cell": cells.astype(np.int32), "n": counts.reshape(-1)[cells].astype(np.int64)})
+
+    got = texts.select("ids", "learn").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    if not len(got):
+        return None
+    counts = np.zeros((end + 1, COUNTED))
+    counts.reshape(-1)[got["cell"].to_numpy()] = got["n"].to_numpy()
+    model = untrained(counts)
+    first = texts.agg(F.min("batch")).first()[0]
+    alone = texts.where(F.col("batch") != first).isEmpty()
+    for some, settings in ((F.col("batch") == first, (3 if alone else 1, 64, 0.01)), (F.col("batch") != first, (1, 64, 0.003))):
+        model.weights = _mean_weights(texts.where(some), end, model, settings) or model.weights
+    return model
+
+
+def _mean_weights(texts: DataFrame, end: int, start: AttentionModel, settings: tuple[int, int, float]) -> dict[str, np.ndarray] | None:
+    """The mean of the weights fitted to each batch, by number of subwords."""
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = 0.0, 0
+        for ids, bounds in _training_ids(batches, end):
+            weights = train(start, ids, bounds, *settings).weights
+            total = total + len(ids) * np.concatenate([weights[k].ravel() for k in start.weights]).astype(np.float64)
+            n += len(ids)
+        if n:
+            yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()), "n": pa.array([n] * SLICES, pa.int64()),
+                                              "total": [x.tobytes() for x in np.array_split(total, SLICES)]})
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py()) for x in rows["total"])
+        return pa.table({"slice": rows["slice"][:1], "mean": [(total / sum(rows["n"].to_pylist())).tobytes()]})
+
+    sums = texts.select("ids", "learn").mapInArrow(fit, "slice int, n long, total binary")
+    means = dict(map(tuple, sums.groupBy("slice").applyInArrow(add, "slice int, mean binary").collect()))
+    if not means:
+        return None
+    flat = np.frombuffer(b"".join(means[i] for i in range(SLICES))).astype(np.float32)
+    cuts = np.cumsum([w.size for w in start.weights.values()])
+    return {k: x.reshape(w.shape) for (k, w), x in zip(start.weights.items(), np.split(flat, cuts[:-1]))}
 
 
 def score_texts(docs: DataFrame, learn: Column, tokenizer: str, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -106,39 +147,56 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer: str, text: str = "tex
     """
     chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
     n_batches = max(1, math.ceil(chars / BATCH_CHARS))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"),
-                       F.pmod(F.xxhash64(key, text), F.lit(n_batches)).cast("int").alias("batch"))
+    rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), F.xxhash64(key, text).alias("at"))
+            .withColumn("batch", F.pmod("at", F.lit(n_batches)).cast("int")))
     kind = rows.schema["key"].dataType.simpleString()
-    model = fit_attention(rows.where("learn"), tokenizer)
-    words = rows.drop("key").groupBy("batch").applyInArrow(_distinct_words, "batch int, word long, n long")
+    end = 2 * encoder(tokenizer).tokenizer.get_vocab_size()
+
+    def encode(texts: pa.Table) -> pa.Table:
+        """One row with all texts of a batch, and one for each distinct word with its count in training texts."""
+        texts = texts.take(np.argsort(texts["at"].to_numpy(), kind="stable"))
+        _, found, begin, ids, _ = zip(*sequences(texts["text"], tokenizer))
+        learn = texts["learn"].to_numpy()
+        names, of = np.unique(np.concatenate(found), return_inverse=True)
+        n = np.bincount(of, np.repeat(learn, np.concatenate([np.diff(b) for b in begin])), len(names)).astype(np.int64)
+        none = [None] * len(names)
+        return pa.table({
+            "batch": pa.array(np.full(len(names) + 1, texts["batch"][0].as_py()), pa.int32()),
+            "word": pa.array([None, *names.view(np.int64).tolist()], pa.int64()), "n": pa.array([None, *n.tolist()], pa.int64()),
+            "keys": pa.array([texts["key"].to_pylist(), *none], pa.list_(texts["key"].type)),
+            "learn": pa.array([learn.tobytes(), *none], pa.binary()), "ids": pa.array([_packed(np.concatenate(ids)), *none], pa.binary()),
+            "words": pa.array([_packed(of), *none], pa.binary())})
+
+    n_tasks = math.ceil(n_batches / BATCHES_A_TASK)
+    encoded = stored(rows.repartition(n_tasks, "batch").groupBy("batch").applyInArrow(
+        encode, f"batch int, word long, n long, keys array<{kind}>, learn binary, ids binary, words binary"), "encoded")
+    texts = encoded.where("ids is not null").select("batch", "keys", "learn", "ids", "words")
+    model = fit_attention(texts, end)
     same = Window.partitionBy("word")
-    counted = stored(words.select("batch", "word", F.sum("n").over(same).alias("c"),
+    counted = stored(encoded.where("word is not null").select("batch", "word", F.sum("n").over(same).alias("c"),
                                   (F.row_number().over(same.orderBy("batch")) == 1).alias("once")), "words")
     total = counted.where("once and c > 0").agg(F.sum("c").alias("n"), F.count("*").alias("v"), F.count_if(F.col("c") == 1).alias("new")).first()
     n, v, new = total["n"] or 0, total["v"], total["new"]
     known_share = min(0.98, max(0.5, 1 - new / n)) if n else 0.0
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        names, c = counts["word"].to_numpy().view(np.uint64), counts["c"].to_numpy()
-        order = np.argsort(names)
-        names, c = names[order], c[order]
-        out = []
-        for _, found, begin, ids, count in sequences(texts["text"], tokenizer):
-            own = c[np.searchsorted(names, found)]
-            starts = np.cumsum(count) - count
-            fit, chance = np.ones(len(found)), np.zeros(len(found))
-            if model is not None:
-                subwords, classes = model.score(ids, np.append(starts, len(ids))[begin])
-                fit = np.exp(classes[starts] - model.opening[model.classes[ids[starts]]])
-                chance = np.exp(np.add.reduceat(subwords, starts))
-            mixed = np.log10(np.maximum(known_share * fit * own / max(n, 1) + (1 - known_share) * chance, 1e-300))
-            base = np.log10((own + 1) / (n + v + 1))
-            out.append([np.diff(begin), *[np.add.reduceat(x, begin[:-1]) for x in ((own > 0).astype(np.int64), base, mixed)]])
-        size, known, base, mixed = map(np.concatenate, zip(*out))
-        return pa.table({"key": texts["key"], "n_tokens": size, "n_known": known, "train_tokens": np.full(len(size), n),
-                         "base_score": base, "score": mixed})
-
-    return (rows.select("key", "text", "batch").groupBy("batch").cogroup(counted.select("batch", "word", "c").groupBy("batch"))
+        c = counts["c"].to_numpy()[np.argsort(counts["word"].to_numpy().view(np.uint64))]
+        own, ids = c[_unpacked(texts["words"][0].as_py())], _unpacked(texts["ids"][0].as_py())
+        last = np.flatnonzero(ids >= end // 2)  # subwords that end a word
+        starts = np.append(0, last[:-1] + 1)
+        begin = np.append(0, np.flatnonzero(ids[last] == end) + 1)
+        fit, chance = np.ones(len(own)), np.zeros(len(own))
+        if model is not None:
+            subwords, classes = model.score(ids, np.append(starts, len(ids))[begin])
+            fit = np.exp(classes[starts] - model.opening[model.classes[ids[starts]]])
+            chance = np.exp(np.add.reduceat(subwords, starts))
+        mixed = np.log10(np.maximum(known_share * fit * own / max(n, 1) + (1 - known_share) * chance, 1e-300))
+        base = np.log10((own + 1) / (n + v + 1))
+        known, base, mixed = (np.add.reduceat(x, begin[:-1]) for x in ((own > 0).astype(np.int64), base, mixed))
+        return pa.table({"key": texts["keys"].combine_chunks().flatten(), "n_tokens": np.diff(begin), "n_known": known,
+                         "train_tokens": np.full(len(known), n), "base_score": base, "score": mixed})
+
+    return (texts.select("batch", "keys", "ids", "words").groupBy("batch").cogroup(counted.select("batch", "word", "c").groupBy("batch"))
             .applyInArrow(score, f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
             .withColumnRenamed("key", key))
 
