@@ -66,6 +66,15 @@ def test_repeated_passages(spark):
     assert repeated_text.remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_many_texts_without_an_id(spark):
+    """Enough made-up texts that 24 bits could not tell them apart."""
+    rows = spark.range(30_000).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.sha2(F.col("id").cast("string"), 256), F.lit("-"),
+                                      F.sha2((-F.col("id") - 1).cast("string"), 256)).alias("text"))
+    places = repeated_text._places(rows, "doc_id", "text")
+    assert places.select("_doc", "_tag").distinct().count() == 30_000
+    assert repeated_text.remove_repeats(rows).where("n_removed > 0").isEmpty()
+
+
 def test_groups_of_similar_documents(spark):
     rows = made_up(2)
     sets = []

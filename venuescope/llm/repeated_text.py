@@ -99,7 +99,7 @@ def stretches(data: np.ndarray, bounds: np.ndarray, inside: int = COARSE) -> tup
 def _places(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Each row's place in the order of documents: its id and a tag telling rows with one id apart."""
     return docs.select("*", F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("_doc"),
-                       F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND(F.lit((1 << 24) - 1)).cast("int").alias("_tag"))
+                       F.xxhash64(F.coalesce(text, F.lit(""))).alias("_tag"))
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +114,11 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     for row, data, bounds in text_runs(batch["_text"], CACHE_BYTES))
         for row, start, part, first, more, anchor, content, repeats in runs:
             row = row[part]
-            out.append((anchor.view(np.int64), content.view(np.int64), doc[row], (start[part] + first).astype(np.int32),
-                        (tag[row] << 7 | more << 1 | repeats).astype(np.int32)))
+            out.append((anchor.view(np.int64), content.view(np.int64), doc[row], tag[row], (start[part] + first).astype(np.int32),
+                        (more << 1 | repeats).astype(np.int8)))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
-                                             ["anchor", "content", "doc", "first", "tail"])
+                                             ["anchor", "content", "doc", "tag", "first", "tail"])
 
 
 def _edges(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -143,9 +143,8 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     lone = False  # whether the held row's predecessor has another anchor
 
     def marks(rows: np.ndarray, edge: bool) -> pa.RecordBatch:
-        mark = rows[:, 3] << 8 | (rows[:, 4] >> 1 & 63) << 1 | int(edge)
-        return pa.RecordBatch.from_arrays([pa.array(rows[:, 2]), pa.array((rows[:, 4] >> 7).astype(np.int32)), pa.array(mark)],
-                                          ["_doc", "_tag", "mark"])
+        mark = rows[:, 4] << 8 | (rows[:, 5] >> 1) << 1 | int(edge)
+        return pa.RecordBatch.from_arrays([pa.array(rows[:, 2]), pa.array(rows[:, 3]), pa.array(mark)], ["_doc", "_tag", "mark"])
 
     for batch in batches:
         if not len(batch):
@@ -162,7 +161,7 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held is not None:
             new = np.vstack((held, new))
         alone = np.append(lone if held is not None else False, new[1:, 0] != new[:-1, 0])
-        edge = ~(alone[:-1] & alone[1:]) | (new[:-1, 4] & 1 == 1)
+        edge = ~(alone[:-1] & alone[1:]) | (new[:-1, 5] & 1 == 1)
         yield marks(new[:-1][edge], True)
         held, lone = new[-1:], bool(alone[-1])
     if held is not None:
@@ -218,10 +217,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", as_
     place = ["_doc", "_tag"]
 
     def sorted_out(rows: DataFrame, label: str) -> DataFrame:
-        order = ["anchor", "content", "doc", "first"]
-        found = (rows.mapInArrow(_stretch_rows, "anchor long, content long, doc long, first int, tail int")
+        order = ["anchor", "content", "doc", "tag", "first"]
+        found = (rows.mapInArrow(_stretch_rows, "anchor long, content long, doc long, tag long, first int, tail byte")
                  .repartitionByRange(*order).sortWithinPartitions(*order))
-        return stored(found.mapInArrow(_sort_out, "_doc long, _tag int, mark long")
+        return stored(found.mapInArrow(_sort_out, "_doc long, _tag long, mark long")
                       .groupBy(place).agg(F.collect_set("mark").alias("marks")), label)
 
     def with_edges(marks: DataFrame) -> DataFrame:
@@ -229,8 +228,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", as_
 
     coarse = sorted_out(texts, "stretches")
     fine = sorted_out(with_edges(coarse), "edges")
-    new = stored(with_edges(fine).mapInArrow(_edge_strings, "anchor long, whole long, _doc long, at int, _tag int")
-                 .groupBy("anchor", "whole").agg(F.min(F.struct("_doc", "at", "_tag")).alias("first"))
+    new = stored(with_edges(fine).mapInArrow(_edge_strings, "anchor long, whole long, _doc long, at int, _tag long")
+                 .groupBy("anchor", "whole").agg(F.min(F.struct("_doc", "_tag", "at")).alias("first"))
                  .groupBy(F.col("first._doc").alias("_doc"), F.col("first._tag").alias("_tag"))
                  .agg(F.collect_list("first.at").alias("_new")), "new")
     repeated = coarse.select(*place, F.filter("marks", lambda m: m % 2 == 0).alias("marks"))
