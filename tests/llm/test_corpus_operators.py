@@ -66,6 +66,15 @@ def test_repeated_passages(spark):
     assert repeated_text.remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_repeated_rows_keep_their_text(spark):
+    rng = random.Random(11)
+    a, b = (" ".join(f"w{rng.randrange(999)}" for _ in range(90)) for _ in range(2))  # made up
+    rows = [(1, a, "", 0, ""), (1, a, "", 0, ""), (2, a + b, "", 0, ""), (2, a + b, "", 0, "")]
+    for n in (1, 4):
+        out = repeated_text.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(n), as_text=True)
+        assert sorted((r["doc_id"], r["kept"]) for r in out.collect()) == [(1, a), (1, a), (2, b), (2, b)]
+
+
 def test_many_texts_without_an_id(spark):
     """Enough made-up texts that 24 bits could not tell them apart."""
     rows = spark.range(30_000).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.sha2(F.col("id").cast("string"), 256), F.lit("-"),

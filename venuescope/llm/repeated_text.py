@@ -103,8 +103,13 @@ def _places(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches of whole texts, or of the edges that ``marks`` names in them."""
+    """The stretches of whole texts, or of the edges that ``marks`` names in them; repeated rows count once."""
+    seen: set[tuple[int, int]] = set()
     for batch in batches:
+        places = zip(batch["_doc"].to_pylist(), batch["_tag"].to_pylist())
+        new = [not (place in seen or seen.add(place)) for place in places]
+        if not all(new):
+            batch = batch.filter(pa.array(new, pa.bool_()))
         doc, tag = batch["_doc"].to_numpy(), batch["_tag"].to_numpy()
         out = []
         if "marks" in batch.schema.names:
@@ -139,7 +144,7 @@ def _edges(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
 def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of sorted stretches, report the repeated ones and those to be compared string by string."""
     held: np.ndarray | None = None  # the last new content: what follows it is not known yet
-    before = None  # anchor and content of the last row
+    before = None  # the last row
     lone = False  # whether the held row's predecessor has another anchor
 
     def marks(rows: np.ndarray, edge: bool) -> pa.RecordBatch:
@@ -151,9 +156,12 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         rows = np.column_stack([c.to_numpy().astype(np.int64) for c in batch.columns])
         previous = np.vstack((rows[:1] if before is None else before, rows[:-1]))
+        other = (rows != previous).any(1)  # equal rows are one stretch of a row that another task holds again
+        other[0] |= before is None
         fresh = (rows[:, :2] != previous[:, :2]).any(1)
         fresh[0] |= before is None
         before = rows[-1:]
+        rows, fresh = rows[other], fresh[other]
         yield marks(rows[~fresh], False)
         new = rows[fresh]
         if not len(new):
