@@ -166,6 +166,19 @@ def test_neighbours(spark):
     assert found[50] == list(range(51, 61))
 
 
+def test_long_vectors_find_neighbours(spark):
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(500, 64))
+    x[:200:20] *= 8
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(list)
+    for r in neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0")).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append(r["vec_id"])
+    assert {q: len(n) for q, n in found.items()} == dict.fromkeys(range(0, 500, 10), 10)
+    few = neighbours.nearest_neighbours(vectors.where("vec_id < 4"), vectors.where("vec_id = 0"))
+    assert few.count() == 3
+
+
 def test_benchmark_items(spark):
     rng = random.Random(6)
     words = [f"v{i}" for i in range(500)]

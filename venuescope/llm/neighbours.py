@@ -4,7 +4,9 @@ Every table hashes a vector to a bucket by a few random projections cut into
 slots of equal width. A query also visits the buckets next to its own, in the
 order of how likely they are to hold near vectors: a bucket's cost is the
 squared distance from the query to the slot borders that must be crossed. The
-candidates of all tables are merged and ranked by exact Euclidean distance.
+candidates of all tables are merged and ranked by exact Euclidean distance. A
+query whose buckets hold too few rows, such as one much longer than the others,
+is then compared with all rows.
 
 Queries are hashed in blocks of bounded size, and each block meets every row of
 the indexed table where that row lies: the vectors are never shuffled, a bucket
@@ -22,7 +24,7 @@ import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .texts import read_corpus
+from .texts import read_corpus, stored
 
 QUERIES_PER_BLOCK = 4096
 ROWS_AT_ONCE = 2048
@@ -96,10 +98,13 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _nearest(x: np.ndarray, ids: np.ndarray, block: tuple, k: int, hashing: Hashing) -> np.ndarray:
-    """Rows (query, id, distance) of the k nearest candidates of each query among ``x``."""
+    """Rows (query, id, distance) of the k nearest candidates of each query among ``x``.
+
+    Without probes in the block, all rows are candidates.
+    """
     queries, query_ids, probes, scale = block
-    candidate = np.zeros((len(queries), len(x)), bool)
-    for table in range(hashing.tables):
+    candidate = np.full((len(queries), len(x)), probes is None)
+    for table in range(hashing.tables if probes is not None else 0):
         keys, at = np.unique(hashing.keys(np.floor(hashing.slots(table, x, scale))), return_inverse=True)
         found = np.minimum(np.searchsorted(keys, probes[table]), len(keys) - 1)
         visited = np.zeros((len(queries), len(keys)), bool)
@@ -143,7 +148,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, key:
                 blocks[size] = (x, part["id"].to_numpy(), [hashing.probe_keys(t, x, scale) for t in range(hashing.tables)],
                                 scale)
 
-        def search(batches: Iterator[pa.RecordBatch], blocks: dict = blocks) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], blocks: dict) -> Iterator[pa.RecordBatch]:
             best: dict[tuple[int, int], list[tuple[float, int]]] = {}
             for batch in batches:
                 sizes = pc.list_value_length(batch["x"]).to_numpy(zero_copy_only=False)
@@ -162,7 +167,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, key:
                 "query_id": pa.array([r[0] for r in flat], pa.int64()), key: pa.array([r[1] for r in flat], pa.int64()),
                 "score": pa.array([r[2] for r in flat], pa.float64())})
 
-        found.append(rows.mapInArrow(search, f"query_id long, `{key}` long, score double"))
+        schema = f"query_id long, `{key}` long, score double"
+        near = stored(rows.mapInArrow(partial(search, blocks=blocks), schema), "neighbours")
+        found.append(near)
+        enough = near.groupBy("query_id").agg(F.count_distinct(key).alias("n")).where(F.col("n") >= k).select("query_id").toArrow()
+        enough = enough["query_id"].to_numpy()
+        short = {size: (x[own], ids[own], None, scale) for size, (x, ids, _, scale) in blocks.items()
+                 if (own := ~np.isin(ids, enough)).any()}
+        if short:
+            found.append(rows.mapInArrow(partial(search, blocks=short), schema))
     merged = reduce(DataFrame.union, found).groupBy("query_id", key).agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", key))
     return merged.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", key, "score")
