@@ -179,6 +179,13 @@ def test_long_vectors_find_neighbours(spark):
     assert few.count() == 3
 
 
+def test_neighbours_among_repeated_rows():
+    ids = np.array([1] * 20 + [2, 3])
+    block = np.ones((1, 2)), np.array([0]), None, 1.0
+    near = neighbours._nearest(np.column_stack((ids, ids)).astype(float), ids, block, 2, neighbours.Hashing())
+    assert ids[near[:, 1].astype(int)].tolist() == [1, 2]
+
+
 def test_benchmark_items(spark):
     rng = random.Random(6)
     words = [f"v{i}" for i in range(500)]

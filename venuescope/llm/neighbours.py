@@ -113,11 +113,12 @@ def _nearest(x: np.ndarray, ids: np.ndarray, block: tuple, k: int, hashing: Hash
         candidate |= visited[:, at]
     candidate &= query_ids[:, None] != ids
     squares, out = (x * x).sum(1), []
+    enough = 4 * k * int(np.unique(ids, return_counts=True)[1].max())  # so many rows hold 4k ids at least
     for q in range(len(queries)):
         rows = np.flatnonzero(candidate[q])
-        if len(rows) > 4 * k:
+        if len(rows) > enough:
             rough = squares[rows] - 2 * (x[rows] @ queries[q])
-            limit = np.partition(rough, 4 * k - 1)[4 * k - 1]
+            limit = np.partition(rough, enough - 1)[enough - 1]
             rows = rows[rough <= limit + 1e-9 * (1 + squares[rows] + abs(limit))]
         distance = np.sqrt(((x[rows] - queries[q]) ** 2).sum(1))
         best = np.lexsort((ids[rows], distance))
