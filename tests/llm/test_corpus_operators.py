@@ -101,6 +101,13 @@ def test_groups_of_similar_documents(spark):
         assert set(map(tuple, shingle_join.link_documents(frame(spark, rows), part=part).collect())) == want
 
 
+def test_groups_linked_by_a_text_without_an_id(spark):
+    text = lambda a: " ".join(f"w{i}" for i in range(a, a + 100))  # made up
+    rows = [(1, text(0), "", 0, ""), (None, text(12), "", 0, ""), (2, text(24), "", 0, ""), (None, "on its own", "", 0, "")]
+    groups = [(r["doc_id"], r["component_id"]) for r in shingle_join.link_documents(frame(spark, rows)).collect()]
+    assert collections.Counter(groups) == collections.Counter([(1, 1), (None, 1), (2, 1), (None, None)])
+
+
 def test_encoding_round_trip(spark, tokenizer):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer)

@@ -144,9 +144,9 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys: list = [None] * len(sets)
             for i, own in zip(new, family_keys([sets[i] for i in new]) if new else []):
                 keys[i] = own
-            yield pa.RecordBatch.from_arrays([batch["key"].slice(first, len(sets)), pa.array(list(map(len, sets)), pa.int64()),
+            yield pa.RecordBatch.from_arrays([batch["key"].slice(first, len(sets)), batch["row"].slice(first, len(sets)), pa.array(list(map(len, sets)), pa.int64()),
                                               pa.array(names, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                                             ["key", "n_shingles", "member", "keys"])
+                                             ["key", "row", "n_shingles", "member", "keys"])
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,19 +185,22 @@ def _join_parts(rows: DataFrame) -> DataFrame:
 
 def link_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", part: int = PART) -> DataFrame:
     """One row per document: its key, ``n_shingles`` and ``component_id``, the
-    smallest key among the documents it is connected with, itself included."""
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    smallest key among the documents it is connected with, itself included.
+
+    Rows without a key link others too; ``component_id`` is null where all are without one.
+    """
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
     kind = docs.schema["key"].dataType.simpleString()
-    known = stored(docs.mapInArrow(_members, f"key {kind}, n_shingles long, member long, keys array<long>"), "members")
+    known = stored(docs.mapInArrow(_members, f"key {kind}, row long, n_shingles long, member long, keys array<long>"), "members")
     keys = known.where("keys is not null").select("member", F.explode("keys").alias("at"))
     shared = keys.groupBy("at").agg(F.min("member").alias("first"), F.max("member").alias("last")).where("first < last")
     pairs = keys.join(shared, "at").select(F.col("member").alias("a"), F.col("first").alias("b"))
     family = connected_components(pairs).withColumnsRenamed({"node": "member", "root": "family"})
 
     sizes = family.groupBy("family").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
-    place = (known.where("member is not null").groupBy("member").agg(F.min("key").alias("key"))
+    place = (known.where("member is not null").groupBy("member").agg(F.min("row").alias("row"))
              .join(family, "member").join(sizes, "family"))
-    texts = stored(docs.join(place, "key"), "families")
+    texts = stored(docs.join(place, "row"), "families")
     own = F.pmod(F.xxhash64("member"), F.col("parts")).cast("int")
     # The family's first member takes part everywhere.
     spread = F.when(F.col("member") == F.col("family"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))
