@@ -10,7 +10,7 @@ Documents with the same ``m`` form a stratum, in which an impact depends on ``tf
 alone. So the index keeps, per stratum and word, lists of documents by ``tf``, and
 an impact is computed once per ``tf``. The highest ``tf`` of each word bounds what
 any document of the stratum can score: strata are visited from the highest bound
-down, until the bound falls below the score of the last hit that would be kept.
+down, and only for queries whose last hit so far scores no more than their bound.
 
 Words are the longest runs of ASCII letters, digits and characters beyond ASCII, A-Z
 lower-cased; they are known by 64-bit hashes. Null and empty texts have none:
@@ -145,26 +145,41 @@ class QueryBlock:
 class Piece:
     """A piece of a stratum as the words of a query block see it."""
 
-    def __init__(self, row: dict, terms: np.ndarray):
-        own = np.frombuffer(row["terms"], np.uint64)
-        self.row, self.ends = row, np.concatenate(([0], np.frombuffer(row["ends"], np.uint32))).astype(np.int64)
+    def __init__(self, batch: pa.RecordBatch, row: int, terms: np.ndarray):
+        self.batch, self.row = batch, row
+        own = self.read("terms", np.uint64)
         self.low, self.high = np.searchsorted(own, terms, "left"), np.searchsorted(own, terms, "right")
 
-    def open(self) -> None:
-        """Compute the impact of every list, and the best one of every queried word."""
-        tfs, which = np.unique(np.frombuffer(self.row["tfs"], np.uint32), return_inverse=True)
+    def read(self, column: str, kind: type) -> np.ndarray:
+        return np.frombuffer(self.batch[column][self.row].as_buffer(), kind)
+
+    def ends(self) -> np.ndarray:
+        """Where the lists end, after a leading 0."""
+        return np.concatenate((np.zeros(1, np.uint32), self.read("ends", np.uint32)))
+
+    def impacts(self, tfs: np.ndarray) -> np.ndarray:
         tfs = tfs.astype(np.int64)
-        self.impacts = (10**9 * tfs // (1000 * tfs + 12 * self.row["m"]))[which]
-        self.best = np.where(self.high > self.low, self.impacts[self.high - 1], 0)
-        self.docs, self.members = np.frombuffer(self.row["docs"], np.int64), np.frombuffer(self.row["members"], np.uint32)
+        return 10**9 * tfs // (1000 * tfs + 12 * self.batch["m"][self.row].as_py())
+
+    def best(self) -> np.ndarray:
+        """The highest impact of every queried word, that of its highest ``tf``."""
+        return np.where(self.high > self.low, self.impacts(self.read("tfs", np.uint32)[self.high - 1]), 0)
+
+    def open(self) -> None:
+        """Read the documents and give each occurrence its impact, computed once per ``tf``."""
+        tfs, which = np.unique(self.read("tfs", np.uint32), return_inverse=True)
+        ends = self.ends()
+        self.occurrences = np.repeat(self.impacts(tfs)[which], np.diff(ends))
+        self.first, self.last = ends[self.low], ends[self.high]
+        self.docs, self.members = self.read("docs", np.int64), self.read("members", np.uint32)
 
     def scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The score of every document of the piece."""
         out = np.zeros(len(self.docs), np.int64)
-        for low, high, weight in zip(self.low[terms].tolist(), self.high[terms].tolist(), weights.tolist()):
-            if high > low:
-                ends = self.ends[low:high + 1]
-                out[self.members[ends[0]:ends[-1]]] += np.repeat(weight * self.impacts[low:high], np.diff(ends))
+        held = self.high[terms] > self.low[terms]
+        terms = terms[held]
+        for first, last, weight in zip(self.first[terms].tolist(), self.last[terms].tolist(), weights[held].tolist()):
+            out[self.members[first:last]] += weight * self.occurrences[first:last]
         return out
 
 
@@ -182,9 +197,10 @@ def _document_counts(index: WordIndex, block: QueryBlock) -> dict[int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(block.terms), np.int64)
         for batch in batches:
-            for row in batch.to_pylist():
-                piece = Piece(row, block.terms)
-                total += piece.ends[piece.high] - piece.ends[piece.low]
+            for row in range(len(batch)):
+                piece = Piece(batch, row, block.terms)
+                ends = piece.ends().astype(np.int64)
+                total += ends[piece.high] - ends[piece.low]
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(block.terms[some].view(np.int64)), pa.array(total[some])], ["term", "df"])
 
@@ -197,21 +213,22 @@ def _search_block(index: WordIndex, block: QueryBlock, number: int, k: int) -> D
         none = np.zeros(0, np.int64)
         top = [(none, none)] * len(block.ids)
         for batch in batches:
-            pieces = [Piece(row, block.terms) for row in batch.to_pylist()]
-            for piece in pieces:
-                piece.open()
             # The most that any document of a piece can score, per piece and query.
-            bounds = np.array([np.add.reduceat(p.best[block.at] * block.weights, block.starts[:-1]) for p in pieces])
-            for query in range(len(block.ids) if pieces else 0):
-                own = slice(block.starts[query], block.starts[query + 1])
-                for at in np.argsort(-bounds[:, query], kind="stable").tolist():
-                    scores, docs = top[query]
-                    least = int(scores[-1]) if len(scores) == k else 1
-                    if bounds[at, query] < least:
-                        break
-                    got = pieces[at].scores(block.at[own], block.weights[own])
-                    kept = got >= least
-                    top[query] = _best(np.concatenate((scores, got[kept])), np.concatenate((docs, pieces[at].docs[kept])), k)
+            bounds = np.zeros((len(batch), len(block.ids)), np.int64)
+            for row in range(len(batch)):
+                bounds[row] = np.add.reduceat(Piece(batch, row, block.terms).best()[block.at] * block.weights, block.starts[:-1])
+            # One piece is open at a time, those that promise most come first.
+            for row in np.argsort(-bounds.max(1, initial=0), kind="stable").tolist():
+                least = np.array([s[-1] if len(s) == k else 1 for s, _ in top])
+                wanted = np.flatnonzero(bounds[row] >= least).tolist()
+                if wanted:
+                    piece = Piece(batch, row, block.terms)
+                    piece.open()
+                for query in wanted:
+                    own = slice(block.starts[query], block.starts[query + 1])
+                    got = piece.scores(block.at[own], block.weights[own])
+                    kept = got >= least[query]
+                    top[query] = _best(*(np.concatenate(pair) for pair in zip(top[query], (got[kept], piece.docs[kept]))), k)
         sizes = [len(s) for s, _ in top]
         query = np.repeat(np.arange(len(top)), sizes)
         scores, docs = (np.concatenate([none, *(t[i] for t in top)]) for i in (0, 1))
