@@ -18,7 +18,8 @@ such documents don't count and are never found, such queries find nothing.
 Repeated documents are documents of their own; repeated queries are one. Ids are
 whole numbers; documents without one come last among equal scores.
 
-Large strata are cut into pieces of bounded size, dealt out evenly. Queries are
+Large strata are cut into pieces with about as many words each, so long documents
+weigh no more than short ones on a task. Queries are
 held by the tasks that read the index, in blocks of bounded size, and each task
 returns only the best hits of its strata.
 """
@@ -66,7 +67,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(terms, pa.binary()), pa.array(counts, pa.binary())], ["id", "n", "terms", "counts"])
 
 
-def _invert(m: int, bags: list[tuple[int, bytes, bytes]]) -> tuple:
+def _invert(m: int, bags: list[tuple[int, pa.Buffer, pa.Buffer]]) -> tuple:
     """One piece of a stratum: its documents listed by word and number of occurrences."""
     terms = [np.frombuffer(t, np.uint64) for _, t, _ in bags]
     tfs = np.concatenate([np.frombuffer(c, np.uint32) for *_, c in bags])
@@ -80,22 +81,23 @@ def _invert(m: int, bags: list[tuple[int, bytes, bytes]]) -> tuple:
 
 
 def _strata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces of strata from bags that come in the order of m."""
+    """Pieces of strata from bags that come piece by piece."""
     names = [c.split(" ")[0] for c in STRATUM.split(", ")]
     kinds = [pa.int64()] + [pa.binary()] * 5
 
     def piece() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(_invert(at, held), kinds)], names)
 
-    at, held, size = None, [], 0
+    at, part, held = None, None, []
     for batch in batches:
-        for m, doc, terms, counts in zip(*(batch[c].to_pylist() for c in ("m", "id", "terms", "counts"))):
-            if held and (m != at or size >= PIECE):
+        columns = [batch[c] for c in ("id", "terms", "counts")]
+        for row, key in enumerate(zip(batch["m"].to_pylist(), batch["part"].to_pylist())):
+            if held and key != (at, part):
                 yield piece()
-                held, size = [], 0
-            at = m
-            held.append((NO_ID if doc is None else doc, terms, counts))
-            size += len(counts) // 4
+                held = []
+            at, part = key
+            doc, terms, counts = (c[row] for c in columns)
+            held.append((doc.as_py() if doc.is_valid else NO_ID, terms.as_buffer(), counts.as_buffer()))
     if held:
         yield piece()
 
@@ -114,9 +116,12 @@ def build_index(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Wor
     bags = stored(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(_bags, BAG), "bags")
     n_docs, n_words = bags.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     m = F.expr(f"75L + (25L * n * {n_docs}L) div {max(1, n_words)}L")
-    # The hash spreads a large stratum over several tasks.
-    dealt = bags.select(m.alias("m"), "id", "terms", "counts", F.xxhash64("id", "terms").alias("h"))
-    strata = dealt.repartitionByRange("m", "h").sortWithinPartitions("m", "h").drop("h").mapInArrow(_strata, STRATUM)
+    bags = bags.withColumn("m", m)
+    # One small row per stratum: into how many pieces it is cut.
+    parts = bags.groupBy("m").agg(F.ceil(F.sum(F.length("counts") / 4) / PIECE).alias("parts"))
+    dealt = (bags.join(parts, "m").withColumn("part", F.pmod(F.xxhash64("id", "terms"), F.col("parts")))
+             .select("m", "part", "id", "terms", "counts"))
+    strata = dealt.repartition("m", "part").sortWithinPartitions("m", "part").mapInArrow(_strata, STRATUM)
     return WordIndex(stored(strata, "strata"), n_docs, n_words)
 
 
