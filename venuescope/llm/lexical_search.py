@@ -39,8 +39,8 @@ from pyspark.sql import functions as F
 from .texts import read_corpus, stored, text_runs, word_hashes
 
 HITS = 20
-#: Occurrences of words in documents that one piece of a stratum holds, about.
-PIECE = 1 << 17
+#: Words of documents that one piece of a stratum holds, about.
+PIECE = 1 << 18
 #: Characters of query text that a task holds at a time.
 BLOCK_CHARS = 500_000
 NO_ID = 2**63 - 1
@@ -50,6 +50,14 @@ _IS_WORD = np.zeros(256, bool)
 _IS_WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
+def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of a batch have how many words, if any."""
+    for batch in batches:
+        sizes = [np.diff(word_hashes(data, bounds, _IS_WORD)[1]) for _, data, bounds in text_runs(batch["text"])]
+        n, docs = np.unique(np.concatenate(sizes or [np.zeros(0, np.int64)]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(n[n > 0]), pa.array(docs[n > 0])], ["n", "docs"])
+
+
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each text with their counts, for texts that have any."""
     for batch in batches:
@@ -113,14 +121,14 @@ class WordIndex:
 
 def build_index(docs: DataFrame, text: str = "text", key: str = "doc_id") -> WordIndex:
     """Index every document, each whole."""
-    bags = stored(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(_bags, BAG), "bags")
-    n_docs, n_words = bags.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    m = F.expr(f"75L + (25L * n * {n_docs}L) div {max(1, n_words)}L")
-    bags = bags.withColumn("m", m)
-    # One small row per stratum: into how many pieces it is cut.
-    parts = bags.groupBy("m").agg(F.ceil(F.sum(F.length("counts") / 4) / PIECE).alias("parts"))
-    dealt = (bags.join(parts, "m").withColumn("part", F.pmod(F.xxhash64("id", "terms"), F.col("parts")))
-             .select("m", "part", "id", "terms", "counts"))
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    # Small tables, whose size Spark knows once they are written: documents by length, and pieces by stratum.
+    lengths = stored(texts.select("text").mapInArrow(_lengths, "n long, docs long").groupBy("n").agg(F.sum("docs").alias("docs")), "lengths")
+    n_docs, n_words = lengths.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in (F.col("docs"), F.col("docs") * F.col("n")))).first()
+    m = F.expr(f"75L + (25L * n * {n_docs}L) div {max(1, n_words)}L").alias("m")
+    pieces = stored(lengths.groupBy(m).agg(F.ceil(F.sum(F.col("docs") * F.col("n")) / PIECE).alias("parts")), "pieces")
+    dealt = (texts.mapInArrow(_bags, BAG).select(m, "id", "terms", "counts").join(pieces, "m")
+             .withColumn("part", F.pmod(F.xxhash64("id", "terms"), F.col("parts"))).select("m", "part", "id", "terms", "counts"))
     strata = dealt.repartition("m", "part").sortWithinPartitions("m", "part").mapInArrow(_strata, STRATUM)
     return WordIndex(stored(strata, "strata"), n_docs, n_words)
 
