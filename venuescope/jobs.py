@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from threading import Lock
 
@@ -31,6 +31,7 @@ from .operators import threads as T
 from .operators import validation as V
 from .plans import mention_jobs as M
 from .plans import store as S
+from .plans import upkeep
 from .session import ensure_utc, new_run_dir
 from .sources.tables import open_tables
 
@@ -45,6 +46,9 @@ RESTRICTED_VENUES = ("Harbourlight Taproom", "The Wren", "Spot 42")
 PIVOT_VENUES = ("Harbourlight Taproom", "The Wren")
 LOOKUP_VENUE = "Harbourlight Taproom"
 RANKED_METRICS = ("mentions", "sentiment", "confidence", "negative_count", "avg_sentiment", "bogus")
+# The standard revision of the sentiment lexicon.
+REVISED_TERMS = {"waited": -1.5, "recommended": 2.5}
+REMOVED_TERMS = ("cold",)
 BATCH_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=UTC)
 
 log = logging.getLogger(__name__)
@@ -572,6 +576,26 @@ def load_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.load_full_refresh(store, _basic_mentions(spark, base_dir))
 
 
+def backfill_store(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Build the stored tables quarter by quarter; goes on where an earlier run under ``root`` stopped."""
+    return upkeep.backfill(spark, root or new_run_dir(spark, "backfill"), *crawl(spark, base_dir), vocabulary(spark, base_dir))
+
+
+def purge_deleted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the streamed mentions, then remove those of texts since deleted on the forum."""
+    store = S.TableStore(spark, new_run_dir(spark, "store"))
+    upkeep.load_mentions(store, stream_mentions(spark, base_dir))
+    return upkeep.purge_deleted(store, *crawl(spark, base_dir))
+
+
+def rescore_mentions(spark: SparkSession, base_dir: str, changed: Mapping[str, float] = REVISED_TERMS,
+                     removed: Sequence[str] = REMOVED_TERMS) -> DataFrame:
+    """Score the stored mentions anew after a revision of the lexicon, and report what changed."""
+    store = S.TableStore(spark, new_run_dir(spark, "store"))
+    upkeep.load_mentions(store, stored_mentions(spark, base_dir))
+    return upkeep.rescore_mentions(store, vocabulary(spark, base_dir), changed, removed)
+
+
 # ---------------------------------------------------------------------------
 # Human labels and the blended score
 

@@ -126,17 +126,19 @@ def mention_id(post_id: Column, entity: Column) -> Column:
 
 def process_posts(posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
                   as_of: dt.datetime = DEFAULT_AS_OF, gate: GateConfig = GateConfig(),
-                  cut: Stager = checkpointed) -> ProcessedBatch:
+                  cut: Stager = checkpointed, only: DataFrame | None = None) -> ProcessedBatch:
     """Validated job: validate, gate, match, tag and score threads and their
     comments into mention rows, with rejects and a quality report.
 
     ``cut`` materialises the deduplicated threads, the checked threads and
     the scored texts. Each is reused by several branches, and cutting there
     keeps filters on derived columns from being re-evaluated below them.
+    ``only`` limits the run to threads with these ids (column ``id``).
     """
     threads = cut(T.dedupe_posts(posts))
+    chosen = threads if only is None else threads.join(only, "id", "left_semi")
     checked = with_matches(T.thread_text_rows(
-        threads, *[F.col(c) for c in ("id", "selftext", "created_utc")]), vocab)
+        chosen, *[F.col(c) for c in ("id", "selftext", "created_utc")]), vocab)
     checked = checked.withColumn(
         "errors", V.error_codes(*V.post_rules(as_of, check_comments=False)))
     checked = content.with_gate(checked, vocab, gate).drop("gate_passes", "relevance")

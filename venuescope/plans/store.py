@@ -1,12 +1,16 @@
 """Stored tables and the load jobs that maintain them.
 
-Tables live as Parquet under a store root, one folder per table. Parquet has
-no transactional MERGE, so every upsert computes the table's next version
-from the current one and the batch, writes it to a new folder, and only
-then makes it current; a version being read is never overwritten. Replaying
-a batch therefore produces the same next version, which keeps the loads
-idempotent. Run-log tables are appended, keyed by run id, so a replayed run
-appends nothing.
+Tables live as Parquet under a store root. Parquet has no transactional MERGE,
+so a change writes new folders next to the old ones and then makes them current
+with one record; a version being read is never overwritten. Replaying a batch
+produces the same tables, which keeps the loads idempotent. Run-log tables are
+appended, keyed by run id, so a replayed run appends nothing.
+
+The mention table lies in hash buckets of its text ids, each with a version of
+its own: a load reads and rewrites only the buckets that hold texts of its batch.
+Next to them lie sums per bucket, day and venue. Venue statistics and the daily
+rollup are added up from these, so neither needs the mention table, and removed or
+changed mentions count no longer as soon as their bucket is summed again.
 
 Merges are equi-joins on the natural key with presence flags rather than
 ``coalesce``, since a new NULL score must replace an old value.
@@ -15,7 +19,9 @@ Merges are equi-joins on the natural key with presence flags rather than
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,46 +44,79 @@ DAILY = ("date date, entity string, mention_count bigint, avg_sentiment double,
          "positive_count bigint, negative_count bigint, neutral_count bigint")
 
 
-VERSIONS = "table string, number long, path string"
+SUMS = ("date date, entity string, mentions bigint, scored bigint, score_sum double, confidence_sum double, "
+        "positive_count bigint, negative_count bigint, neutral_count bigint, "
+        "first_mention timestamp, last_mention timestamp")
+VERSIONS = "table string, number long, path string, bucket int, buckets int"
+
+#: Folder of each changed bucket of a table (None where it holds no rows); a table that is not in buckets has the one bucket None.
+Parts = dict[int | None, str | None]
 
 
 @dataclass
 class TableStore:
-    """Versioned Parquet tables under ``root``. Each version folder is written
-    once and then recorded in a list beside the tables, from which a later
-    process takes the current versions. A store has one writer at a time."""
+    """Versioned Parquet tables under ``root``. Every folder is written once and
+    then recorded in a list beside the tables, from which a later process takes
+    the current ones. A store has one writer at a time, and keeps the number of
+    ``buckets`` it began with: enough that one holds some hundred megabytes."""
 
     spark: SparkSession
     root: str
-    current: dict[str, str] = field(default_factory=dict)
+    buckets: int = 64
+    parts: dict[str, Parts] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        # One row per table reaches the driver.
-        newest = (read_or_empty(self.spark, f"{self.root}/versions", VERSIONS)
-                  .groupBy("table").agg(F.max_by("path", "number").alias("path"), F.max("number").alias("number")))
-        rows = newest.collect()
-        self.current = {r["table"]: f"{self.root}/{r['path']}" for r in rows}
+        # One row per table and bucket reaches the driver.
+        rows = (read_or_empty(self.spark, f"{self.root}/versions", VERSIONS).groupBy("table", "bucket")
+                .agg(F.max_by("path", "number").alias("path"), F.max("number").alias("number"),
+                     F.max("buckets").alias("buckets")).collect())
+        for r in rows:
+            self.parts.setdefault(r["table"], {})[r["bucket"]] = r["path"]
+            self.buckets = r["buckets"] or self.buckets
         self._recorded = max((r["number"] for r in rows), default=0)
 
-    def _record(self, name: str, folder: str) -> None:
-        self._recorded += 1
-        self.spark.createDataFrame([(name, self._recorded, f"{name}/{folder}")], VERSIONS) \
-            .coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
-        self.current[name] = f"{self.root}/{name}/{folder}"
+    @property
+    def current(self) -> dict[str, str]:
+        """Folders of the tables that are not in buckets."""
+        return {name: f"{self.root}/{p[None]}" for name, p in self.parts.items() if None in p}
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        path = self.current.get(name)
-        if path is None:
+    def record(self, changes: dict[str, Parts]) -> None:
+        """Make written folders current, all at once."""
+        self._recorded += 1
+        rows = [(name, self._recorded, path, bucket, self.buckets) for name, p in changes.items() for bucket, path in p.items()]
+        self.spark.createDataFrame(rows, VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
+        for name, parts in changes.items():
+            self.parts[name] = self.parts.get(name, {}) | parts
+
+    def stage(self, name: str, df: DataFrame) -> Parts:
+        """Write the next version of a whole table without making it current."""
+        folder = f"{name}/v-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        return {None: folder}
+
+    def stage_buckets(self, name: str, df: DataFrame, touched: Iterable[int]) -> Parts:
+        """Write the next version of the ``touched`` buckets from rows with a ``bucket``, without making it current."""
+        if not touched:
+            return {}
+        folder = f"{name}/v-{uuid.uuid4().hex[:12]}"
+        df.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
+        files = self.spark.read.schema(df.schema).parquet(f"{self.root}/{folder}").inputFiles()
+        held = {int(b) for f in files for b in re.findall(r"/bucket=(\d+)/", f)}
+        return {b: f"{folder}/bucket={b}" if b in held else None for b in touched}
+
+    def read(self, name: str, schema=None, only: Iterable[int] | None = None, staged: Parts | None = None) -> DataFrame:
+        """A table, or ``only`` some buckets of it, as it would be with the ``staged`` parts."""
+        parts = self.parts.get(name, {}) | (staged or {})
+        paths = [f"{self.root}/{p}" for b, p in parts.items() if p and (only is None or b in only)]
+        if not paths:
             if schema is None:
                 raise KeyError(name)
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and make it current."""
-        folder = f"v-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{folder}")
-        self._record(name, folder)
+        self.record({name: self.stage(name, df)})
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, key: str) -> DataFrame:
@@ -87,8 +126,8 @@ class TableStore:
         stored = read_or_empty(self.spark, path, rows.schema)
         rows.join(stored.select(key).distinct(), key, "left_anti").select(*rows.columns) \
             .write.mode("append").parquet(path)
-        if name not in self.current:
-            self._record(name, "log")
+        if name not in self.parts:
+            self.record({name: {None: f"{name}/log"}})
         return self.read(name)
 
 
@@ -164,11 +203,10 @@ def merge_entities(venues: DataFrame, batch: DataFrame) -> DataFrame:
     ).select(*[c.split(" ")[0] for c in VENUES.split(", ")])
 
 
-def refresh_entities(venues: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Statistics of every venue with stored mentions, recomputed from the
-    whole mention table in one aggregate; other venues keep their values.
-    first_mention stays as maintained by ``merge_entities``."""
-    stats = A.entity_stats(mentions).withColumnRenamed("first_mention", "_first") \
+def refresh_entities(venues: DataFrame, stats: DataFrame) -> DataFrame:
+    """Statistics of every venue with stored mentions; other venues keep their
+    values. first_mention stays as maintained by ``merge_entities``."""
+    stats = stats.withColumnRenamed("first_mention", "_first") \
         .withColumn("_has", F.lit(True))
     joined = venues.join(stats.select("entity", "_has", *[F.col(c).alias(f"n_{c}") for c in stats.columns
                                                            if c not in ("entity", "_has")]),
@@ -184,16 +222,67 @@ def refresh_entities(venues: DataFrame, mentions: DataFrame) -> DataFrame:
     )
 
 
-def recompute_daily(daily: DataFrame, mentions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+def recompute_daily(daily: DataFrame, rollup: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                     days: int = 7) -> DataFrame:
-    """Rollup rows dated from as_of's date minus ``days`` are recomputed from
-    the whole mention table; older rows stay."""
+    """Rows dated from as_of's date minus ``days`` are taken from the ``rollup``
+    of all stored mentions; older rows stay."""
     cutoff = A.midnight(as_of).date() - dt.timedelta(days=days)
-    recent = A.daily_sentiment(mentions.where(F.to_date("created_at") >= A.date_lit(cutoff)))
+    recent = rollup.where(F.col("date") >= A.date_lit(cutoff))
     kept = daily.where(F.col("date") < A.date_lit(cutoff))
     return kept.unionByName(recent.select(*kept.columns))
 
 
+def in_buckets(mentions: DataFrame, buckets: int) -> DataFrame:
+    return mentions.withColumn("bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int"))
+
+
+def touched_buckets(store: TableStore, keys: DataFrame) -> list[int]:
+    """Buckets that hold the texts ``post_id`` of ``keys``."""
+    return sorted(r["bucket"] for r in in_buckets(keys.select("post_id"), store.buckets).select("bucket").distinct().collect())
+
+
+def mention_sums(mentions: DataFrame) -> DataFrame:
+    """What the statistics of the rows' buckets add up from, per day and venue."""
+    label = F.col("sentiment_label")
+    return mentions.groupBy("bucket", F.to_date("created_at").alias("date"), "entity").agg(
+        F.count(F.lit(1)).alias("mentions"), F.count("sentiment_score").alias("scored"),
+        F.sum("sentiment_score").alias("score_sum"), F.sum(F.coalesce("sentiment_confidence", F.lit(0.0))).alias("confidence_sum"),
+        *[F.count_if(label == name).alias(f"{name}_count") for name in ("positive", "negative", "neutral")],
+        F.min("created_at").alias("first_mention"), F.max("created_at").alias("last_mention"))
+
+
+def _measures() -> list[Column]:
+    """The standard measures of a group of sums."""
+    return [F.sum("mentions").alias("mention_count"), F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("avg_sentiment"),
+            (F.sum("confidence_sum") / F.sum("mentions")).alias("avg_confidence"),
+            *[F.sum(f"{name}_count").alias(f"{name}_count") for name in ("positive", "negative", "neutral")]]
+
+
+def venue_stats(sums: DataFrame) -> DataFrame:
+    """``entity_stats`` of the mentions behind the sums."""
+    return sums.groupBy("entity").agg(*_measures(), F.min("first_mention").alias("first_mention"),
+                                      F.max("last_mention").alias("last_mention"))
+
+
+def daily_rollup(sums: DataFrame) -> DataFrame:
+    """``daily_sentiment`` of the mentions behind the sums."""
+    return sums.where("date is not null").groupBy("date", "entity").agg(*_measures())
+
+
+def stage_mentions(store: TableStore, rows: DataFrame, touched: Iterable[int]) -> dict[str, Parts]:
+    """Write the touched buckets of the mention table anew, and their sums."""
+    parts = store.stage_buckets("mentions", in_buckets(rows.select(*schemas.MENTION_COLUMNS), store.buckets), touched)
+    written = store.read("mentions", schemas.MENTIONS, touched, parts)
+    return {"mentions": parts,
+            "mention_sums": store.stage_buckets("mention_sums", mention_sums(in_buckets(written, store.buckets)), touched)}
+
+
+def stage_merge(store: TableStore, batch: DataFrame) -> dict[str, Parts]:
+    """Merge a batch into the buckets of the mention table that hold its texts."""
+    touched = touched_buckets(store, batch)
+    return stage_mentions(store, merge_mentions(store.read("mentions", schemas.MENTIONS, touched), batch), touched)
+
+
 def quality_run_row(report: DataFrame, batch: DataFrame, run_id: str,
                     processed_at: dt.datetime) -> DataFrame:
     """One run-log row from a quality report and the batch's mentions."""
@@ -237,10 +326,14 @@ def load_batch(store: TableStore, batch: DataFrame, report: DataFrame, run_id: s
     processed_at = processed_at or as_of
     spark = store.spark
     batch = spark.createDataFrame([], schemas.MENTIONS).unionByName(batch.select(*schemas.MENTION_COLUMNS))
-    mentions = store.publish("mentions", merge_mentions(store.read("mentions", schemas.MENTIONS), batch))
-    venues = store.publish("venues", merge_entities(store.read("venues", VENUES), batch))
-    store.publish("venues", refresh_entities(venues, mentions))
-    store.publish("daily_sentiment", recompute_daily(store.read("daily_sentiment", DAILY), mentions, as_of))
+    changes = stage_merge(store, batch)
+    sums = store.read("mention_sums", SUMS, staged=changes["mention_sums"])
+    venues = refresh_entities(merge_entities(store.read("venues", VENUES), batch), venue_stats(sums))
+    changes["venues"] = store.stage("venues", venues)
+    daily = recompute_daily(store.read("daily_sentiment", DAILY), daily_rollup(sums), as_of)
+    changes["daily_sentiment"] = store.stage("daily_sentiment", daily)
+    store.record(changes)
+    mentions = store.read("mentions", schemas.MENTIONS)
     runs_row = quality_run_row(report, batch, run_id, processed_at)
     runs = store.append("quality_runs", runs_row, "run_id")
     snap = snapshot_row(mentions, runs, as_of, processed_at)
