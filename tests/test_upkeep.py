@@ -64,6 +64,7 @@ def crawl(spark):
         ("r1", "k2", "[deleted] ", epoch(2024, 2, 5), 1, day(2025, 1, 3)),
         ("r2", "k1", "The kiln is superb", epoch(2024, 2, 7), 1, day(2024, 4, 30)),
         ("r3", "k1", "The kiln is snug", epoch(2024, 2, 7), 1, day(2025, 1, 5)),
+        ("r5", "k2", "Lantern was snug", epoch(2024, 2, 7), 1, day(2024, 12, 31)),
         ("r4", "gone", "The kiln is snug", epoch(2024, 2, 7), 1, day(2025, 7, 5))], schemas.REPLIES)
     return posts.unionByName(later).unionByName(last), replies
 
@@ -72,9 +73,10 @@ def test_backfill_goes_on_in_a_new_process(spark, tmp_path, crawl):
     vocab = vocabulary(spark)
     whole = upkeep.backfill(spark, str(tmp_path / "whole"), *crawl, vocab)
     loads = {str(r["quarter"]): tuple(r)[1:] for r in whole.collect()}
-    # k1, its comment, k2, r1 and k3 (two venues); then k1 relabelled and r2; then r3, while k3 loses its text
-    # and is neutral for both venues (a title still names them), and r1 is deleted.
-    assert loads == {"2024-01-01": (6, 6, 0, 6), "2024-04-01": (3, 1, 1, 7), "2025-01-01": (7, 1, 2, 8), "2025-07-01": (0, 0, 0, 8)}
+    # In turn: k1, its comment, k2, r1 and k3 (two venues); then k1 relabelled and r2; then r5,
+    # with k2 and r1; then r3, while k3 loses its text and is neutral for both venues (a title still names them), and r1 is deleted.
+    assert loads == {"2024-01-01": (6, 6, 0, 6), "2024-04-01": (3, 1, 1, 7), "2024-10-01": (3, 1, 0, 8),
+                     "2025-01-01": (8, 1, 2, 9), "2025-07-01": (0, 0, 0, 9)}
     store = S.TableStore(spark, str(tmp_path / "whole"))
     check_statistics(store)
 

@@ -62,7 +62,7 @@ class TableStore:
 
     spark: SparkSession
     root: str
-    buckets: int = 64
+    buckets: int = 16
     parts: dict[str, Parts] = field(default_factory=dict)
 
     def __post_init__(self) -> None:

@@ -62,8 +62,8 @@ def load_quarter(store: S.TableStore, quarter: dt.date, posts: DataFrame, replie
     A quarter loaded before is merged again, which changes nothing where it is
     the latest one; the figures of its first load stay.
     """
-    start, end = (dt.datetime(year, month, 1, tzinfo=dt.timezone.utc) for year, month in (
-        (quarter.year, quarter.month), (quarter.year + quarter.month // 12, (quarter.month + 3) % 12)))
+    start = dt.datetime(quarter.year, quarter.month, 1, tzinfo=dt.timezone.utc)
+    end = (start + dt.timedelta(days=93)).replace(day=1)
     posts, replies = fetched_before(posts, end), fetched_before(replies, end)
     seen = posts.select("id", "fetched_at").unionByName(replies.select(F.col("post_id").alias("id"), "fetched_at"))
     seen = seen.where(F.col("fetched_at") >= ts_literal(start)).select("id").distinct()
