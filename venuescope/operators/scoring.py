@@ -34,7 +34,7 @@ def blank(text: Column) -> Column:
 def with_token_values(texts: DataFrame, vocab: Vocabulary, norm_col: str = "norm",
                       cfg: ValenceConfig = ValenceConfig()) -> DataFrame:
     """Adds _vals (valence per token) and _pols (polarity per token)."""
-    lex = S.lexicon_map(vocab.lexicon)
+    lex = S.lexicon_slots(vocab.lexicon)
     staged = texts.withColumn("_tokens", S.tokens(F.col(norm_col)))
     return staged.select(
         *[c for c in staged.columns if c != "_tokens"],
