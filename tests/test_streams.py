@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from venuescope import schemas
 from venuescope.plans import mention_jobs as M
-from venuescope.streaming.mentions import FileStream, MentionStream, dedupe_replies_stream
+from venuescope.streaming.mentions import (VERSION_ROWS, FileStream, MentionStream, StreamStore, daily_on_time,
+                                           dedupe_replies_stream)
 
 from .fixtures import FETCHED, epoch, three_posts, vocabulary
 
@@ -96,14 +97,68 @@ def test_file_order_does_not_matter(spark, tmp_path):
 
 
 def test_unreadable_manifest_is_an_error(spark, tmp_path):
-    from venuescope.streaming.mentions import StreamTables
-    tables = StreamTables(spark, str(tmp_path))
-    assert tables.recorded().isEmpty()
-    tables.record(1, {"mentions": "p-1"})
-    for f in (tmp_path / "manifest").glob("*.parquet"):
+    store = StreamStore(spark, str(tmp_path))
+    assert not store.applied(1)
+    store.record({"epochs": {1: None}})
+    assert StreamStore(spark, str(tmp_path)).applied(1)
+    for f in (tmp_path / "versions").glob("*.parquet"):
         f.write_bytes(b"deliberately damaged for this test")
     with pytest.raises(Exception):
-        tables.applied(1)
+        StreamStore(spark, str(tmp_path))
+
+
+def test_a_small_batch_leaves_other_buckets_alone(spark, tmp_path):
+    """One late reply to one of many made-up threads."""
+    vocab = vocabulary(spark)
+    posts = three_posts(spark).where("id = 'k3'").withColumn("id", F.explode(F.array(*[F.lit(f"m{i}") for i in range(60)])))
+    write(posts, str(tmp_path / "posts"), "1")
+    write(spark.createDataFrame([], schemas.REPLIES), str(tmp_path / "replies"), "0")
+
+    def run():
+        stream = MentionStream(spark, FileStream(f"{tmp_path}/posts/*"), FileStream(f"{tmp_path}/replies/*"), str(tmp_path / "state"), vocab)
+        stream.run()
+        return stream
+
+    before = run().tables.parts
+    reply = [("r1", "m7", "The kiln is superb", epoch(2024, 2, 7), 1, FETCHED + dt.timedelta(days=3))]
+    write(spark.createDataFrame(reply, schemas.REPLIES), str(tmp_path / "replies"), "1")
+    stream = run()
+    for table_name in ("version_rows", "mentions", "mention_sums"):
+        after = stream.tables.parts[table_name]
+        assert sum(after[b] != before[table_name].get(b) for b in after) == 1
+    assert stream.mentions().count() == 121
+    stats = {r["entity"]: r["mention_count"] for r in stream.entity_stats().collect()}
+    assert stats == {"The Old Kiln": 61, "Marrow Hall": 60}
+
+
+def test_late_mentions_are_ignored(spark):
+    """Made-up version rows: day of fetching, text, day of creation; a mention is late if it
+    is over seven days older than the newest one fetched before."""
+    base = dt.datetime(2025, 3, 1, tzinfo=UTC)
+    cases = [(10, "a", 9.0, 0.5), (10, "b", 1.0, 0.1),  # fetched together: neither is late
+             (11, "c", 2.0, 0.3),  # exactly seven days before a: counts
+             (12, "d", 1.9, 0.9),  # late
+             (13, "b", 1.0, 0.7),  # b counted already, with its first version
+             (14, "e", 20.0, 0.2), (15, "f", 12.9, 0.4), (15, "g", None, 0.6), (16, "d", 13.5, 0.8)]
+    rows = [(1, "Marrow Hall", text, "t", "x", None if made is None else base + dt.timedelta(days=made), score, 1.0, "neutral",
+             None, None, [], "", False, base, base + dt.timedelta(days=fetched), "k") for fetched, text, made, score in cases]
+    out = daily_on_time(spark.createDataFrame(rows, VERSION_ROWS)).collect()
+    assert {(r["date"].isoformat(), r["mention_count"], round(r["avg_sentiment"], 6)) for r in out} == {
+        ("2025-03-10", 1, 0.5), ("2025-03-02", 1, 0.1), ("2025-03-03", 1, 0.3), ("2025-03-21", 1, 0.2), ("2025-03-14", 1, 0.8)}
+
+
+def test_reply_files_may_come_in_any_order(spark, tmp_path):
+    base = dt.datetime(2025, 3, 1, tzinfo=UTC)
+    files = {"a": [("r1", "p", "a", 1.0, 1, base), ("r1", "p", "d", 1.0, 1, base + dt.timedelta(days=30))],
+             "b": [("r2", "p", "late", 1.0, 1, base + dt.timedelta(days=1)), ("r1", "p", "b", 1.0, 1, base + dt.timedelta(days=25))],
+             "c": [("r1", "p", "c", 1.0, 1, base + dt.timedelta(days=8)), ("r1", "p", "a", 1.0, 1, base)]}
+    for order in ("abc", "cba", "bca"):
+        inbox = tmp_path / order
+        for name in order:
+            write(spark.createDataFrame(files[name], schemas.REPLIES), str(inbox), name)
+            kept = dedupe_replies_stream(spark, FileStream(f"{inbox}/*"), str(tmp_path / f"state-{order}"))
+        # The copy of day 30 falls within seven days of that of day 25.
+        assert sorted((r["id"], r["body"]) for r in kept.collect()) == [("r1", "a"), ("r1", "b"), ("r1", "c"), ("r2", "late")]
 
 
 def test_reply_dedupe_stream_matches_rule(spark, tmp_path):

@@ -42,7 +42,7 @@ def test_a_load_rewrites_only_buckets_of_its_texts(spark, tmp_path):
     small = spark.createDataFrame([mention("p7", "A", "new", 0.9, "positive", T2), mention("p7", "B", "u", 0.8, "positive", T2)], schemas.MENTIONS)
     upkeep.load_mentions(store, small)
     changed = {b for b, path in store.parts["mentions"].items() if path != before[b]}
-    written = {f.parent.name for f in (tmp_path / "store" / "mentions").glob("v-*/bucket=*/*.parquet")
+    written = {f.parent.name for f in (tmp_path / "store" / "mentions").glob("part=*/bucket=*/*.parquet")
                if not any(str(p) in str(f) for p in before.values())}
     assert changed == set(S.touched_buckets(store, small)) and written == {f"bucket={b}" for b in changed} and len(changed) == 1
     assert store.read("mentions").count() == 201

@@ -94,14 +94,27 @@ class TableStore:
         df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
         return {None: folder}
 
+    def stage_folder(self, name: str, df: DataFrame) -> str:
+        """Write rows with a ``bucket`` to a new folder, with one folder per bucket in it."""
+        folder = f"{name}/part=v-{uuid.uuid4().hex[:12]}"
+        df.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
+        return folder
+
+    def files(self, folder: str, schema) -> list[str]:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}").inputFiles()
+
+    def read_part(self, folder: str | None, schema) -> DataFrame:
+        """The rows of one written folder, none if there is none."""
+        if folder is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+
     def stage_buckets(self, name: str, df: DataFrame, touched: Iterable[int]) -> Parts:
         """Write the next version of the ``touched`` buckets from rows with a ``bucket``, without making it current."""
         if not touched:
             return {}
-        folder = f"{name}/v-{uuid.uuid4().hex[:12]}"
-        df.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
-        files = self.spark.read.schema(df.schema).parquet(f"{self.root}/{folder}").inputFiles()
-        held = {int(b) for f in files for b in re.findall(r"/bucket=(\d+)/", f)}
+        folder = self.stage_folder(name, df)
+        held = {int(b) for f in self.files(folder, df.schema) for b in re.findall(r"/bucket=(\d+)/", f)}
         return {b: f"{folder}/bucket={b}" if b in held else None for b in touched}
 
     def read(self, name: str, schema=None, only: Iterable[int] | None = None, staged: Parts | None = None) -> DataFrame:
@@ -232,13 +245,13 @@ def recompute_daily(daily: DataFrame, rollup: DataFrame, as_of: dt.datetime = DE
     return kept.unionByName(recent.select(*kept.columns))
 
 
-def in_buckets(mentions: DataFrame, buckets: int) -> DataFrame:
-    return mentions.withColumn("bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int"))
+def in_buckets(rows: DataFrame, buckets: int, key: str = "post_id") -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
 
 
-def touched_buckets(store: TableStore, keys: DataFrame) -> list[int]:
-    """Buckets that hold the texts ``post_id`` of ``keys``."""
-    return sorted(r["bucket"] for r in in_buckets(keys.select("post_id"), store.buckets).select("bucket").distinct().collect())
+def touched_buckets(store: TableStore, keys: DataFrame, key: str = "post_id") -> list[int]:
+    """Buckets that hold rows with the keys."""
+    return sorted(r["bucket"] for r in in_buckets(keys.select(key), store.buckets, key).select("bucket").distinct().collect())
 
 
 def mention_sums(mentions: DataFrame) -> DataFrame:

@@ -9,76 +9,60 @@ for a new reply. The stored version rows of those texts are replaced, and the
 mention table, the venue statistics and the rollup follow from them, so the
 result depends on what has arrived, not on when.
 
-A batch writes new tables and log parts and then records them, with its
-epoch, in an append-only manifest. A batch whose epoch is already recorded is
-skipped, and what an unfinished batch wrote is never read, so replays after a
-failure or restart change nothing; progress through the input is tracked by
-the stream's checkpoint.
+All state lies in hash buckets: the logs by thread, everything else by text. A
+micro-batch reads and writes only the buckets of the threads and texts that it
+touches, and statistics are added up from sums that are stored per bucket.
+
+A batch writes new folders and then records them, with its epoch, at once. A
+batch whose epoch is already recorded is skipped, and what an unfinished batch
+wrote is never read, so replays after a failure or restart change nothing;
+progress through the input is tracked by the stream's checkpoint.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from .. import schemas
 from ..config import DEFAULT_AS_OF, Vocabulary
 from ..operators import analytics as A
 from ..operators.eventlog import running_total
+from ..operators.threads import latest_per_key
+from ..plans import store as S
 from ..plans.mention_jobs import fold_versions, process_versions, version_order
-from ..session import read_or_empty
 
-MANIFEST_SCHEMA = "table string, epoch long, part string"
 LATE_AFTER = "INTERVAL 7 DAYS"
 VERSION_ROWS = StructType([*schemas.MENTIONS.fields, StructField("vtime", TimestampType()),
                            StructField("thread_id", StringType())])
 
 
 @dataclass
-class StreamTables:
-    """Tables of one stream. Every write is a part of its own; the manifest
-    says which parts count."""
-
-    spark: SparkSession
-    root: str
-
-    def recorded(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.root}/manifest", MANIFEST_SCHEMA)
+class StreamStore(S.TableStore):
+    """Tables of one stream, and logs with one part per micro-batch."""
 
     def applied(self, epoch: int) -> bool:
-        return not self.recorded().where(F.col("epoch") == epoch).isEmpty()
-
-    def write(self, table: str, df: DataFrame) -> str:
-        part = f"p-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/part={part}")
-        return part
-
-    def read(self, table: str, schema) -> DataFrame:
-        """The part of ``table`` recorded last."""
-        row = self.recorded().where(F.col("table") == table).agg(F.max_by("part", "epoch").alias("part")).first()
-        if row["part"] is None:
+        return epoch in self.parts.get("epochs", {})
+
+    def log(self, name: str, rows: DataFrame, epoch: int, key: str) -> S.Parts:
+        """Write the rows of a micro-batch to a log, by buckets of ``key``."""
+        folder = self.stage_folder(name, S.in_buckets(rows, self.buckets, key))
+        return {epoch: folder if self.files(folder, rows.schema) else None}
+
+    def read_log(self, name: str, schema: StructType, staged: S.Parts, key: str, threads: DataFrame) -> DataFrame:
+        """Logged rows of some threads, from the buckets that hold them."""
+        only = S.touched_buckets(self, threads.withColumnRenamed(threads.columns[0], key), key)
+        paths = [f"{self.root}/{p}" for p in (self.parts.get(name, {}) | staged).values() if p]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/part={row['part']}")
-
-    def read_log(self, table: str, schema, current: str) -> DataFrame:
-        """All recorded parts of ``table`` and the ``current`` one."""
-        parts = (self.recorded().where(F.col("table") == table).select("part")
-                 .union(self.spark.createDataFrame([(current,)], "part string")))
-        fields = StructType([*schema.fields, StructField("part", StringType())])
-        rows = self.spark.read.schema(fields).parquet(f"{self.root}/{table}")
-        return rows.join(parts, "part", "left_semi").drop("part")
-
-    def record(self, epoch: int, parts: dict[str, str]) -> None:
-        self.spark.createDataFrame([(table, epoch, part) for table, part in parts.items()], MANIFEST_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
+        in_parts = StructType([*schema.fields, StructField("bucket", IntegerType())])
+        rows = (self.spark.read.schema(in_parts).option("basePath", f"{self.root}/{name}").parquet(*paths)
+                .where(F.col("bucket").isin(only)))
+        return rows.join(threads.toDF(key), key, "left_semi").select(*schema.fieldNames())
 
 
 def late_rule(rows: DataFrame) -> DataFrame:
@@ -112,16 +96,15 @@ class MentionStream:
         self.state_dir = state_dir
         self.vocab = vocab
         self.as_of = as_of
-        self.tables = StreamTables(spark, f"{state_dir}/tables")
+        self.tables = StreamStore(spark, f"{state_dir}/tables")
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         t = self.tables
         if t.applied(epoch) or batch.isEmpty():
             return
-        parts = {"posts": t.write("posts", batch.where(F.col("kind") == "post").select("post.*")),
-                 "replies": t.write("replies", batch.where(F.col("kind") == "reply").select("reply.*"))}
-        new_posts = self.spark.read.schema(schemas.POSTS).parquet(f"{t.root}/posts/part={parts['posts']}")
-        new_replies = self.spark.read.schema(schemas.REPLIES).parquet(f"{t.root}/replies/part={parts['replies']}")
+        logs = {"posts": t.log("posts", batch.where(F.col("kind") == "post").select("post.*"), epoch, "id"),
+                "replies": t.log("replies", batch.where(F.col("kind") == "reply").select("reply.*"), epoch, "post_id")}
+        new_posts, new_replies = (t.read_part(logs[n][epoch], s) for n, s in (("posts", schemas.POSTS), ("replies", schemas.REPLIES)))
         renewed = new_posts.select(F.col("id").alias("post_id")).distinct()
         answered = new_replies.select("post_id", "id").distinct()
 
@@ -130,24 +113,27 @@ class MentionStream:
             return comments.join(renewed, "post_id", "left_semi").unionByName(
                 comments.join(renewed, "post_id", "left_anti").join(answered, ["post_id", "id"], "left_semi"))
 
-        threads = renewed.union(answered.select("post_id")).distinct().withColumnRenamed("post_id", "id")
-        posts = t.read_log("posts", schemas.POSTS, parts["posts"]).join(threads, "id", "left_semi")
-        replies = affected(t.read_log("replies", schemas.REPLIES, parts["replies"]))
+        threads = renewed.union(answered.select("post_id")).distinct()
+        posts = t.read_log("posts", schemas.POSTS, logs["posts"], "id", threads)
+        replies = affected(t.read_log("replies", schemas.REPLIES, logs["replies"], "post_id", threads))
         whole = renewed.withColumnRenamed("post_id", "thread_id")
         # Threads that only have new replies yield the rows that are stored already.
-        rows = process_versions(posts.select(*new_posts.columns), replies.select(*new_replies.columns),
-                                self.vocab, self.as_of, scope=affected)
+        rows = process_versions(posts, replies, self.vocab, self.as_of, scope=affected)
         rows = rows.where(F.col("is_comment")).unionByName(
             rows.where(~F.col("is_comment")).join(whole, "thread_id", "left_semi"))
 
+        # The logs name every text that these threads ever had.
+        own = posts.join(renewed.toDF("id"), "id", "left_semi")
+        texts = own.select("id").union(own.select(F.explode("comments.id"))).union(replies.select("id")).toDF("post_id")
+        touched = S.touched_buckets(t, texts)
         columns = VERSION_ROWS.fieldNames()
         single = answered.select(F.col("post_id").alias("thread_id"), F.col("id").alias("post_id"))
-        kept = (t.read("version_rows", VERSION_ROWS).join(whole, "thread_id", "left_anti")
+        kept = (t.read("version_rows", VERSION_ROWS, touched).join(whole, "thread_id", "left_anti")
                 .join(single, ["thread_id", "post_id"], "left_anti"))
-        parts["version_rows"] = t.write("version_rows", kept.select(*columns).unionByName(rows.select(*columns)))
-        written = self.spark.read.schema(VERSION_ROWS).parquet(f"{t.root}/version_rows/part={parts['version_rows']}")
-        parts["mentions"] = t.write("mentions", fold_versions(written))
-        t.record(epoch, parts)
+        new = S.in_buckets(kept.select(*columns).unionByName(rows.select(*columns)), t.buckets)
+        versions = t.stage_buckets("version_rows", new, touched)
+        mentions = fold_versions(t.read("version_rows", VERSION_ROWS, touched, versions))
+        t.record(logs | S.stage_mentions(t, mentions, touched) | {"version_rows": versions, "epochs": {epoch: None}})
 
     def events(self) -> DataFrame:
         """Thread copies and replies as one stream of tagged events."""
@@ -170,53 +156,52 @@ class MentionStream:
         return self.tables.read("mentions", schemas.MENTIONS)
 
     def entity_stats(self) -> DataFrame:
-        return A.entity_stats(self.mentions())
+        return S.venue_stats(self.tables.read("mention_sums", S.SUMS))
 
     def daily(self) -> DataFrame:
         return daily_on_time(self.tables.read("version_rows", VERSION_ROWS))
 
 
-REPLY_HORIZON_MICROS = 7 * 24 * 3600 * 1_000_000
-
-
-def _keep_new_copies(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per reply id: keep a copy unless an earlier kept copy was fetched at
-    most seven days before it. State: the fetch time of the last kept copy."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(frames), ignore_index=True)
-    rows = rows.sort_values(["fetched_at", "post_id", "body", "created_utc", "score"],
-                            na_position="first", kind="mergesort")
-    last = state.get[0] if state.exists else None
-    keep = []
-    for ts in rows["fetched_at"]:
-        micros = pd.Timestamp(ts).value // 1000
-        if last is None or micros - last > REPLY_HORIZON_MICROS:
-            keep.append(True)
-            last = micros
-        else:
-            keep.append(False)
-    state.update((last,))
-    state.setTimeoutTimestamp(last // 1000 + REPLY_HORIZON_MICROS // 1000)
-    kept = rows[keep]
-    if len(kept):
-        yield kept[["id", "post_id", "body", "created_utc", "score", "fetched_at"]]
+def one_per_fetch(replies: DataFrame) -> DataFrame:
+    """Of the copies of a reply with the same fetch time, one, whatever their order."""
+    return latest_per_key(replies, ["id", "fetched_at"], [F.asc_nulls_first(c) for c in ("post_id", "body", "created_utc", "score")])
+
+
+def new_copies(copies: DataFrame) -> DataFrame:
+    """Copies that count: each later than the one that counted before it by more
+    than the horizon. ``copies`` holds all fetch times of its replies."""
+    def add(kept, time):
+        last = F.try_element_at(kept, F.lit(-1))
+        return F.when(last.isNull() | (time > last + F.expr(LATE_AFTER)), F.concat(kept, F.array(time))).otherwise(kept)
+
+    times = F.aggregate(F.sort_array(F.collect_list("fetched_at")), F.array().cast("array<timestamp>"), add)
+    kept = copies.groupBy(F.col("id").alias("_id")).agg(times.alias("_times")).select("_id", F.explode("_times").alias("_time"))
+    return copies.join(kept, F.col("id").eqNullSafe(F.col("_id")) & (F.col("fetched_at") == F.col("_time")), "left_semi")
 
 
 def dedupe_replies_stream(spark: SparkSession, replies: "FileStream", state_dir: str) -> DataFrame:
-    """Drop redelivered replies within a seven-day horizon, as a stream with
-    per-id state; returns the kept rows written by the stream."""
-    source = replies.read(spark, schemas.REPLIES).withWatermark("fetched_at", "7 days")
-    kept = source.groupBy("id").applyInPandasWithState(
-        _keep_new_copies, schemas.REPLIES, "last_kept long", "append",
-        GroupStateTimeout.EventTimeTimeout)
-    out = f"{state_dir}/kept"
-    query = (kept.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .outputMode("append").trigger(availableNow=True).start())
+    """The replies without copies fetched again within seven days.
+
+    Files may come in any order: an older copy that arrives late counts, and then
+    others may not. So the copies seen are stored in buckets of their ids, and a
+    micro-batch decides anew for the buckets that hold its replies.
+    """
+    store = StreamStore(spark, f"{state_dir}/tables")
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        if store.applied(epoch) or batch.isEmpty():
+            return
+        touched = S.touched_buckets(store, batch, "id")
+        known = one_per_fetch(store.read("copies", schemas.REPLIES, touched).unionByName(batch))
+        copies = store.stage_buckets("copies", S.in_buckets(known, store.buckets, "id"), touched)
+        kept = new_copies(store.read("copies", schemas.REPLIES, touched, copies))
+        store.record({"copies": copies, "kept": store.stage_buckets("kept", S.in_buckets(kept, store.buckets, "id"), touched),
+                      "epochs": {epoch: None}})
+
+    query = (replies.read(spark, schemas.REPLIES).writeStream.foreachBatch(apply)
+             .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(schemas.REPLIES).parquet(out)
+    return store.read("kept", schemas.REPLIES)
 
 
 @dataclass(frozen=True)
