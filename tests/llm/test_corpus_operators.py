@@ -142,7 +142,9 @@ def test_token_files(spark, tokenizer, tmp_path):
     assert (packed.values() == ends).all() and all(packed.select(i) == ends[i] for i in range(0, 2000, 7))
 
 
-def test_url_rules(spark):
+@pytest.mark.parametrize("most", [url_filter.CASCADE_RULES, 1])
+def test_url_rules(spark, monkeypatch, most):
+    monkeypatch.setattr(url_filter, "CASCADE_RULES", most)
     rules = {"org/": "allow", "shop.org/de/": "block", "www.shop.org/de/": "allow", "net/x/": "block"}
     urls = ["https://shop.org/de/1", "https://WWW.Shop.org/de/1?q", "http://a.b.shop.org/de", "http://myshop.org/de/", "ftp://q.net/x/#a",
             "net/x/", None, "", "http://net", "http://org/#/de/", "http://shop.org?/de/"]
@@ -217,6 +219,9 @@ def test_languages(spark):
     out = language_id.identify_languages(docs.where("doc_id >= 100"), model, keep=("doc_id", "lang")).collect()
     assert all(r["lang_pred"] == ("und" if r["doc_id"] >= 900 else r["lang"]) and 0 <= r["score"] <= 1 for r in out)
     assert language_id.fit_languages(docs.limit(0)) is None
+    # Repeated rows and other partitions give the same model.
+    again = language_id.fit_languages(docs.where("doc_id < 100").unionByName(docs.where("doc_id < 30")).repartition(5))
+    assert again.languages == model.languages and np.array_equal(again.weights, model.weights)
 
 
 def test_toxicity(spark):

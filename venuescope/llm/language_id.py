@@ -98,21 +98,27 @@ def train(shares: np.ndarray, labels: list[str], width: int = 16, epochs: int =
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                   max_texts: int = TRAINING_TEXTS) -> LanguageModel | None:
-    """Train on at most ``max_texts`` rows with a text and a language; None if there are none."""
+    """Train on at most ``max_texts`` rows with a text and a language; None if there are none.
+
+    The rows are chosen by hashes before any text moves, so the chosen texts alone do,
+    and no task gathers them. Repeated rows are one.
+    """
+    order = ["at", "lang", "hash"]
     rows = (labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
             .select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"),
-                    F.xxhash64(F.col(key).cast("string")).alias("at"))
-            .orderBy("at", "lang", F.xxhash64("text")).limit(max_texts))
+                    F.xxhash64(F.col(key).cast("string")).alias("at"), F.xxhash64(text).alias("hash")))
+    chosen = rows.select(order).orderBy(order).limit(max_texts).distinct()
+    rows = rows.join(F.broadcast(chosen), order).dropDuplicates(order)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in text_runs(batch["text"]):
                 shares = subword_shares(data, bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["lang"].slice(first, len(shares)), pa.array([x.tobytes() for x in shares], pa.binary())],
-                    ["lang", "shares"])
+                    [*(batch[c].slice(first, len(shares)) for c in order), pa.array([x.tobytes() for x in shares], pa.binary())],
+                    [*order, "shares"])
 
-    got = rows.mapInArrow(features, "lang string, shares binary").toArrow()
+    got = rows.mapInArrow(features, "at long, lang string, hash long, shares binary").toArrow().sort_by([(c, "ascending") for c in order])
     if not len(got):
         return None
     shares = np.frombuffer(b"".join(got["shares"].to_pylist()), np.float32).reshape(-1, BUCKETS)

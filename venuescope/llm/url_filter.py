@@ -11,6 +11,9 @@ keys that pass the second, and so on until none is left. Going down the levels
 until one says no gives exact membership for every key of the corpus, without a
 join: the filters are small bit arrays inside the query's own expressions.
 
+Long rule lists are split into several cascades, each of which tells its own rules
+from all other keys; a key is listed if one of them says so.
+
 Null URLs, or URLs without ``://``, have an empty host and path and fit no rule.
 """
 
@@ -18,15 +21,16 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import read_corpus
+from .texts import read_corpus, stored
 
 HASHES = 3
-#: The filters travel with the query's expressions: a rule needs about 6 bytes of them.
-MAX_RULES = 200_000
+#: Rules that one cascade holds at most; each needs about 6 bytes of the query's expressions.
+CASCADE_RULES = 200_000
 
 
 @dataclass(frozen=True)
@@ -68,15 +72,22 @@ def member(key: Column, cascade: list[Level]) -> Column:
     return answer
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
-    """Filters that tell the ``key`` values of ``listed`` from all others of ``universe``."""
+def build_cascades(listed: DataFrame, universe: DataFrame) -> list[list[Level]]:
+    """Cascades that together tell the ``key`` values of ``listed`` from all others of ``universe``."""
     listed = listed.where("key is not null").distinct()
-    n = listed.count()
-    if not n:
+    parts = math.ceil(listed.count() / CASCADE_RULES)
+    if not parts:
         return []
-    if n > MAX_RULES:
-        raise ValueError(f"{n} listed keys; the filters are built for at most {MAX_RULES}")
-    others = universe.where("key is not null").distinct().join(F.broadcast(listed), "key", "left_anti")
+    # Read by every level, so the corpus is read once.
+    universe = stored(universe.where("key is not null").distinct(), "url-keys")
+    part = F.pmod(F.xxhash64("key"), F.lit(parts))
+    return [build_cascade(listed.where(part == i), universe) for i in range(parts)]
+
+
+def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
+    """Filters for distinct keys: which of the ``universe`` are ``listed``."""
+    n = listed.count()
+    others = universe.join(F.broadcast(listed), "key", "left_anti")
     rest = others.count()
     cascade: list[Level] = []
     inside, outside = listed, others
@@ -116,10 +127,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", key: s
         for k in labels for n in lengths])) if rules else F.array().cast("array<string>")
     universe = parts.select(F.explode(candidates).alias("key"))
     listed = spark.createDataFrame([(r,) for r in rules], "key string")
-    cascade = build_cascade(listed, universe)
-    if not cascade:
+    cascades = build_cascades(listed, universe)
+    if not cascades:
         return parts.select(key, "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
-    fitting = F.filter(candidates, lambda k: k.isNotNull() & member(k, cascade))
+    fitting = F.filter(candidates, lambda k: k.isNotNull() & reduce(Column.__or__, [member(k, c) for c in cascades]))
     longest = F.array_max(F.transform(fitting, lambda k: F.struct(F.length(k).alias("n"), k.alias("rule"))))["rule"]
     verdicts = F.create_map(*[F.lit(x) for pair in sorted(rules.items()) for x in pair])
     return (parts.withColumn("rule", longest)
