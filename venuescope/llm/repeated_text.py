@@ -1,10 +1,10 @@
 """Removes every passage of 100 bytes or more that occurred earlier in the corpus.
 
-The suffixes of all texts are sorted into buckets of equal beginnings by
-bucket-pointer refinement: the bucket of a suffix's first 2h bytes follows from
-the buckets of its first h bytes and of the suffix h bytes on, so the buckets
-found for one length are used again for the next. Bucket identifiers are 64-bit
-hashes, not ranks, and thus mean the same on every executor without a shuffle.
+The suffixes of all texts fall into buckets of equal beginnings, whose length
+doubles: the bucket of a suffix's first 2h bytes follows from the buckets of its
+first h bytes and of the suffix h bytes on. Bucket identifiers are 64-bit hashes of
+these two, where a suffix array in memory would sort by them for ranks: hashes
+mean the same on every executor without a shuffle.
 
 Sorting every suffix would move many times the corpus. Of the 64 buckets of 37
 bytes inside each 100-byte string, the smallest identifier is its anchor: equal
