@@ -36,11 +36,21 @@ PIECE_CHARS = 50_000
 UNIT_CHARS = 2_000
 #: Tokens on each side of a join that are encoded again at first: more than any special token's text has.
 WINDOW = 16
+#: When so many units are remembered, those not met since the last time this happened are forgotten.
 CACHED_UNITS = 400_000
-_CROWDED = re.compile(r"\s | \s|\0")
+#: New units are encoded in texts of about this many.
+JOINED_UNITS = 1_000
+#: What the pattern below takes for white space, but for the space itself.
+OTHER_BLANKS = [c for c in map(chr, range(1, 0x3001)) if c != " " and c.isspace()]
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
+def _crowded(text: str) -> bool:
+    """Whether a space stands next to white space, or the text holds the character that marks cuts."""
+    return "  " in text or "\0" in text or any(
+        c in text and (c + " " in text or " " + c in text) for c in OTHER_BLANKS)
+
+
 def default_tokenizer() -> str:
     """Path of the byte-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -57,6 +67,11 @@ class Encoder:
         self.tokenizer.no_padding()
         self.unit_chars = unit_chars
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # bytes of each token; a plain one has a character for each
+        for token, i in self.tokenizer.get_vocab().items():
+            self.sizes[i] = len(token.encode()) if i in special else len(token)
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -65,21 +80,43 @@ class Encoder:
         return self.tokenizer.decode_batch([np.frombuffer(x, np.uint32).tolist() for x in ids], skip_special_tokens=False)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [_CUT.split(t) if _CROWDED.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
+        cut = [_CUT.split(t) if _crowded(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
         found = self.encode_units(set().union(*cut))
         return [b"".join(map(found.__getitem__, units)) for units in cut]
 
     def encode_units(self, units: set[str]) -> dict[str, bytes]:
         """The ids of texts that are encoded on their own, among others that are still remembered."""
+        if len(self.known) > CACHED_UNITS:
+            self.known, self.older = {}, self.known
         new = units.difference(self.known)
-        if len(self.known) + len(new) > CACHED_UNITS:
-            self.known.clear()
-            new = units
-        short = [u for u in new if len(u) <= self.unit_chars]
-        self.known.update(zip(short, self._plain(short)))
-        long = [u for u in new if len(u) > self.unit_chars]
+        met = new.intersection(self.older)
+        self.known.update(zip(met, map(self.older.__getitem__, met)))
+        new -= met
+        words, rest, long = [], [], []
+        for u in new:
+            # Where one of the words follows another, one space stands between two visible characters.
+            (long if len(u) > self.unit_chars else words if u[:1] == " " and u[1:2].strip() and u[-1].strip() else rest).append(u)
+        for at in range(0, len(words), JOINED_UNITS):
+            some = words[at:at + JOINED_UNITS]
+            self.known.update(zip(some, self._together(some)))
+        self.known.update(zip(rest, self._plain(rest)))
         return self.known if not long else self.known | {u: self.encode_unsplit(u) for u in long}
 
+    def forget(self) -> None:
+        """Free the memory of remembered units."""
+        self.known, self.older = {}, {}
+
+    def _together(self, units: list[str]) -> list[bytes]:
+        """The ids of units whose joined text has a cut point wherever two of them meet."""
+        joined = self._plain(["".join(units)])[0]
+        ends = np.cumsum(self.sizes[np.frombuffer(joined, np.uint32)])
+        wanted = np.cumsum([len(u.encode()) for u in units])
+        at = np.searchsorted(ends, wanted)
+        if at[-1] != len(ends) - 1 or (ends[at] != wanted).any():  # the tokenizer changes the text
+            return self._plain(units)
+        cuts = (4 * (at + 1)).tolist()
+        return [joined[a:b] for a, b in zip([0, *cuts], cuts)]
+
     def encode_unsplit(self, text: str) -> bytes:
         """Encode a long text without cut points: leaves first, then joins up the tree."""
         n = -(-len(text) // self.unit_chars)
