@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from venuescope.llm import (bpe, decontamination, language_id, neighbours, repeated_text, shingle_join, text_scores,
+from venuescope.llm import (attention_model, bpe, decontamination, language_id, neighbours, repeated_text, shingle_join, text_scores,
                             token_files, toxicity, url_filter)
 
 SCHEMA = "doc_id long, text string, marks string, score int, kept string"
@@ -276,3 +276,58 @@ def test_the_whole_model_learns_from_every_text(spark, tokenizer, monkeypatch):
     counts = np.bincount(np.concatenate(ids), minlength=len(models[0].share)) + 0.05
     classes = models[0].classes
     assert np.allclose(models[0].share, np.log(counts / np.bincount(classes, counts)[classes]))
+
+
+def test_scores_beat_word_shares_on_texts_not_learned_from(spark, tokenizer):
+    """Made-up texts in which each word has four possible followers; all words of the last texts are known."""
+    rng = random.Random(12)
+    words = [a + b for a in ("stone", "river", "cloud", "lamp", "field", "glass") for b in ("ly", "ness", "ful", "ing", "ed", "er")]
+    follow = {w: rng.sample(words, 4) for w in words}
+    rows = []
+    for i in range(1500):
+        text = [rng.choice(words)]
+        while len(text) < 60:
+            text.append(rng.choice(follow[text[-1]]))
+        rows.append((i, " ".join(text), "x", 1, "y"))
+    out = text_scores.score_texts(frame(spark, rows), F.col("doc_id") < 1300, tokenizer).where("doc_id >= 1300").collect()
+    assert len(out) == 200 and all(r["n_known"] == r["n_tokens"] == 61 for r in out)
+    assert sum(r["score"] for r in out) > sum(r["base_score"] for r in out) + 0.02 * 61 * 200
+
+
+def test_word_counts_add_up_over_batches_and_ranges(spark, monkeypatch):
+    monkeypatch.setattr(text_scores, "RANGE_WORDS", 50)
+    rng, total, batches = np.random.default_rng(5), collections.Counter(), {}
+    pool = rng.integers(0, 2**64, 300, dtype=np.uint64)
+    for b in range(7):
+        names = np.unique(np.append(rng.choice(pool, 60), pool[0]))
+        n = rng.integers(0, 3, len(names))
+        batches[b] = names
+        total.update(dict(zip(names.tolist(), n.tolist())))
+        batches[b, "n"] = n
+    rows = [(b, len(batches[b]), batches[b].tobytes(), text_scores._packed(batches[b, "n"])) for b in range(7)]
+    out = text_scores.count_words(spark.createDataFrame(rows, "batch int, n_names long, names binary, n binary")).orderBy("range").collect()
+    for b in range(7):
+        got = np.concatenate([text_scores._unpacked(bytes(r["counts"]), 8) for r in out if r["batch"] == b])
+        assert got.tolist() == [total[w] for w in batches[b].tolist()]
+    sums = [sum(r[k] for r in out if r["batch"] is None) for k in ("total", "known", "new")]
+    assert sums == [sum(total.values()), sum(x > 0 for x in total.values()), sum(x == 1 for x in total.values())]
+
+
+def test_windows_score_like_one_subword_at_a_time():
+    """Every subword's class is predicted from the window's beginning up to the subword before it."""
+    rng = np.random.default_rng(6)
+    counts = np.zeros((400, attention_model.COUNTED))
+    bounds = np.array([0, 1, 40, 140])
+    ids = rng.integers(0, 400, bounds[-1])
+    attention_model.count_surroundings(counts, ids)
+    model = attention_model.train(attention_model.untrained(counts), ids, bounds, 2, 4, 0.01)
+    got, w = model.score(ids, bounds)[1], model.weights
+    at, own = attention_model.windows(bounds)
+    for row, scored in zip(at, own):
+        for t in np.flatnonzero(scored):
+            before = [0 if p in bounds else ids[p - 1] % (attention_model.BUCKETS - 1) + 1 for p in row[:t + 1]]
+            x = (w["embed"][before] + w["place"][:t + 1]).astype(float)
+            q, k, v = np.split(x @ w["qkv"], 3, axis=1)
+            seen = np.exp(k @ q[-1])
+            logits = (x[-1] + seen / seen.sum() @ v @ w["out"]) @ w["to_class"] + w["bias"]
+            assert got[row[t]] == pytest.approx(logits[model.classes[ids[row[t]]]] - np.log(np.exp(logits).sum()), abs=1e-3)

@@ -79,7 +79,7 @@ def _exponentials(scores: np.ndarray, mask: np.ndarray | None = None) -> None:
     if mask is not None:
         scores += mask
     np.exp(scores, out=scores)
-    scores /= _times(scores, np.ones((scores.shape[-1], 1), np.float32))
+    scores *= 1 / _times(scores, np.ones((scores.shape[-1], 1), np.float32))
 
 
 @dataclass
@@ -89,7 +89,8 @@ class AttentionModel:
     opening: np.ndarray  # log probability of each class at the beginning of a word
     weights: dict[str, np.ndarray]
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _forward(self, inputs: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All layers for windows of inputs; the last two only at the positions ``scored`` of the flat windows."""
         w = self.weights
         x = w["embed"].take(inputs, 0) + w["place"]
         # Products with one matrix take all windows as one tall matrix, which is several times faster.
@@ -97,8 +98,8 @@ class AttentionModel:
         a = q @ k.transpose(0, 2, 1)
         _exponentials(a, _MASK)
         mixed = a @ v
-        hidden = x + _times(mixed, w["out"])
-        logits = _times(hidden, w["to_class"]) + w["bias"]
+        hidden = (x + _times(mixed, w["out"])).reshape(-1, WIDTH)[scored]
+        logits = hidden @ w["to_class"] + w["bias"]
         return x, q, k, v, a, mixed, hidden, logits
 
     @staticmethod
@@ -114,9 +115,9 @@ class AttentionModel:
         first = np.zeros(len(ids) + 1, bool)
         first[bounds[:-1]] = True
         for i in range(0, len(at), 256):
-            some, scored = at[i:i + 256], own[i:i + 256]
-            logits = self._forward(self.inputs(ids, some, first))[-1][scored]
-            target = some[scored]
+            some, scored = at[i:i + 256], np.flatnonzero(own[i:i + 256])
+            logits = self._forward(self.inputs(ids, some, first), scored)[-1]
+            target = some.ravel()[scored]
             _exponentials(logits)
             out[target] = np.log(np.maximum(logits[np.arange(len(target)), self.classes[ids[target]]], 1e-37))
         return out + self.share[ids], out
@@ -150,32 +151,38 @@ def train(start: AttentionModel, ids: np.ndarray, bounds: np.ndarray, epochs: in
     first[bounds[:-1]] = True
     target = start.classes[ids]
     flat = lambda m: m.reshape(-1, m.shape[-1])
+    ones = np.ones((WINDOW, 1), np.float32)
     step, total = 0, epochs * -(-len(at) // at_once)
     for _ in range(epochs):
         order = rng.permutation(len(at))
         for i in range(0, len(order), at_once):
-            some, scored = at[order[i:i + at_once]], own[order[i:i + at_once]]
+            some, scored = at[order[i:i + at_once]], np.flatnonzero(own[order[i:i + at_once]])
             tokens = model.inputs(ids, some, first)
-            x, q, k, v, a, mixed, hidden, error = model._forward(tokens)
+            x, q, k, v, a, mixed, hidden, error = model._forward(tokens, scored)
             _exponentials(error)
-            b, t = np.nonzero(scored)
-            error[b, t, target[some[b, t]]] -= 1
-            error *= (scored / max(1, scored.sum()))[:, :, None].astype(np.float32)
-            d_hidden = _times(error, w["to_class"].T)
+            error[np.arange(len(scored)), target[some.ravel()[scored]]] -= 1
+            error *= np.float32(1 / max(1, len(scored)))
+            d_hidden = np.zeros(x.shape, np.float32)
+            flat(d_hidden)[scored] = error @ w["to_class"].T
             d_mixed = _times(d_hidden, w["out"].T)
             d_a = d_mixed @ v.transpose(0, 2, 1)
-            d_s = a * (d_a - (a * d_a).sum(2, keepdims=True))
-            d_qkv = np.concatenate((d_s @ k, d_s.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_mixed), axis=2)
+            d_a -= _times(a * d_a, ones)
+            d_a *= a
+            d_qkv = np.concatenate((d_a @ k, d_a.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_mixed), axis=2)
             d_x = d_hidden + _times(d_qkv, w["qkv"].T)
-            cells = (tokens.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
-            embed = np.bincount(cells, d_x.ravel(), BUCKETS * WIDTH).astype(np.float32).reshape(BUCKETS, WIDTH)
-            slopes = {"embed": embed, "place": d_x.sum(0), "qkv": flat(x).T @ flat(d_qkv), "out": flat(mixed).T @ flat(d_hidden),
-                      "to_class": flat(hidden).T @ flat(error), "bias": flat(error).sum(0)}
+            # Only the embeddings that the windows hold are changed.
+            sort = np.argsort(tokens.ravel().astype(np.uint16), kind="stable")
+            held = tokens.ravel()[sort]
+            begin = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
+            slopes = {"embed": np.add.reduceat(flat(d_x)[sort], begin), "place": d_x.sum(0), "qkv": flat(x).T @ flat(d_qkv),
+                      "out": flat(mixed).T @ flat(d_hidden), "to_class": hidden.T @ error, "bias": error.sum(0)}
             step += 1
             now = rate * (1 - step / (total + 1))
             for name, slope in slopes.items():
-                m, s = moments[name]
-                m += 0.1 * (slope - m)
-                s += 0.01 * (slope * slope - s)
-                w[name] -= now * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
+                rows = held[begin] if name == "embed" else slice(None)
+                m, s = (x[rows] for x in moments[name])
+                m = m + 0.1 * (slope - m)
+                s = s + 0.01 * (slope * slope - s)
+                moments[name][0][rows], moments[name][1][rows] = m, s
+                w[name][rows] -= now * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
     return model

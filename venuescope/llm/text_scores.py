@@ -9,8 +9,9 @@ up to at most one. The share of words seen only once estimates how often a new
 word comes up, and weighs the two.
 
 Texts are dealt by id into batches of bounded size and encoded once. Each batch
-sends its distinct words, gets back their counts over the corpus, and is then
-scored. All of the model covers every training text: the counts of words and
+sends its distinct words, packed by range of their hashes, gets back their counts
+over the corpus in the same order, and is then scored. However frequent a word is,
+it adds one number per batch to its range. All of the model covers every training text: the counts of words and
 subwords are sums over all batches, and so are the surroundings from which the
 classes follow. The attention weights are fitted to one batch, then from there to
 each of the others on its own, and the mean of these weights is the model's.
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .attention_model import COUNTED, AttentionModel, count_surroundings, train, untrained
@@ -35,6 +36,8 @@ from .texts import id_remainder, located_words, lower_ascii, read_corpus, stored
 BATCH_CHARS = 6_000_000
 #: So many batches share a task on average.
 BATCHES_A_TASK = 4
+#: Batches' distinct words in a range of hashes, on average.
+RANGE_WORDS = 1_000_000
 #: Weights are summed in so many slices.
 SLICES = 32
 END = np.uint64(0x656E64)  # stands for the end among word hashes
@@ -47,7 +50,7 @@ def _subwords(data: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.
     size = made.tokenizer.get_vocab_size()
     _, first, of = np.unique(words, return_index=True, return_inverse=True)
     raw = lower_ascii(data).tobytes()
-    texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+    texts = [" " + raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist())]
     known = made.encode_units(set(texts))
     parts = [known[t] for t in texts]
     flat = np.frombuffer(b"".join(parts), np.uint32).astype(np.int64)
@@ -73,13 +76,13 @@ def sequences(column: pa.Array, tokenizer: str) -> Iterator[tuple[int, np.ndarra
                np.insert(ids, after, end), np.insert(count, begin[1:], 1))
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers below 2**32, their bytes ordered by rank: the upper ones are mostly 0 and compress well."""
-    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+def _packed(numbers: np.ndarray, size: int = 4) -> bytes:
+    """Non-negative numbers in ``size`` bytes each, ordered by rank: the upper ones are mostly 0 and compress well."""
+    return np.ascontiguousarray(numbers.astype(f"<u{size}").view(np.uint8).reshape(-1, size).T).tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+def _unpacked(data: bytes, size: int = 4) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(f"<u{size}").ravel().astype(np.int64)
 
 
 def _training_ids(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -139,6 +142,44 @@ def _mean_weights(texts: DataFrame, end: int, start: AttentionModel, settings: t
     return {k: x.reshape(w.shape) for (k, w), x in zip(start.weights.items(), np.split(flat, cuts[:-1]))}
 
 
+def count_words(batches: DataFrame) -> DataFrame:
+    """Add up the word counts of all batches (columns ``batch``, ``n_names``, ``names``: ascending hashes, ``n``: their counts).
+
+    Returns rows of ``range``, ``batch`` and ``counts``: the sums for the
+    batch's words in this range of hashes. Rows without a batch hold the
+    range's ``total`` of all counts, how many words have a count (``known``)
+    and how many a count of 1 (``new``).
+    """
+    ranges = max(1, math.ceil((batches.agg(F.sum("n_names")).first()[0] or 0) / RANGE_WORDS))
+
+    def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, names, n in ((b["batch"][i], b["names"][i], b["n"][i]) for b in rows for i in range(len(b))):
+            names, n = np.frombuffer(names.as_py(), np.uint64), _unpacked(n.as_py())
+            at = ((names >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+            first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+            cuts = list(zip(first.tolist(), [*first[1:].tolist(), len(at)]))
+            yield pa.RecordBatch.from_pydict({
+                "range": pa.array(at[first], pa.int64()), "batch": pa.array([batch.as_py()] * len(first), pa.int32()),
+                "names": [names[a:b].tobytes() for a, b in cuts], "n": [_packed(n[a:b]) for a, b in cuts]})
+
+    def add(rows: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(x.as_py(), np.uint64) for x in rows["names"]]
+        names, of = np.unique(np.concatenate(parts), return_inverse=True)
+        sums = np.zeros(len(names), np.int64)
+        np.add.at(sums, of, np.concatenate([_unpacked(x.as_py()) for x in rows["n"]]))
+        cuts = np.cumsum([len(x) for x in parts])[:-1]
+        none = [None] * len(parts)
+        return pa.table({
+            "range": pa.array([rows["range"][0].as_py()] * (len(parts) + 1), pa.int64()),
+            "batch": pa.array([*rows["batch"].to_pylist(), None], pa.int32()),
+            "counts": pa.array([*(_packed(sums[x], 8) for x in np.split(of, cuts)), None], pa.binary()),
+            "total": pa.array([*none, int(sums.sum())], pa.int64()), "known": pa.array([*none, int((sums > 0).sum())], pa.int64()),
+            "new": pa.array([*none, int((sums == 1).sum())], pa.int64())})
+
+    sent = batches.select("batch", "names", "n").mapInArrow(send, "range long, batch int, names binary, n binary")
+    return sent.groupBy("range").applyInArrow(add, "range long, batch int, counts binary, total long, known long, new long")
+
+
 def score_texts(docs: DataFrame, learn: Column, tokenizer: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per row its key, ``n_tokens``, ``n_known`` (tokens that occur in training texts), ``train_tokens``,
     ``base_score`` (log10 probability by add-one word shares) and ``score`` (by the whole model).
@@ -153,34 +194,29 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer: str, text: str = "tex
     end = 2 * encoder(tokenizer).tokenizer.get_vocab_size()
 
     def encode(texts: pa.Table) -> pa.Table:
-        """One row with all texts of a batch, and one for each distinct word with its count in training texts."""
+        """One row with all texts of a batch, its distinct words and their counts in training texts."""
         texts = texts.take(np.argsort(texts["at"].to_numpy(), kind="stable"))
         _, found, begin, ids, _ = zip(*sequences(texts["text"], tokenizer))
+        encoder(tokenizer).forget()  # later steps use the same Python workers and need no encoder
         learn = texts["learn"].to_numpy()
         names, of = np.unique(np.concatenate(found), return_inverse=True)
         n = np.bincount(of, np.repeat(learn, np.concatenate([np.diff(b) for b in begin])), len(names)).astype(np.int64)
-        none = [None] * len(names)
         return pa.table({
-            "batch": pa.array(np.full(len(names) + 1, texts["batch"][0].as_py()), pa.int32()),
-            "word": pa.array([None, *names.view(np.int64).tolist()], pa.int64()), "n": pa.array([None, *n.tolist()], pa.int64()),
-            "keys": pa.array([texts["key"].to_pylist(), *none], pa.list_(texts["key"].type)),
-            "learn": pa.array([learn.tobytes(), *none], pa.binary()), "ids": pa.array([_packed(np.concatenate(ids)), *none], pa.binary()),
-            "words": pa.array([_packed(of), *none], pa.binary())})
+            "batch": texts["batch"][:1], "keys": pa.array([texts["key"].to_pylist()], pa.list_(texts["key"].type)),
+            "learn": [learn.tobytes()], "ids": [_packed(np.concatenate(ids))], "words": [_packed(of)],
+            "n_names": [len(names)], "names": [names.tobytes()], "n": [_packed(n)]})
 
     n_tasks = math.ceil(n_batches / BATCHES_A_TASK)
-    encoded = stored(rows.repartition(n_tasks, "batch").groupBy("batch").applyInArrow(
-        encode, f"batch int, word long, n long, keys array<{kind}>, learn binary, ids binary, words binary"), "encoded")
-    texts = encoded.where("ids is not null").select("batch", "keys", "learn", "ids", "words")
+    texts = stored(rows.repartition(n_tasks, "batch").groupBy("batch").applyInArrow(
+        encode, f"batch int, keys array<{kind}>, learn binary, ids binary, words binary, n_names long, names binary, n binary"), "encoded")
     model = fit_attention(texts, end)
-    same = Window.partitionBy("word")
-    counted = stored(encoded.where("word is not null").select("batch", "word", F.sum("n").over(same).alias("c"),
-                                  (F.row_number().over(same.orderBy("batch")) == 1).alias("once")), "words")
-    total = counted.where("once and c > 0").agg(F.sum("c").alias("n"), F.count("*").alias("v"), F.count_if(F.col("c") == 1).alias("new")).first()
-    n, v, new = total["n"] or 0, total["v"], total["new"]
+    counted = stored(count_words(texts), "words")
+    total = counted.where("batch is null").agg(F.sum("total").alias("n"), F.sum("known").alias("v"), F.sum("new").alias("new")).first()
+    n, v, new = (x or 0 for x in total)
     known_share = min(0.98, max(0.5, 1 - new / n)) if n else 0.0
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        c = counts["c"].to_numpy()[np.argsort(counts["word"].to_numpy().view(np.uint64))]
+        c = np.concatenate([_unpacked(x.as_py(), 8) for x in counts.sort_by("range")["counts"]])
         own, ids = c[_unpacked(texts["words"][0].as_py())], _unpacked(texts["ids"][0].as_py())
         last = np.flatnonzero(ids >= end // 2)  # subwords that end a word
         starts = np.append(0, last[:-1] + 1)
@@ -196,7 +232,7 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer: str, text: str = "tex
         return pa.table({"key": texts["keys"].combine_chunks().flatten(), "n_tokens": np.diff(begin), "n_known": known,
                          "train_tokens": np.full(len(known), n), "base_score": base, "score": mixed})
 
-    return (texts.select("batch", "keys", "ids", "words").groupBy("batch").cogroup(counted.select("batch", "word", "c").groupBy("batch"))
+    return (texts.select("batch", "keys", "ids", "words").groupBy("batch").cogroup(counted.where("batch is not null").select("batch", "range", "counts").groupBy("batch"))
             .applyInArrow(score, f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
             .withColumnRenamed("key", key))
 
