@@ -22,19 +22,20 @@ LIMIT = 60
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
-def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut sequences into overlapping windows.
+def windows(bounds: np.ndarray, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray]:
+    """Cut sequences into windows that overlap by ``context`` positions.
 
     Returns each window's positions (-1 past the end) and which of them it
     scores, so that every position is scored once.
     """
-    step = WINDOW - CONTEXT
+    step = WINDOW - context
     size = np.diff(bounds)
     n = np.where(size > 0, 1 + np.maximum(0, -(-(size - WINDOW) // step)), 0)
     number = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    at = (np.repeat(bounds[:-1], n) + number * step)[:, None] + np.arange(WINDOW)
-    inside = at < np.repeat(bounds[1:], n)[:, None]
-    return np.where(inside, at, -1), inside & ((number == 0)[:, None] | (np.arange(WINDOW) >= CONTEXT))
+    at = (np.repeat(bounds[:-1], n) + number * step).astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
+    inside = at < np.repeat(bounds[1:], n).astype(np.int32)[:, None]
+    at[~inside] = -1
+    return at, inside & ((number == 0)[:, None] | (np.arange(WINDOW) >= context))
 
 
 def count_surroundings(counts: np.ndarray, ids: np.ndarray) -> None:
@@ -45,9 +46,10 @@ def count_surroundings(counts: np.ndarray, ids: np.ndarray) -> None:
     """
     code, row = ((ids * 2654435761 >> 7) % CODES).astype(np.int32), ids.astype(np.int32) * COUNTED
     begins = np.append(True, ids[:-1] >= len(counts) // 2)  # the ids of a word's last subword are in the upper half
-    cells = np.sort(np.concatenate((row[1:] + code[:-1], row[:-1] + CODES + code[1:], row + 2 * CODES, row[begins] + 2 * CODES + 1)))
-    first = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
-    counts.reshape(-1)[cells[first]] += np.diff(np.append(first, len(cells))).astype(counts.dtype)
+    for cells in (row[1:] + code[:-1], row[:-1] + CODES + code[1:], row + 2 * CODES, row[begins] + 2 * CODES + 1):
+        cells.sort()
+        first = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])[:len(cells)])
+        counts.reshape(-1)[cells[first]] += np.diff(np.append(first, len(cells))).astype(counts.dtype)
 
 
 def subword_classes(counts: np.ndarray, around: np.ndarray, seed: int = 3) -> np.ndarray:
@@ -73,13 +75,13 @@ def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ matrix).reshape(*x.shape[:-1], -1)
 
 
-def _exponentials(scores: np.ndarray, mask: np.ndarray | None = None) -> None:
-    """Turn scores into shares of 1, in place."""
+def _exponentials(scores: np.ndarray, mask: np.ndarray | None = None, total: float = 1) -> None:
+    """Turn scores into shares of ``total``, in place."""
     np.clip(scores, -LIMIT, LIMIT, out=scores)
     if mask is not None:
         scores += mask
     np.exp(scores, out=scores)
-    scores *= 1 / _times(scores, np.ones((scores.shape[-1], 1), np.float32))
+    scores *= np.float32(total) / _times(scores, np.ones((scores.shape[-1], 1), np.float32))
 
 
 @dataclass
@@ -103,23 +105,26 @@ class AttentionModel:
         return x, q, k, v, a, mixed, hidden, logits
 
     @staticmethod
-    def inputs(ids: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """The subword before each position, as an embedding bucket; bucket 0 stands before a text."""
-        before = np.where((at > 0) & ~first[at], ids[at - 1] % (BUCKETS - 1) + 1, 0)
-        return np.where(at >= 0, before, 0)
+    def inputs(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The subword before each position, as an embedding bucket; bucket 0 stands before a text and past the end (-1)."""
+        before = np.zeros(len(ids) + 1, np.int16)
+        before[1:-1] = ids[:-1] % (BUCKETS - 1) + 1
+        before[bounds[:-1]] = 0
+        return before
 
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of every subword, given those before it in its text, and that of its class."""
         out = np.zeros(len(ids))
         at, own = windows(bounds)
-        first = np.zeros(len(ids) + 1, bool)
-        first[bounds[:-1]] = True
-        for i in range(0, len(at), 256):
-            some, scored = at[i:i + 256], np.flatnonzero(own[i:i + 256])
-            logits = self._forward(self.inputs(ids, some, first), scored)[-1]
+        before, wanted = self.inputs(ids, bounds), self.classes[ids]
+        ones = np.ones((CLASSES, 1), np.float32)
+        for i in range(0, len(at), 128):
+            some, scored = at[i:i + 128], np.flatnonzero(own[i:i + 128])
+            logits = self._forward(before.take(some, mode="wrap"), scored)[-1]
+            np.clip(logits, -LIMIT, LIMIT, out=logits)
             target = some.ravel()[scored]
-            _exponentials(logits)
-            out[target] = np.log(np.maximum(logits[np.arange(len(target)), self.classes[ids[target]]], 1e-37))
+            chosen = logits[np.arange(len(target)), wanted[target]]
+            out[target] = chosen - np.log(np.exp(logits, out=logits) @ ones)[:, 0]
         return out + self.share[ids], out
 
 
@@ -146,10 +151,8 @@ def train(start: AttentionModel, ids: np.ndarray, bounds: np.ndarray, epochs: in
     w = {k: v.copy() for k, v in start.weights.items()}
     model = AttentionModel(start.classes, start.share, start.opening, w)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in w.items()}
-    at, own = windows(bounds)
-    first = np.zeros(len(ids) + 1, bool)
-    first[bounds[:-1]] = True
-    target = start.classes[ids]
+    at, own = windows(bounds, context=0)
+    before, target = model.inputs(ids, bounds), start.classes[ids]
     flat = lambda m: m.reshape(-1, m.shape[-1])
     ones = np.ones((WINDOW, 1), np.float32)
     step, total = 0, epochs * -(-len(at) // at_once)
@@ -157,11 +160,10 @@ def train(start: AttentionModel, ids: np.ndarray, bounds: np.ndarray, epochs: in
         order = rng.permutation(len(at))
         for i in range(0, len(order), at_once):
             some, scored = at[order[i:i + at_once]], np.flatnonzero(own[order[i:i + at_once]])
-            tokens = model.inputs(ids, some, first)
+            tokens = before.take(some, mode="wrap")
             x, q, k, v, a, mixed, hidden, error = model._forward(tokens, scored)
-            _exponentials(error)
-            error[np.arange(len(scored)), target[some.ravel()[scored]]] -= 1
-            error *= np.float32(1 / max(1, len(scored)))
+            _exponentials(error, total=1 / len(scored))
+            error[np.arange(len(scored)), target[some.ravel()[scored]]] -= np.float32(1 / len(scored))
             d_hidden = np.zeros(x.shape, np.float32)
             flat(d_hidden)[scored] = error @ w["to_class"].T
             d_mixed = _times(d_hidden, w["out"].T)
@@ -171,7 +173,7 @@ def train(start: AttentionModel, ids: np.ndarray, bounds: np.ndarray, epochs: in
             d_qkv = np.concatenate((d_a @ k, d_a.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_mixed), axis=2)
             d_x = d_hidden + _times(d_qkv, w["qkv"].T)
             # Only the embeddings that the windows hold are changed.
-            sort = np.argsort(tokens.ravel().astype(np.uint16), kind="stable")
+            sort = np.argsort(tokens.ravel(), kind="stable")
             held = tokens.ravel()[sort]
             begin = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
             slopes = {"embed": np.add.reduceat(flat(d_x)[sort], begin), "place": d_x.sum(0), "qkv": flat(x).T @ flat(d_qkv),

@@ -11,9 +11,9 @@ word comes up, and weighs the two.
 Texts are dealt by id into batches of bounded size and encoded once. Each batch
 sends its distinct words, packed by range of their hashes, gets back their counts
 over the corpus in the same order, and is then scored. However frequent a word is,
-it adds one number per batch to its range. All of the model covers every training text: the counts of words and
-subwords are sums over all batches, and so are the surroundings from which the
-classes follow. The attention weights are fitted to one batch, then from there to
+it adds one number per batch to its range. All of the model covers every training
+text: the counts of words and subwords are sums over all batches, and so are the
+surroundings from which the classes follow. The attention weights are fitted to one batch, then from there to
 each of the others on its own, and the mean of these weights is the model's.
 
 Null texts are empty and consist of the end alone. Rows may repeat.
@@ -112,7 +112,7 @@ def fit_attention(texts: DataFrame, end: int) -> AttentionModel | None:
     model = untrained(counts)
     first = texts.agg(F.min("batch")).first()[0]
     alone = texts.where(F.col("batch") != first).isEmpty()
-    for some, settings in ((F.col("batch") == first, (3 if alone else 1, 64, 0.01)), (F.col("batch") != first, (1, 64, 0.003))):
+    for some, settings in ((F.col("batch") == first, (3 if alone else 1, 256, 0.02)), (F.col("batch") != first, (1, 256, 0.006))):
         model.weights = _mean_weights(texts.where(some), end, model, settings) or model.weights
     return model
 
