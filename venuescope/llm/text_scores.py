@@ -33,9 +33,9 @@ from .attention_model import COUNTED, AttentionModel, count_surroundings, train,
 from .bpe import default_tokenizer, encoder
 from .texts import id_remainder, located_words, lower_ascii, read_corpus, stored, text_runs
 
-BATCH_CHARS = 6_000_000
+BATCH_CHARS = 2_500_000
 #: So many batches share a task on average.
-BATCHES_A_TASK = 4
+BATCHES_A_TASK = 10
 #: Batches' distinct words in a range of hashes, on average.
 RANGE_WORDS = 1_000_000
 #: Weights are summed in so many slices.
@@ -112,7 +112,7 @@ def fit_attention(texts: DataFrame, end: int) -> AttentionModel | None:
     model = untrained(counts)
     first = texts.agg(F.min("batch")).first()[0]
     alone = texts.where(F.col("batch") != first).isEmpty()
-    for some, settings in ((F.col("batch") == first, (3 if alone else 1, 256, 0.02)), (F.col("batch") != first, (1, 256, 0.006))):
+    for some, settings in ((F.col("batch") == first, (3 if alone else 2, 128, 0.015)), (F.col("batch") != first, (1, 256, 0.006))):
         model.weights = _mean_weights(texts.where(some), end, model, settings) or model.weights
     return model
 
