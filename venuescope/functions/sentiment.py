@@ -7,41 +7,16 @@ and no shuffle. The lexicon itself is a constant of the expressions.
 
 from __future__ import annotations
 
-import json
-import zlib
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..config import DomainConfig, EnsembleConfig, ValenceConfig
+from .terms import ConstantTable
 from .text import count_terms_present
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """A constant table of token valences in hash slots, read by position: looking
-    up a token takes as long in a large lexicon as in a small one."""
-
-    slots: Column
-    count: int
-
-    def valence(self, token: Column) -> Column:
-        """The token's valence, NULL if it has none."""
-        at = F.crc32(token.cast("binary")) % self.count
-        return F.try_element_at(F.get(self.slots, at.cast("int")), token)
-
-
-def lexicon_slots(lexicon: Iterable[tuple[str, float]]) -> Lexicon:
-    terms = dict(lexicon)
-    slots: list[dict[str, float]] = [{} for _ in range(max(1, 2 * len(terms)))]
-    for term, valence in terms.items():
-        slots[zlib.crc32(term.encode()) % len(slots)][term] = float(valence)
-    # One literal, whatever its length; the optimizer parses it once.
-    return Lexicon(F.from_json(F.lit(json.dumps(slots)), "array<map<string,double>>"), len(slots))
-
-
 def tokens(norm: Column) -> Column:
     """Words of a normalised text; an empty text has no words."""
     return F.filter(F.split(norm, " "), lambda t: t != "")
@@ -71,7 +46,7 @@ def with_context(toks: Column, window: int) -> Column:
     return F.arrays_zip(*parts)
 
 
-def token_valences(toks: Column, lex: Lexicon, boosters: Iterable[str],
+def token_valences(toks: Column, lex: ConstantTable, boosters: Iterable[str],
                    negations: Iterable[str], cfg: ValenceConfig = ValenceConfig()) -> Column:
     """Per token: the lexicon valence after booster and negation rules, NULL if unknown."""
     boosters = list(boosters)
@@ -79,7 +54,7 @@ def token_valences(toks: Column, lex: Lexicon, boosters: Iterable[str],
     window = max(cfg.negation_window, 1)
 
     def one(s: Column) -> Column:
-        base = lex.valence(s["t"])
+        base = lex.get(s["t"])
         boosted = F.when(_is_in(s["p1"], boosters),
                          base + F.lit(cfg.booster_step) * F.signum(base)).otherwise(base)
         negated = F.lit(False)
@@ -115,13 +90,13 @@ def valence_parts(values: Column, cfg: ValenceConfig = ValenceConfig()) -> dict[
     }
 
 
-def token_polarities(toks: Column, lex: Lexicon, negations: Iterable[str],
+def token_polarities(toks: Column, lex: ConstantTable, negations: Iterable[str],
                      scale: float = 4.0) -> Column:
     """Per token: valence / scale, sign flipped after a negation word; NULL if unknown."""
     negations = list(negations)
 
     def one(s: Column) -> Column:
-        v = lex.valence(s["t"]) / F.lit(scale)
+        v = lex.get(s["t"]) / F.lit(scale)
         return F.when(_is_in(s["p1"], negations), -v).otherwise(v)
 
     return F.transform(with_context(toks, 1), one)

@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .terms import has_term, terms_within
+
 # Unicode white space as Python's str.isspace() sees it: the Unicode
 # White_Space property plus the four ASCII information separators.
 WS_CLASS = r"\p{IsWhite_Space}\x{1C}-\x{1F}"
@@ -60,34 +62,13 @@ def distinct_terms(terms: Iterable[str]) -> list[str]:
 
 def count_terms_present(text: Column | str, terms: Iterable[str]) -> Column:
     """How many distinct terms occur in ``text`` as substrings (0 for NULL)."""
-    text = F.coalesce(_col(text), F.lit(""))
-    flags = [F.when(text.contains(t), F.lit(1)).otherwise(F.lit(0)) for t in distinct_terms(terms)]
-    if not flags:
-        return F.lit(0).cast("long")
-    return sum(flags[1:], flags[0]).cast("long")
+    return F.size(terms_within(F.coalesce(_col(text), F.lit("")), distinct_terms(terms))).cast("long")
 
 
 def terms_present(text: Column | str, terms: Iterable[str]) -> Column:
     """The sorted distinct terms that occur in ``text`` as substrings."""
-    text = F.coalesce(_col(text), F.lit(""))
-    hits = [F.when(text.contains(t), F.lit(t)) for t in distinct_terms(terms)]
-    if not hits:
-        return F.array().cast("array<string>")
-    return drop_nulls(F.array(*hits))
-
-
-def drop_nulls(arr: Column) -> Column:
-    """The array without NULL elements. Unlike a lambda filter, this stays
-    inside generated code."""
-    return F.array_except(arr, F.array(F.lit(None).cast("string")))
+    return F.sort_array(terms_within(F.coalesce(_col(text), F.lit("")), distinct_terms(terms)))
 
 
 def any_term_present(text: Column | str, terms: Iterable[str]) -> Column:
-    text = F.coalesce(_col(text), F.lit(""))
-    checks = [text.contains(t) for t in distinct_terms(terms)]
-    if not checks:
-        return F.lit(False)
-    out = checks[0]
-    for check in checks[1:]:
-        out = out | check
-    return out
+    return has_term(F.coalesce(_col(text), F.lit("")), distinct_terms(terms))

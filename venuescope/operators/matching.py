@@ -4,8 +4,8 @@ A venue matches a text when the text's normalised form contains the venue's
 distinctive token as a substring, with no word boundaries (so 'spot' also
 matches 'spotted'). Items are food and drink terms found the same way.
 
-The venue keys are one constant array that each text is tested against, so the
-plan is the same for ten venues and for ten thousand.
+All keys are searched for at once (see ``functions/terms.py``), so the plan and
+nearly the time are the same for ten venues and for ten thousand.
 """
 
 from __future__ import annotations
@@ -14,28 +14,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import Vocabulary
+from ..functions.terms import constant_table, has_term, terms_within
 from ..functions.text import normalize, terms_present
 
 
 def matched_entities(norm: Column, vocab: Vocabulary) -> Column:
     """Sorted names of the venues whose key occurs in ``norm``."""
-    venues = sorted((e for e in vocab.entities if e.key), key=lambda e: e.entity)
-    if not venues:
-        return F.array().cast("array<string>")
-    keys, names = F.lit([e.key for e in venues]), F.lit([e.entity for e in venues])
-    hits = F.filter(F.arrays_zip(keys.alias("key"), names.alias("entity")), lambda v: norm.contains(v["key"]))
-    return F.transform(hits, lambda v: v["entity"])
+    names: dict[str, list[str]] = {}
+    for venue in vocab.entities:
+        if venue.key:
+            names.setdefault(venue.key, []).append(venue.entity)
+    owners = constant_table(names, "array<string>")
+    return F.sort_array(F.flatten(F.transform(terms_within(norm, names), owners.get)))
 
 
 def mentions_any(norm: Column, vocab: Vocabulary) -> Column:
-    """Whether ``norm`` contains any venue key: one regular-expression scan
-    with the keys as literal alternatives. Equivalent to a non-empty
+    """Whether ``norm`` contains any venue key. Equivalent to a non-empty
     ``matched_entities``, but cheap to re-evaluate where the optimizer
     pushes a filter on it below the projection that computes ``norm``."""
-    keys = sorted({e.key for e in vocab.entities if e.key})
-    if not keys:
-        return F.lit(False)
-    return norm.rlike("|".join(f"\\Q{k}\\E" for k in keys))
+    return has_term(norm, [e.key for e in vocab.entities if e.key])
 
 
 def item_tags(norm: Column, vocab: Vocabulary) -> Column:

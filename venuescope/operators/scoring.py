@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..config import DomainConfig, EnsembleConfig, ValenceConfig, Vocabulary
 from ..functions import sentiment as S
+from ..functions.terms import constant_table
 from ..functions.text import strip_ws
 
 
@@ -34,7 +35,7 @@ def blank(text: Column) -> Column:
 def with_token_values(texts: DataFrame, vocab: Vocabulary, norm_col: str = "norm",
                       cfg: ValenceConfig = ValenceConfig()) -> DataFrame:
     """Adds _vals (valence per token) and _pols (polarity per token)."""
-    lex = S.lexicon_slots(vocab.lexicon)
+    lex = constant_table(dict(vocab.lexicon), "double")
     staged = texts.withColumn("_tokens", S.tokens(F.col(norm_col)))
     return staged.select(
         *[c for c in staged.columns if c != "_tokens"],
