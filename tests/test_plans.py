@@ -1,6 +1,8 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python runs
 in the scoring path, and the hot thread is not gathered by a window."""
 
+from pyspark.sql import functions as F
+
 from venuescope import jobs
 from venuescope.plans import mention_jobs as M
 from venuescope.session import lazy
@@ -33,3 +35,12 @@ def test_comments_are_deduplicated_by_comment_id(spark, small_dir):
     windows = [line for line in plan.split("\n") if "Window [row_number()" in line]
     assert any("windowspecdefinition(id#" in w for w in windows)
     assert not any("windowspecdefinition(post_id#" in w for w in windows)
+
+
+def test_texts_are_normalised_and_searched_once(spark, small_dir):
+    vocab = jobs.vocabulary(spark, small_dir)
+    texts = spark.createDataFrame([("The Wren was lovely",)], "text string")
+    matched = M.with_matches(texts, vocab).where("has_match")
+    plan = plan_of(matched.select("norm", F.explode("entities")))
+    assert plan.count("regexp_replace(") == 1
+    assert plan.count("regexp_extract_all(") == 0

@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from venuescope.config import EntityKey, Vocabulary
-from venuescope.functions.terms import constant_table
+from venuescope.functions.terms import SHORT_LIST, constant_table
 from venuescope.functions.text import any_term_present, count_terms_present, terms_present
 from venuescope.operators.matching import matched_entities
 
@@ -31,6 +31,11 @@ def test_terms_that_nest_overlap_or_hold_special_characters(spark):
     check(spark, TEXTS, ["", "tea"])
 
 
+def test_long_lists_find_the_same_as_short_ones(spark):
+    assert len(TERMS) < SHORT_LIST
+    check(spark, TEXTS, TERMS + [f"absent{i}" for i in range(SHORT_LIST)])
+
+
 def test_ten_thousand_terms(spark):
     terms = ["".join(x) for x in itertools.product("abcdefghij", repeat=4)]
     check(spark, ["abcdefghij", "jjjjj x aaaa", "nothing", None], terms + ["abcde", "bc"])
@@ -48,3 +53,4 @@ def test_lookup_of_constants(spark):
     table = constant_table({"a": 1.5, "ü": 2.0, "": 3.0}, "double")
     rows = spark.createDataFrame([("a",), ("ü",), ("",), ("b",), (None,)], "k string")
     assert [r[0] for r in rows.select(table.get(F.col("k"))).collect()] == [1.5, 2.0, 3.0, None, None]
+    assert [r[0] for r in rows.where(table.has(F.col("k"))).collect()] == ["a", "ü", ""]

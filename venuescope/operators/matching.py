@@ -4,8 +4,8 @@ A venue matches a text when the text's normalised form contains the venue's
 distinctive token as a substring, with no word boundaries (so 'spot' also
 matches 'spotted'). Items are food and drink terms found the same way.
 
-All keys are searched for at once (see ``functions/terms.py``), so the plan and
-nearly the time are the same for ten venues and for ten thousand.
+How the keys are searched for depends on their number (see ``functions/terms.py``);
+the plan stays small for ten thousand venues.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import Vocabulary
-from ..functions.terms import constant_table, has_term, terms_within
+from ..functions.terms import constant_table, terms_within
 from ..functions.text import normalize, terms_present
 
 
@@ -28,13 +28,6 @@ def matched_entities(norm: Column, vocab: Vocabulary) -> Column:
     return F.sort_array(F.flatten(F.transform(terms_within(norm, names), owners.get)))
 
 
-def mentions_any(norm: Column, vocab: Vocabulary) -> Column:
-    """Whether ``norm`` contains any venue key. Equivalent to a non-empty
-    ``matched_entities``, but cheap to re-evaluate where the optimizer
-    pushes a filter on it below the projection that computes ``norm``."""
-    return has_term(norm, [e.key for e in vocab.entities if e.key])
-
-
 def item_tags(norm: Column, vocab: Vocabulary) -> Column:
     """Sorted distinct food and drink terms occurring in ``norm``."""
     return terms_present(norm, vocab.item_terms)
