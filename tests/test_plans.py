@@ -4,6 +4,7 @@ in the scoring path, and the hot thread is not gathered by a window."""
 from pyspark.sql import functions as F
 
 from venuescope import jobs
+from venuescope.operators import scoring
 from venuescope.plans import mention_jobs as M
 from venuescope.session import lazy
 
@@ -44,3 +45,9 @@ def test_texts_are_normalised_and_searched_once(spark, small_dir):
     plan = plan_of(matched.select("norm", F.explode("entities")))
     assert plan.count("regexp_replace(") == 1
     assert plan.count("regexp_extract_all(") == 0
+
+
+def test_each_word_is_scored_once(spark, small_dir):
+    texts = spark.createDataFrame([("lovely", "lovely")], "text string, norm string")
+    scored = scoring.score_texts(texts, jobs.vocabulary(spark, small_dir)).where("sentiment_score > 0")
+    assert plan_of(scored).count("split(") == 1
