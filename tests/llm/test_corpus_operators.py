@@ -108,6 +108,14 @@ def test_groups_linked_by_a_text_without_an_id(spark):
     assert collections.Counter(groups) == collections.Counter([(1, 1), (None, 1), (2, 1), (None, None)])
 
 
+def test_decoding_frees_remembered_units(tokenizer):
+    ids = bpe.encoder(tokenizer).encode(["some words to remember"])
+    assert bpe.encoder(tokenizer).known
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "ids": pa.array(ids, pa.binary())})
+    assert [b.to_pylist() for b in bpe.decode_batches(iter([batch]), tokenizer)] == [[{"doc_id": 1, "text": "some words to remember"}]]
+    assert not bpe.encoder(tokenizer).known and not bpe.encoder(tokenizer).older
+
+
 def test_encoding_round_trip(spark, tokenizer):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer)

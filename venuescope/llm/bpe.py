@@ -191,18 +191,23 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", key: str =
     return whole.unionByName(joined).withColumnRenamed("key", key)
 
 
+def decode_batches(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+    """The batches with texts in place of their last column, the ids.
+
+    A Python worker that encoded before frees what it remembers: others encode at the same time.
+    """
+    encoder(tokenizer).forget()
+    for batch in batches:
+        texts = [t for some in _batches(batch["ids"]) for t in encoder(tokenizer).decode([x or b"" for x in some])]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
+                                         [*batch.schema.names[:-1], "text"])
+
+
 def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` and ``text``, decoded with special tokens spelled out."""
     slim = encoded.select(*keep, F.col(ids).alias("ids"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in slim.schema.fields[:-1])
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t for some in _batches(batch["ids"]) for t in encoder(tokenizer).decode([x or b"" for x in some])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
-                                             [*batch.schema.names[:-1], "text"])
-
-    return slim.mapInArrow(decode, f"{schema}, text string")
+    return slim.mapInArrow(lambda batches: decode_batches(batches, tokenizer), f"{schema}, text string")
 
 
 def encoded_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
