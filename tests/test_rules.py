@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from venuescope import schemas
 from venuescope.config import EnsembleConfig, GateConfig, entity_match_keys
 from venuescope.functions import sentiment as S
-from venuescope.functions.text import normalize
+from venuescope.functions.text import normalize, word_count
 from venuescope.operators import content, runs, validation as V
 
 from .fixtures import vocabulary
@@ -211,3 +211,17 @@ def test_json_dump_quarantines_broken_lines(spark, tmp_path):
     bad = [r for r in rows if r["id"] != "abc1"][0]
     assert good["ingest_errors"] == []
     assert bad["ingest_errors"] == ["missing_id", "bad_created"] and bad["_corrupt_record"]
+
+
+def test_words_part_at_every_white_space_and_only_there(spark):
+    chars = [chr(c) for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000]
+    df = spark.createDataFrame([(c, f"a{c}é") for c in chars], "c string, t string")
+    parted = {r["c"] for r in df.where(word_count("t") == 2).collect()}
+    assert parted == {c for c in chars if c.isspace()}
+
+
+def test_relevance_counts_words_once(spark):
+    made = content.relevance_columns(F.col("t"), vocabulary(spark))["relevance"]
+    df = spark.createDataFrame([("",), (" \u3000",), ("pie",), ("a pie for the four of us there",)], "t string").select(made.alias("r"))
+    assert [r["r"] for r in df.collect()] == [0.0, 0.0, 1.0, 0.125]
+    assert str(made).count("regexp_count") == 1

@@ -41,8 +41,8 @@ def relevance_columns(text: Column, vocab: Vocabulary) -> dict[str, Column]:
     words = word_count(t)
     keywords = count_terms_present(lowered, vocab.terms("relevance"))
     names = count_terms_present(lowered, [e.lower_name for e in vocab.entities])
-    relevance = F.when(words == 0, F.lit(0.0)).otherwise(
-        F.least(F.lit(1.0), F.try_divide((keywords + 2 * names).cast("double"), words)))
+    # Without words there is nothing to divide by, and the text is not relevant.
+    relevance = F.least(F.lit(1.0), F.coalesce(F.try_divide((keywords + 2 * names).cast("double"), words), F.lit(0.0)))
     return {"words": words, "keywords": keywords, "names": names, "relevance": relevance}
 
 
