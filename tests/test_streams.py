@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from venuescope import schemas
 from venuescope.plans import mention_jobs as M
+from venuescope.plans import store as S
 from venuescope.streaming.mentions import (VERSION_ROWS, FileStream, MentionStream, StreamStore, daily_on_time,
                                            dedupe_replies_stream)
 
@@ -25,6 +26,22 @@ def table(df):
     return sorted(map(str, df.collect()))
 
 
+def test_first_files_need_no_search_for_what_is_stored(spark, tmp_path, monkeypatch):
+    vocab = vocabulary(spark)
+    posts = three_posts(spark)
+    reply = spark.createDataFrame([("r9", "k1", "Marrow Hall was superb", epoch(2024, 2, 7), 1, FETCHED + dt.timedelta(days=3)),
+                                   ("r8", "gone", "Marrow Hall was snug", epoch(2024, 2, 7), 1, FETCHED)], schemas.REPLIES)
+    write(posts, str(tmp_path), "posts")
+    write(reply, str(tmp_path), "replies")
+    searched = []
+    touched = S.touched_buckets
+    monkeypatch.setattr(S, "touched_buckets", lambda *args: searched.append(args) or touched(*args))
+    stream = MentionStream(spark, FileStream(f"{tmp_path}/post[s]"), FileStream(f"{tmp_path}/replie[s]"), str(tmp_path / "state"), vocab)
+    stream.run()
+    want = M.fold_versions(M.process_versions(posts, reply, vocab))
+    assert not searched and table(stream.mentions().select(want.columns)) == table(want)
+
+
 def test_mention_stream_equals_batch_and_restarts(spark, tmp_path):
     vocab = vocabulary(spark)
     posts = three_posts(spark)

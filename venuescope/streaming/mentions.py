@@ -105,6 +105,19 @@ class MentionStream:
         logs = {"posts": t.log("posts", batch.where(F.col("kind") == "post").select("post.*"), epoch, "id"),
                 "replies": t.log("replies", batch.where(F.col("kind") == "reply").select("reply.*"), epoch, "post_id")}
         new_posts, new_replies = (t.read_part(logs[n][epoch], s) for n, s in (("posts", schemas.POSTS), ("replies", schemas.REPLIES)))
+        columns = VERSION_ROWS.fieldNames()
+        if t.parts.get("epochs"):
+            rows, touched = self._renewed_rows(logs, new_posts, new_replies)
+        else:
+            # Nothing came before: every text is new, and no stored row has to be found or kept.
+            rows, touched = process_versions(new_posts, new_replies, self.vocab, self.as_of), range(t.buckets)
+        versions = t.stage_buckets("version_rows", S.in_buckets(rows.select(*columns), t.buckets), touched)
+        mentions = fold_versions(t.read("version_rows", VERSION_ROWS, touched, versions))
+        t.record(logs | S.stage_mentions(t, mentions, touched) | {"version_rows": versions, "epochs": {epoch: None}})
+
+    def _renewed_rows(self, logs: dict[str, S.Parts], new_posts: DataFrame, new_replies: DataFrame) -> tuple[DataFrame, list[int]]:
+        """The version rows of all buckets that hold texts which new copies bear on, and these buckets."""
+        t = self.tables
         renewed = new_posts.select(F.col("id").alias("post_id")).distinct()
         answered = new_replies.select("post_id", "id").distinct()
 
@@ -130,10 +143,7 @@ class MentionStream:
         single = answered.select(F.col("post_id").alias("thread_id"), F.col("id").alias("post_id"))
         kept = (t.read("version_rows", VERSION_ROWS, touched).join(whole, "thread_id", "left_anti")
                 .join(single, ["thread_id", "post_id"], "left_anti"))
-        new = S.in_buckets(kept.select(*columns).unionByName(rows.select(*columns)), t.buckets)
-        versions = t.stage_buckets("version_rows", new, touched)
-        mentions = fold_versions(t.read("version_rows", VERSION_ROWS, touched, versions))
-        t.record(logs | S.stage_mentions(t, mentions, touched) | {"version_rows": versions, "epochs": {epoch: None}})
+        return kept.select(*columns).unionByName(rows.select(*columns)), touched
 
     def events(self) -> DataFrame:
         """Thread copies and replies as one stream of tagged events."""
