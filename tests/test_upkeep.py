@@ -11,6 +11,7 @@ from venuescope.operators import analytics as A
 from venuescope.operators import scoring
 from venuescope.plans import store as S
 from venuescope.plans import upkeep
+from venuescope.plans.mention_jobs import fetched_before, process_posts
 
 from .fixtures import epoch, three_posts, vocabulary
 from .test_store import T2, mention
@@ -93,6 +94,28 @@ def test_backfill_goes_on_in_a_new_process(spark, tmp_path, crawl):
     assert {t: rows(store.read(t)) for t in tables} == before
 
 
+def test_a_quarter_takes_its_threads_and_those_sharing_comments(spark, tmp_path, crawl, monkeypatch):
+    """Only k1 is seen in the second quarter. A comment (made up) stood in k1 before a newer copy put it in k2."""
+    day = lambda *a: dt.datetime(*a, tzinfo=UTC)
+    moved = spark.createDataFrame([("m1", "k1", "The kiln is superb", epoch(2024, 2, 7), 1, day(2024, 2, 8)),
+                                   ("m1", "k2", "The kiln is superb", epoch(2024, 2, 7), 1, day(2024, 3, 1))], schemas.REPLIES)
+    posts, replies = crawl[0], crawl[1].unionByName(moved)
+    vocab, taken = vocabulary(spark), []
+
+    def process(some, *rest, **options):
+        taken.append(sorted({r["id"] for r in some.select("id").collect()}))
+        return process_posts(some, *rest, **options)
+
+    monkeypatch.setattr(upkeep, "process_posts", process)
+    store = S.TableStore(spark, str(tmp_path / "store"))
+    upkeep.load_quarter(store, dt.date(2024, 4, 1), posts, replies, vocab)
+    end = day(2024, 7, 1)
+    whole = process_posts(fetched_before(posts, end), fetched_before(replies, end), vocab, end,
+                          only=spark.createDataFrame([("k1",)], "id string")).mentions
+    assert taken == [["k1", "k2"]]
+    assert rows(store.read("mentions")) == rows(whole) and store.read("mentions").where("post_id = 'm1'").isEmpty()
+
+
 def test_deleted_texts_leave_tables_and_statistics(spark, tmp_path, crawl):
     vocab = vocabulary(spark)
     store = S.TableStore(spark, str(tmp_path / "store"))

@@ -21,6 +21,7 @@ from ..config import Vocabulary
 from ..functions.sentiment import tokens
 from ..functions.text import normalize, strip_ws
 from ..operators import scoring, threads as T
+from ..session import checkpointed
 from . import store as S
 from .mention_jobs import fetched_before, process_posts, ts_literal
 
@@ -56,9 +57,12 @@ def crawl_quarters(posts: DataFrame, replies: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in fetched.select(F.trunc("fetched_at", "quarter")).distinct().collect())
 
 
-def load_quarter(store: S.TableStore, quarter: dt.date, posts: DataFrame, replies: DataFrame, vocab: Vocabulary) -> None:
+def load_quarter(store: S.TableStore, quarter: dt.date, posts: DataFrame, replies: DataFrame, vocab: Vocabulary,
+                 sharing: DataFrame | None = None) -> None:
     """Load the threads that the crawl saw in a quarter, with all it knew by its end.
 
+    Of the history before, it takes these threads and those ``sharing`` comments with others
+    (found anew if not given), since the newest copy decides which thread such a comment is in.
     A quarter loaded before is merged again, which changes nothing where it is
     the latest one; the figures of its first load stay.
     """
@@ -67,6 +71,8 @@ def load_quarter(store: S.TableStore, quarter: dt.date, posts: DataFrame, replie
     posts, replies = fetched_before(posts, end), fetched_before(replies, end)
     seen = posts.select("id", "fetched_at").unionByName(replies.select(F.col("post_id").alias("id"), "fetched_at"))
     seen = seen.where(F.col("fetched_at") >= ts_literal(start)).select("id").distinct()
+    needed = checkpointed(seen.union(T.threads_sharing_comments(posts, replies) if sharing is None else sharing).distinct())
+    posts, replies = posts.join(needed, "id", "left_semi"), replies.join(needed.toDF("post_id"), "post_id", "left_semi")
     batch = process_posts(posts, replies, vocab, end, only=seen).mentions
     batch = store.read("batches", schemas.MENTIONS, staged=store.stage("batches", batch))
 
@@ -89,8 +95,10 @@ def backfill(spark: SparkSession, root: str, posts: DataFrame, replies: DataFram
     """Load every quarter that the store under ``root`` lacks (``most`` of them), each
     with a store opened anew; returns one row per load."""
     done = {r["quarter"] for r in S.TableStore(spark, root).read("loads", LOADS).collect()}
-    for quarter in [q for q in crawl_quarters(posts, replies) if q not in done][:most]:
-        load_quarter(S.TableStore(spark, root), quarter, posts, replies, vocab)
+    missing = [q for q in crawl_quarters(posts, replies) if q not in done][:most]
+    sharing = checkpointed(T.threads_sharing_comments(posts, replies)) if missing else None
+    for quarter in missing:
+        load_quarter(S.TableStore(spark, root), quarter, posts, replies, vocab, sharing)
     return S.TableStore(spark, root).read("loads", LOADS)
 
 
